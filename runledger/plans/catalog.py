@@ -202,3 +202,129 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     result = ing.ingest_events(_bus(spark, data_dir), _snaps(spark, data_dir), _runs(spark, data_dir), BATCH_TIME)
     return merge.outcome_counts(result.runs)
+
+
+# --- trends and audits -------------------------------------------------------------
+
+from runledger.operators import concurrency as cc  # noqa: E402
+from runledger.operators import errors as er  # noqa: E402
+from runledger.operators import history as hs  # noqa: E402
+from runledger.operators import quantiles as qt  # noqa: E402
+from runledger.operators import sequences as sq  # noqa: E402
+from runledger.plans import report as rp  # noqa: E402
+
+
+def week_over_week_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.week_over_week_failures(_runs(spark, data_dir), AS_OF)
+
+
+def new_jobs_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.new_jobs_in_window(_runs(spark, data_dir), AS_OF, DAYS)
+
+
+def silent_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.silent_jobs(_runs(spark, data_dir), AS_OF)
+
+
+def job_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.job_daily_stats(_runs(spark, data_dir))
+
+
+def hourly_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.hourly_failure_profile(_runs(spark, data_dir))
+
+
+def capacity_usage_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.capacity_usage_per_job(_runs(spark, data_dir))
+
+
+def run_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.run_table_anomalies(_runs(spark, data_dir))
+
+
+def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hs.stuck_runs(_runs(spark, data_dir), "2024-03-10 00:00:00", 24)
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sq.failure_streaks(_runs(spark, data_dir))
+
+
+def time_to_recover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sq.time_to_recover(_runs(spark, data_dir))
+
+
+def flapping_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sq.flapping_jobs(_runs(spark, data_dir))
+
+
+def peak_concurrency_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cc.peak_concurrency_per_job(_runs(spark, data_dir), "2024-03-10 00:00:00")
+
+
+def fleet_running_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cc.fleet_running_by_hour(
+        _runs(spark, data_dir), "2024-02-15 00:00:00", "2024-03-10 00:00:00", "2024-03-10 00:00:00"
+    )
+
+
+def top_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return er.top_error_messages(_runs(spark, data_dir), AS_OF, DAYS, 20)
+
+
+def error_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return er.error_message_templates(_runs(spark, data_dir))
+
+
+def approx_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return er.approx_top_errors(_runs(spark, data_dir), 10)
+
+
+def duration_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qt.duration_quantiles_exact(_runs(spark, data_dir), AS_OF, DAYS)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qt.approx_duration_quantiles(_runs(spark, data_dir), AS_OF, DAYS)
+
+
+def approx_distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qt.approx_distinct_jobs(_runs(spark, data_dir))
+
+
+def event_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qt.event_delivery_lag(_bus(spark, data_dir))
+
+
+# --- report outputs ----------------------------------------------------------------
+
+
+def export_metrics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.export_metrics_csv(job_metrics(spark, data_dir), fresh_dir(spark, "metrics-csv"))
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.publish_report(_runs(spark, data_dir), fresh_dir(spark, "reports"), AS_OF, DAYS)
+
+
+def rolling_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.rolling_daily_report(_runs(spark, data_dir), "2024-02-22", "2024-03-10", DAYS)
+
+
+def rolling_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.rolling_fleet_summary(_runs(spark, data_dir), "2024-02-22", "2024-03-10", DAYS)
+
+
+def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_dir(spark, "daily")
+    path = ing.ingest_to_table(
+        _bus(spark, data_dir),
+        _snaps(spark, data_dir),
+        f"{base}/job_runs",
+        f"{base}/rejects",
+        BATCH_TIME,
+        seed=_runs(spark, data_dir),
+    )
+    table = scan_runs(spark, path)
+    rp.publish_report(table, f"{base}/reports", INGEST_REPORT_AS_OF, DAYS)
+    return m.job_metrics(table, INGEST_REPORT_AS_OF, DAYS)
