@@ -23,7 +23,7 @@ agg AS (
 SELECT a.job_name, a.total_runs, a.success_count, a.failure_count,
        l.last_run_state, l.last_run_time,
        CASE WHEN a.n > 0 THEN
-           (sign(a.cents) * ((2 * abs(a.cents) + a.n) // (2 * a.n)))::DECIMAL(38,0)::DECIMAL(14,0) / 100
+           (sign(a.cents) * ((2 * abs(a.cents) + a.n) // (2 * a.n)))::DECIMAL(38,0) * 0.01
        END::DECIMAL(12,2) AS avg_execution_time_seconds,
        l.last_error_message
 FROM agg a JOIN latest l USING (job_name)

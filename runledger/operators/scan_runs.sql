@@ -1,0 +1,2 @@
+-- The stored run table as it is.
+SELECT * FROM job_runs

@@ -20,7 +20,7 @@ from runledger.plans import ingest as ing
 from runledger.session import fresh_dir, use_utc
 from runledger.sources import tables
 from runledger.sources.events import read_events as decode_events
-from runledger.sources.runs import ensure_run_table, scan_runs
+from runledger.sources import runs as stored
 from runledger.sources.snapshots import read_run_snapshots as current_snapshots
 
 # Report parameters used when a job is run without arguments.
@@ -92,13 +92,13 @@ def recently_recorded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.recently_recorded_runs(_runs(spark, data_dir), 5)
 
 
-def scan_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _runs(spark, data_dir)
 
 
-def ensure_run_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensure_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return ensure_run_table(spark, tables.table_path(data_dir, "job_runs"))
+    return stored.ensure_run_table(spark, tables.table_path(data_dir, "job_runs"))
 
 
 # --- event path --------------------------------------------------------------------
@@ -196,7 +196,7 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
         BATCH_TIME,
         seed=_runs(spark, data_dir),
     )
-    return scan_runs(spark, path)
+    return stored.scan_runs(spark, path)
 
 
 def run_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +325,6 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
         BATCH_TIME,
         seed=_runs(spark, data_dir),
     )
-    table = scan_runs(spark, path)
+    table = stored.scan_runs(spark, path)
     rp.publish_report(table, f"{base}/reports", INGEST_REPORT_AS_OF, DAYS)
     return m.job_metrics(table, INGEST_REPORT_AS_OF, DAYS)
