@@ -328,3 +328,64 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored.scan_runs(spark, path)
     rp.publish_report(table, f"{base}/reports", INGEST_REPORT_AS_OF, DAYS)
     return m.job_metrics(table, INGEST_REPORT_AS_OF, DAYS)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+from runledger.streaming import ingest as sti  # noqa: E402
+from runledger.streaming import views as stv  # noqa: E402
+
+
+def _stream_ingest_root(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    root = fresh_dir(spark, "stream-ingest")
+    use_utc(spark)
+    sti.stream_ingest(
+        spark,
+        tables.table_path(data_dir, "bus_events"),
+        tables.table_path(data_dir, "run_snapshots"),
+        tables.table_path(data_dir, "job_runs"),
+        root,
+    )
+    return root, tables.table_path(data_dir, "job_runs")
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, base = _stream_ingest_root(spark, data_dir)
+    return sti.current_run_table(spark, base, root)
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, _ = _stream_ingest_root(spark, data_dir)
+    return sti.failure_alerts(spark, root)
+
+
+def stream_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    root, base = _stream_ingest_root(spark, data_dir)
+    return m.job_metrics(sti.current_run_table(spark, base, root), INGEST_REPORT_AS_OF, DAYS)
+
+
+def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stv.stream_latest_state(
+        spark,
+        tables.table_path(data_dir, "bus_events"),
+        tables.table_path(data_dir, "run_snapshots"),
+        fresh_dir(spark, "latest-state"),
+    )
+
+
+def stream_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stv.stream_snapshot_latest(
+        spark, tables.table_path(data_dir, "run_snapshots"), fresh_dir(spark, "snapshot-latest")
+    )
+
+
+def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return stv.stream_event_counts(
+        spark,
+        tables.table_path(data_dir, "bus_events"),
+        tables.table_path(data_dir, "run_snapshots"),
+        fresh_dir(spark, "event-counts"),
+    )
