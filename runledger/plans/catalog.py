@@ -389,3 +389,26 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.table_path(data_dir, "run_snapshots"),
         fresh_dir(spark, "event-counts"),
     )
+
+
+# --- rebuild and replay ------------------------------------------------------------
+
+from runledger.plans import rebuild as rb  # noqa: E402
+from runledger.plans import replay as rpl  # noqa: E402
+
+
+def rebuild_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_dir(spark, "rebuild")
+    return rb.rebuild_to(_snaps(spark, data_dir), f"{base}/job_runs", f"{base}/left_out")
+
+
+def daily_report_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rpl.daily_report_as_recorded(
+        _runs(spark, data_dir), _bus(spark, data_dir), _snaps(spark, data_dir), "2024-03-11", "2024-03-31", DAYS
+    )
+
+
+def replay_run_table_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rpl.replay_run_table_daily(
+        _runs(spark, data_dir), _bus(spark, data_dir), _snaps(spark, data_dir), "2024-03-10", "2024-03-31"
+    )
