@@ -412,3 +412,34 @@ def replay_run_table_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpl.replay_run_table_daily(
         _runs(spark, data_dir), _bus(spark, data_dir), _snaps(spark, data_dir), "2024-03-10", "2024-03-31"
     )
+
+
+# --- learned reports and field mapping -----------------------------------------------
+
+from runledger import fields as fld  # noqa: E402
+from runledger.operators import anomalies as an  # noqa: E402
+from runledger.operators import risk  # noqa: E402
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_dir(spark, "failure-risk")
+    result = risk.failure_risk_model(_runs(spark, data_dir), risk.DEFAULT_SPLIT)
+    return risk.save(result, f"{base}/model", f"{base}/scores")
+
+
+def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.duration_anomalies(_runs(spark, data_dir))
+
+
+# An example mapping: the standard fields without DPUSeconds, plus the worker
+# settings some exports carry.
+CUSTOM_FIELDS = tuple(f for f in fld.RUN_FIELDS if f.key != "DPUSeconds") + (
+    fld.text_field("WorkerType", "worker_type", max_length=32),
+    fld.int_field("NumberOfWorkers", "number_of_workers"),
+    fld.int_field("Timeout", "timeout_minutes"),
+)
+
+
+def custom_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots normalised and checked under a user-supplied field list."""
+    return rn.coerce_snapshots(_snaps(spark, data_dir), CUSTOM_FIELDS).drop("run_key")
