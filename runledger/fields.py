@@ -52,9 +52,13 @@ def timestamp_field(key: str, column: str) -> Field:
     return Field(key, column, T.TimestampType(), C.coerce_timestamp)
 
 
-def decimal_field(key: str, column: str, precision: int, scale: int) -> Field:
+def decimal_field(key: str, column: str, precision: int, scale: int, violation: str | None = None) -> Field:
     return Field(
-        key, column, T.DecimalType(precision, scale), lambda v: C.coerce_decimal(v, precision, scale)
+        key,
+        column,
+        T.DecimalType(precision, scale),
+        lambda v: C.coerce_decimal(v, precision, scale),
+        violation=violation,
     )
 
 
@@ -70,7 +74,7 @@ RUN_FIELDS: tuple[Field, ...] = (
     text_field("JobRunState", "job_state", required=True, max_length=50),
     timestamp_field("StartedOn", "started_on"),
     timestamp_field("CompletedOn", "completed_on"),
-    decimal_field("ExecutionTime", "execution_time_seconds", 12, 2),
+    decimal_field("ExecutionTime", "execution_time_seconds", 12, 2, violation="execution_time_out_of_range"),
     text_field("ErrorMessage", "error_message"),
     decimal_field("MaxCapacity", "max_capacity", 8, 2),
     int_field("AllocatedCapacity", "allocated_capacity"),
