@@ -6,7 +6,7 @@ the checks the stored table enforces (required, maximum text length). Adding
 or removing a field changes the normalised projection, the output schema and
 the constraint check together.
 
-A coercion is a callable ``Column(variant) -> (value, violated)``; see
+A coercion is a callable ``JsonValue -> (value, violated)``; see
 :mod:`runledger.functions.coerce`.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from runledger.functions import coerce as C
 from runledger.functions import json as J
 
-Coercion = Callable[[Column], tuple[Column, Column]]
+Coercion = Callable[[J.JsonValue], tuple[Column, Column]]
 
 
 @dataclass(frozen=True)
@@ -88,16 +88,24 @@ def field_columns(fields: Sequence[Field]) -> list[str]:
     return [f.column for f in fields]
 
 
-def coerce_payload(payload: Column, fields: Sequence[Field] = RUN_FIELDS) -> tuple[list[Column], Column]:
-    """Typed columns for every field, and the sorted array of violation codes.
+def payload_members(payload: Column, fields: Sequence[Field] = RUN_FIELDS) -> tuple[list[Column], list[Column]]:
+    """Two projection steps that materialise each field's JSON member, then
+    its kind and text, as ``_f<i>_v/_k/_r`` columns."""
+    first = [J.member(payload, f"$.{_path_key(f.key)}").alias(f"_f{i}_v") for i, f in enumerate(fields)]
+    second = [c for i in range(len(fields)) for c in J.describe(f"_f{i}")]
+    return first, second
 
-    ``payload`` is a variant holding a JSON object. Absent and JSON-null keys
-    give NULL; keys not in ``fields`` are ignored.
+
+def coerce_members(fields: Sequence[Field] = RUN_FIELDS) -> tuple[list[Column], Column]:
+    """Typed columns for every field, and the sorted array of violation
+    codes, from members materialised by :func:`payload_members`.
+
+    Absent and JSON-null keys give NULL; keys not in ``fields`` are ignored.
     """
     values: list[Column] = []
     checks: list[Column] = []
-    for f in fields:
-        value, violated = f.coerce(J.member(payload, f"$.{_path_key(f.key)}"))
+    for i, f in enumerate(fields):
+        value, violated = f.coerce(J.JsonValue.columns(f"_f{i}"))
         value = value.cast(f.dtype)
         values.append(value.alias(f.column))
         checks.append(F.when(violated, F.lit(f.violation_code())))

@@ -1,6 +1,7 @@
 """Coercion of loosely typed JSON values into run-table types.
 
-Each coercion returns ``(value, violated)``: the typed value (NULL when it
+Each coercion takes a :class:`~runledger.functions.json.JsonValue` and
+returns ``(value, violated)``: the typed value (NULL when it
 cannot be used) and a boolean Column that is true when the input must make
 the row unstorable (an unparseable time, an out-of-range number). A value
 that is merely unusable, such as the text ``"abc"`` for a number, gives
@@ -31,7 +32,7 @@ INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 
-def coerce_text(value: Column) -> tuple[Column, Column]:
+def coerce_text(value: J.JsonValue) -> tuple[Column, Column]:
     """Text unchanged and untrimmed; other JSON values become their JSON text."""
     return J.text_or_json(value), F.lit(False)
 
@@ -47,15 +48,15 @@ def parse_utc_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(normalised))
 
 
-def coerce_timestamp(value: Column) -> tuple[Column, Column]:
+def coerce_timestamp(value: J.JsonValue) -> tuple[Column, Column]:
     """ISO date-time text to a UTC instant. Any other present value (other
     text, numbers such as epoch seconds) gives NULL and a violation."""
-    parsed = F.when(J.is_text(value), parse_utc_timestamp(F.try_variant_get(value, "$", "string")))
+    parsed = F.when(J.is_text(value), parse_utc_timestamp(value.raw))
     violated = J.is_present(value) & parsed.isNull()
     return parsed, violated
 
 
-def coerce_decimal(value: Column, precision: int, scale: int) -> tuple[Column, Column]:
+def coerce_decimal(value: J.JsonValue, precision: int, scale: int) -> tuple[Column, Column]:
     """A JSON number or text of one plain decimal number, rounded half away
     from zero from its shortest decimal form to ``scale`` places.
 
@@ -76,11 +77,11 @@ def coerce_decimal(value: Column, precision: int, scale: int) -> tuple[Column, C
     return result, violated
 
 
-def coerce_int(value: Column) -> tuple[Column, Column]:
+def coerce_int(value: J.JsonValue) -> tuple[Column, Column]:
     """A JSON number truncated toward zero, or integer text (outer blanks
     allowed). Fractional text gives NULL; values beyond 32 bits give NULL and
     a violation."""
-    number = F.when(J.is_number(value), F.try_variant_get(value, "$", "double"))
+    number = F.when(J.is_number(value), value.raw.try_cast("double"))
     text = J.number_text(value)
     whole = F.when(J.is_text(value) & text.rlike(PLAIN_INTEGER), text.try_cast("decimal(38,0)"))
     # Truncation toward zero keeps a number in range when it lies strictly

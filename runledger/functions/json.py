@@ -3,10 +3,16 @@
 JSON is parsed once into a ``VARIANT`` with ``try_parse_json``; values are
 then read by path. A variant keeps JSON types apart, so the number ``3.7``
 and the text ``"3.7"`` can be coerced by different rules.
+
+A :class:`JsonValue` bundles a member's variant with its JSON type name and
+its text form. Jobs materialise those in one projection, so every later
+expression reads plain columns instead of walking the variant again.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,43 +30,67 @@ def member(obj: Column, path: str) -> Column:
     return F.try_variant_get(obj, path, "variant")
 
 
-def kind(value: Column) -> Column:
-    """JSON type name of a scalar variant: STRING, BIGINT, DOUBLE, DECIMAL(p,s),
-    BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>; NULL when absent."""
-    return F.schema_of_variant(value)
+@dataclass(frozen=True)
+class JsonValue:
+    """A JSON member: its variant, JSON type name and text form.
+
+    ``kind`` is STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, VOID (JSON
+    null), OBJECT<...> or ARRAY<...>, and NULL when the member is absent.
+    ``raw`` is the value cast to text (numbers in decimal form).
+    """
+
+    value: Column
+    kind: Column
+    raw: Column
+
+    @staticmethod
+    def of(value: Column) -> JsonValue:
+        return JsonValue(value, F.schema_of_variant(value), F.try_variant_get(value, "$", "string"))
+
+    @staticmethod
+    def columns(prefix: str) -> JsonValue:
+        """Refer to a member materialised by :func:`materialise`."""
+        return JsonValue(F.col(f"{prefix}_v"), F.col(f"{prefix}_k"), F.col(f"{prefix}_r"))
+
+
+def materialise(value: Column, prefix: str) -> list[Column]:
+    """Columns ``<prefix>_v/_k/_r`` holding a member, its kind and its text."""
+    return [value.alias(f"{prefix}_v")]
+
+
+def describe(prefix: str) -> list[Column]:
+    """Second step of :func:`materialise`: kind and text of ``<prefix>_v``."""
+    v = F.col(f"{prefix}_v")
+    return [F.schema_of_variant(v).alias(f"{prefix}_k"), F.try_variant_get(v, "$", "string").alias(f"{prefix}_r")]
 
 
-def is_text(value: Column) -> Column:
-    return F.coalesce(kind(value) == F.lit("STRING"), F.lit(False))
+def is_text(j: JsonValue) -> Column:
+    return F.coalesce(j.kind == F.lit("STRING"), F.lit(False))
 
 
-def is_number(value: Column) -> Column:
-    return F.coalesce(kind(value).rlike(_NUMBER_KINDS), F.lit(False))
+def is_number(j: JsonValue) -> Column:
+    return F.coalesce(j.kind.rlike(_NUMBER_KINDS), F.lit(False))
 
 
-def is_present(value: Column) -> Column:
+def is_present(j: JsonValue) -> Column:
     """True when the key exists and is not JSON null."""
-    return value.isNotNull() & ~F.coalesce(kind(value) == F.lit("VOID"), F.lit(False))
+    return j.kind.isNotNull() & (j.kind != F.lit("VOID"))
 
 
-def text_only(value: Column) -> Column:
+def text_only(value: Column | JsonValue) -> Column:
     """The JSON text value exactly as written; NULL for any other JSON type."""
-    return F.when(is_text(value), F.try_variant_get(value, "$", "string"))
+    j = value if isinstance(value, JsonValue) else JsonValue.of(value)
+    return F.when(is_text(j), j.raw)
 
 
-def text_or_json(value: Column) -> Column:
+def text_or_json(value: Column | JsonValue) -> Column:
     """Text values unchanged; other JSON values (numbers, objects, ...) as
     their JSON text; NULL when absent or JSON null."""
-    return (
-        F.when(is_text(value), F.try_variant_get(value, "$", "string"))
-        .when(is_present(value), F.to_json(value))
-    )
+    j = value if isinstance(value, JsonValue) else JsonValue.of(value)
+    return F.when(is_text(j), j.raw).when(is_present(j), F.to_json(j.value))
 
 
-def number_text(value: Column) -> Column:
+def number_text(j: JsonValue) -> Column:
     """Decimal text of a JSON number, or the JSON text value with its outer
     blanks removed; NULL for other JSON types."""
-    raw = F.try_variant_get(value, "$", "string")
-    return F.when(is_number(value), raw).when(
-        is_text(value), F.regexp_replace(raw, r"^\s+|\s+$", "")
-    )
+    return F.when(is_number(j), j.raw).when(is_text(j), F.regexp_replace(j.raw, r"^\s+|\s+$", ""))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.fields import MAPPED_KEYS, RUN_FIELDS, Field, coerce_payload, field_columns
+from runledger.fields import MAPPED_KEYS, RUN_FIELDS, Field, coerce_members, field_columns, payload_members
 from runledger.functions import json as J
 from runledger.sources.snapshots import latest_per_run, read_run_snapshots, with_payload
 
@@ -16,12 +16,16 @@ def coerce_snapshots(snapshots: DataFrame, fields: Sequence[Field] = RUN_FIELDS)
     """Every snapshot whose payload is a JSON object, with typed field columns
     and ``violations`` (sorted codes; empty means storable). Repeats kept."""
     parsed = with_payload(snapshots).where(F.col("doc").isNotNull())
-    values, violations = coerce_payload(F.col("doc"), fields)
-    return parsed.select(
+    first, second = payload_members(F.col("doc"), fields)
+    members = parsed.select(
+        "snapshot_id", "seq", "captured_at", J.member(F.col("doc"), "$.Id").alias("_id_v"), *first
+    ).select("*", *J.describe("_id"), *second)
+    values, violations = coerce_members(fields)
+    return members.select(
         "snapshot_id",
         "seq",
         "captured_at",
-        J.text_only(J.member(F.col("doc"), "$.Id")).alias("run_key"),
+        J.text_only(J.JsonValue.columns("_id")).alias("run_key"),
         *values,
         violations.alias("violations"),
     )

@@ -37,11 +37,17 @@ class IngestResult:
     """Refused events (malformed, missing_key, unknown_run, constraint)."""
     updates: DataFrame
     """Accepted run versions, one per run id."""
+    looked: DataFrame | None = None
 
     @property
     def table(self) -> DataFrame:
         return conform(self.runs)
 
+    def release(self) -> None:
+        """Drop the cached lookup once the outputs are written."""
+        if self.looked is not None:
+            self.looked.unpersist()
+
 
 def accepted_updates(looked: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
     """Coerced current snapshots of the runs named by accepted events."""
@@ -76,13 +82,15 @@ def ingest_events(
     fields: Sequence[Field] = RUN_FIELDS,
 ) -> IngestResult:
     """Apply every valid event of ``deliveries`` to ``stored``."""
-    looked = looked_up_events(deliveries, snapshots, fields)
+    # Rejects and updates both read the lookup; keep it for the batch so the
+    # events are decoded and joined once.
+    looked = looked_up_events(deliveries, snapshots, fields).persist()
     rejects = rejected_events(looked)
     if strict and not rejects.isEmpty():
         raise RejectedEventsError("the batch holds events that cannot be applied")
     updates = accepted_updates(looked, fields)
     runs = upsert_with_outcome(stored, updates, batch_time)
-    return IngestResult(runs=runs, rejects=rejects, updates=updates)
+    return IngestResult(runs=runs, rejects=rejects, updates=updates, looked=looked)
 
 
 def ingest_to_table(
@@ -97,19 +105,23 @@ def ingest_to_table(
     """Run one ingest batch against the versioned table in ``table_dir`` and
     write the result as a new version; refused events go to ``rejects_dir``.
 
-    When the table has no version yet it is created, from ``seed`` when given
-    (an exported table) or empty. Returns the path of the new version.
+    When the table has no version yet, ``seed`` (an exported table) is the
+    base, or else an empty table is created. Returns the path of the new
+    version.
     """
     spark = deliveries.sparkSession
     current_path = latest_version_path(spark, table_dir)
-    if current_path is None:
-        if seed is not None:
-            current_path = write_version(seed, table_dir, next_version(spark, table_dir))
-        else:
-            current_path = f"{table_dir}/version=0"
-            ensure_run_table(spark, current_path)
-    stored = scan_runs(spark, current_path)
+    if current_path is not None:
+        stored = scan_runs(spark, current_path)
+    elif seed is not None:
+        # The exported table is the base; the first version written is the result.
+        stored = conform(seed)
+    else:
+        current_path = f"{table_dir}/version=0"
+        stored = ensure_run_table(spark, current_path)
     result = ingest_events(deliveries, snapshots, stored, batch_time, strict)
     version = next_version(spark, table_dir)
     result.rejects.write.mode("overwrite").parquet(f"{rejects_dir}/version={version}")
-    return write_version(result.runs, table_dir, version)
+    path = write_version(result.runs, table_dir, version)
+    result.release()
+    return path

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions import json as J
+from runledger.sources.tables import fence, spread
 
 SNAPSHOT_COLUMNS = ["job_run_id", "seq", "snapshot_id", "captured_at", "payload"]
 
 
 def with_payload(snapshots: DataFrame) -> DataFrame:
     """Adds ``doc``: the payload as a variant when it is a JSON object."""
-    return snapshots.withColumn("doc", J.parse_object(F.col("payload")))
+    return fence(spread(snapshots).withColumn("doc", J.parse_object(F.col("payload"))))
 
 
 def latest_per_run(rows: DataFrame, key: str = "job_run_id") -> DataFrame:
