@@ -443,3 +443,9 @@ CUSTOM_FIELDS = tuple(f for f in fld.RUN_FIELDS if f.key != "DPUSeconds") + (
 def custom_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots normalised and checked under a user-supplied field list."""
     return rn.coerce_snapshots(_snaps(spark, data_dir), CUSTOM_FIELDS).drop("run_key")
+
+
+def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from runledger.operators import clusters
+
+    return clusters.error_message_clusters(_runs(spark, data_dir))
