@@ -35,13 +35,18 @@ def template_counts(runs: DataFrame) -> DataFrame:
     ).withColumn("tid", F.xxhash64("template"))
 
 
+def _seeded_hash(seed: int):
+    """One member of the MinHash family: the 64-bit hash of a shingle under ``seed``."""
+    return lambda shingle: F.xxhash64(shingle, F.lit(seed))
+
+
 def minhash_bands(templates: DataFrame, bands: int = 8, rows: int = 3) -> DataFrame:
     """(tid, bucket) for every band of every template's MinHash signature."""
     # Every overlapping character 3-gram, found in one regex pass.
     grams = F.array_distinct(F.regexp_extract_all(F.lower(F.col("template")), F.lit(f"(?=(.{{{SHINGLE}}}))"), 1))
     shingled = templates.select("tid", F.when(F.size(grams) > 0, grams).otherwise(F.array(F.lower("template"))).alias("g"))
     shingled = shingled.select(
-        "tid", *[F.array_min(F.transform("g", lambda s, k=k: F.xxhash64(s, F.lit(k)))).alias(f"h{k}") for k in range(bands * rows)]
+        "tid", *[F.array_min(F.transform("g", _seeded_hash(k))).alias(f"h{k}") for k in range(bands * rows)]
     )
     bucket = [F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
     return shingled.select("tid", F.explode(F.array(*bucket)).alias("bucket"))
