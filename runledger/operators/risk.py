@@ -69,7 +69,7 @@ def history_features(runs: DataFrame) -> DataFrame:
         ((F.coalesce(F.sum("f").over(fleet_before), F.lit(0.0)) + 1.0)
          / (F.coalesce(F.sum("n").over(fleet_before), F.lit(0)) + 10.0)).alias("fleet_rate"),
     )
-    feats = base.join(history, ["job_name", "day"]).join(F.broadcast(fleet), "day")
+    feats = base.join(history, ["job_name", "day"]).join(fleet, "day")
     prior = F.col("fleet_rate")
     smoothed_all = (F.col("prior_failures") + PRIOR_WEIGHT * prior) / (F.col("prior_runs") + PRIOR_WEIGHT)
     smoothed_week = (F.col("week_failures") + PRIOR_WEIGHT * prior) / (F.col("week_runs") + PRIOR_WEIGHT)

@@ -403,8 +403,14 @@ def rebuild_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_report_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rpl.daily_report_as_recorded(
-        _runs(spark, data_dir), _bus(spark, data_dir), _snaps(spark, data_dir), "2024-03-11", "2024-03-31", DAYS
+    return rpl.publish_backfill(
+        _runs(spark, data_dir),
+        _bus(spark, data_dir),
+        _snaps(spark, data_dir),
+        fresh_dir(spark, "backfill"),
+        "2024-03-11",
+        "2024-03-31",
+        DAYS,
     )
 
 

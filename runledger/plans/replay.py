@@ -223,3 +223,72 @@ def table_as_of(stored: DataFrame, applied: DataFrame, at) -> DataFrame:
     live = applied.where((F.col("applied_from") < t) & (F.col("valid_to").isNull() | (t <= F.col("valid_to"))))
     kept = stored.join(live.select("job_run_id"), "job_run_id", "left_anti")
     return kept.select("job_run_id", *VALUE_COLUMNS).unionByName(live.select("job_run_id", *VALUE_COLUMNS))
+
+
+def publish_backfill(
+    stored: DataFrame,
+    deliveries: DataFrame,
+    snapshots: DataFrame,
+    out_root: str,
+    start_date="2024-03-11",
+    end_date="2024-03-31",
+    days: int = m.DEFAULT_DAYS,
+    k: int = 5,
+) -> DataFrame:
+    """Backfill the as-recorded daily reports and keep the table history.
+
+    Writes under ``out_root``: ``history`` (the applied snapshot versions with
+    their validity; with the stored table it gives the table of any instant,
+    see :func:`table_as_of`), and per ``report_date=YYYY-MM-DD`` partition the
+    report's ``metrics``, ``summary``, ``top_jobs`` and ``metrics_csv``
+    (one CSV document per day). Returns the metrics rows as written.
+    """
+    from runledger.plans.report import CSV_HEADER
+    from runledger.functions.format import csv_field, format_run_time
+
+    spark = stored.sparkSession
+    applied_versions(stored, deliveries, snapshots).write.mode("overwrite").parquet(f"{out_root}/history")
+    report = daily_report_as_recorded(stored, deliveries, snapshots, start_date, end_date, days)
+    report.write.mode("overwrite").partitionBy("report_date").parquet(f"{out_root}/metrics")
+    metrics = spark.read.parquet(f"{out_root}/metrics")
+
+    totals = metrics.groupBy("report_date").agg(
+        F.sum("total_runs").cast("bigint").alias("total_runs"),
+        F.sum("success_count").cast("bigint").alias("successful_runs"),
+        F.sum("failure_count").cast("bigint").alias("failed_runs"),
+        F.count("*").alias("distinct_jobs"),
+    )
+    m.summary_columns(totals, F.col("report_date")).write.mode("overwrite").partitionBy("report_date").parquet(
+        f"{out_root}/summary"
+    )
+    # Each day's ranking holds one row per job of that day.
+    per_day = Window.partitionBy("report_date").orderBy(*m.report_order())
+    ranked = metrics.withColumn("rank", F.row_number().over(per_day).cast("int"))
+    ranked.where(F.col("rank") <= k).select(
+        "report_date", "rank", "job_name", "total_runs", "success_count", "failure_count", "last_run_state"
+    ).write.mode("overwrite").partitionBy("report_date").parquet(f"{out_root}/top_jobs")
+
+    record = F.concat_ws(
+        ",",
+        csv_field(F.col("job_name")),
+        F.col("total_runs").cast("string"),
+        F.col("success_count").cast("string"),
+        F.col("failure_count").cast("string"),
+        csv_field(F.col("last_run_state")),
+        F.coalesce(format_run_time(F.col("last_run_time")), F.lit("")),
+        F.coalesce(F.col("avg_execution_time_seconds").cast("string"), F.lit("")),
+        csv_field(F.col("last_error_message")),
+    )
+    body = ranked.select("report_date", (F.col("rank") + 1).alias("record_no"), record.alias("record"))
+    headers = totals.select("report_date", F.lit(1).alias("record_no"), F.lit(CSV_HEADER).alias("record"))
+    (
+        headers.unionByName(body)
+        .repartition("report_date")
+        .sortWithinPartitions("report_date", "record_no")
+        .select("report_date", "record")
+        .write.mode("overwrite")
+        .partitionBy("report_date")
+        .option("lineSep", "\n")
+        .text(f"{out_root}/metrics_csv")
+    )
+    return metrics.select("report_date", *m.METRICS_COLUMNS)

@@ -84,7 +84,7 @@ def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path:
         known = base.select("job_run_id", "id", "seq").unionByName(earlier.select("job_run_id", "id", "seq"))
         keys = updates.select("job_run_id")
         prior = (
-            known.join(F.broadcast(keys), "job_run_id", "left_semi")
+            known.join(keys, "job_run_id", "left_semi")
             .groupBy("job_run_id")
             .agg(F.max("id").alias("prior_id"), F.max("seq").alias("prior_seq"))
         )
