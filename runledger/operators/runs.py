@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.fields import MAPPED_KEYS, RUN_FIELDS, Field, coerce_members, field_columns, payload_members
 from runledger.functions import json as J
+from runledger.sources.tables import fence
 from runledger.sources.snapshots import latest_per_run, read_run_snapshots, with_payload
 
 
@@ -21,7 +22,7 @@ def coerce_snapshots(snapshots: DataFrame, fields: Sequence[Field] = RUN_FIELDS)
         "snapshot_id", "seq", "captured_at", J.member(F.col("doc"), "$.Id").alias("_id_v"), *first
     ).select("*", *J.describe("_id"), *second)
     values, violations = coerce_members(fields)
-    return members.select(
+    coerced = members.select(
         "snapshot_id",
         "seq",
         "captured_at",
@@ -29,6 +30,9 @@ def coerce_snapshots(snapshots: DataFrame, fields: Sequence[Field] = RUN_FIELDS)
         *values,
         violations.alias("violations"),
     )
+    # Filters on the coerced columns (violations, run key) stay above this
+    # point instead of repeating the coercion inside the filter.
+    return fence(coerced)
 
 
 def normalize_runs(snapshots: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:

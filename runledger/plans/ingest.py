@@ -80,17 +80,23 @@ def ingest_events(
     batch_time: str | datetime | Column | None = None,
     strict: bool = False,
     fields: Sequence[Field] = RUN_FIELDS,
+    cache_lookup: bool = False,
 ) -> IngestResult:
-    """Apply every valid event of ``deliveries`` to ``stored``."""
-    # Rejects and updates both read the lookup; keep it for the batch so the
-    # events are decoded and joined once.
-    looked = looked_up_events(deliveries, snapshots, fields).persist()
+    """Apply every valid event of ``deliveries`` to ``stored``.
+
+    With ``cache_lookup`` the decoded and looked-up events are kept in memory
+    (spilling to disk) until :meth:`IngestResult.release`, so writing both
+    the rejects and the table decodes the events once.
+    """
+    looked = looked_up_events(deliveries, snapshots, fields)
+    if cache_lookup:
+        looked = looked.persist()
     rejects = rejected_events(looked)
     if strict and not rejects.isEmpty():
         raise RejectedEventsError("the batch holds events that cannot be applied")
     updates = accepted_updates(looked, fields)
     runs = upsert_with_outcome(stored, updates, batch_time)
-    return IngestResult(runs=runs, rejects=rejects, updates=updates, looked=looked)
+    return IngestResult(runs=runs, rejects=rejects, updates=updates, looked=looked if cache_lookup else None)
 
 
 def ingest_to_table(
@@ -119,9 +125,10 @@ def ingest_to_table(
     else:
         current_path = f"{table_dir}/version=0"
         stored = ensure_run_table(spark, current_path)
-    result = ingest_events(deliveries, snapshots, stored, batch_time, strict)
-    version = next_version(spark, table_dir)
-    result.rejects.write.mode("overwrite").parquet(f"{rejects_dir}/version={version}")
-    path = write_version(result.runs, table_dir, version)
-    result.release()
-    return path
+    result = ingest_events(deliveries, snapshots, stored, batch_time, strict, cache_lookup=True)
+    try:
+        version = next_version(spark, table_dir)
+        result.rejects.write.mode("overwrite").parquet(f"{rejects_dir}/version={version}")
+        return write_version(result.runs, table_dir, version)
+    finally:
+        result.release()
