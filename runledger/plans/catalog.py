@@ -12,16 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger import fields as fld
+from runledger.operators import anomalies as an
+from runledger.operators import clusters
+from runledger.operators import concurrency as cc
+from runledger.operators import errors as er
 from runledger.operators import events as ev
+from runledger.operators import history as hs
 from runledger.operators import merge
 from runledger.operators import metrics as m
+from runledger.operators import quantiles as qt
+from runledger.operators import risk
 from runledger.operators import runs as rn
+from runledger.operators import sequences as sq
 from runledger.plans import ingest as ing
+from runledger.plans import rebuild as rb
+from runledger.plans import replay as rpl
+from runledger.plans import report as rp
 from runledger.session import fresh_dir, use_utc
+from runledger.sources import runs as stored
 from runledger.sources import tables
 from runledger.sources.events import read_events as decode_events
-from runledger.sources import runs as stored
 from runledger.sources.snapshots import read_run_snapshots as current_snapshots
+from runledger.streaming import ingest as sti
+from runledger.streaming import views as stv
 
 # Report parameters used when a job is run without arguments.
 AS_OF = "2024-03-08 07:00:00"
@@ -206,13 +220,6 @@ def run_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- trends and audits -------------------------------------------------------------
 
-from runledger.operators import concurrency as cc  # noqa: E402
-from runledger.operators import errors as er  # noqa: E402
-from runledger.operators import history as hs  # noqa: E402
-from runledger.operators import quantiles as qt  # noqa: E402
-from runledger.operators import sequences as sq  # noqa: E402
-from runledger.plans import report as rp  # noqa: E402
-
 
 def week_over_week_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return hs.week_over_week_failures(_runs(spark, data_dir), AS_OF)
@@ -332,9 +339,6 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------------
 
-from runledger.streaming import ingest as sti  # noqa: E402
-from runledger.streaming import views as stv  # noqa: E402
-
 
 def _stream_ingest_root(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     root = fresh_dir(spark, "stream-ingest")
@@ -393,9 +397,6 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- rebuild and replay ------------------------------------------------------------
 
-from runledger.plans import rebuild as rb  # noqa: E402
-from runledger.plans import replay as rpl  # noqa: E402
-
 
 def rebuild_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "rebuild")
@@ -422,10 +423,6 @@ def replay_run_table_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- learned reports and field mapping -----------------------------------------------
 
-from runledger import fields as fld  # noqa: E402
-from runledger.operators import anomalies as an  # noqa: E402
-from runledger.operators import risk  # noqa: E402
-
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "failure-risk")
@@ -452,6 +449,4 @@ def custom_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from runledger.operators import clusters
-
     return clusters.error_message_clusters(_runs(spark, data_dir))

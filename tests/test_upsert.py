@@ -21,6 +21,10 @@ def updates(spark, *rows):
     return spark.createDataFrame(full, UPDATE_DDL)
 
 
+def without_recorded_at(df):
+    return sorted(tuple(r) for r in df.drop("recorded_at").collect())
+
+
 def by_run(df):
     return {r["job_run_id"]: r for r in df.collect()}
 
@@ -67,8 +71,7 @@ def test_replay_changes_only_recorded_at(spark):
     batch = updates(spark, ("a", "x2", 1, "RUNNING", None), ("a", "x1", 2, "FAILED", "e"), ("b", "x3", 5, "SUCCEEDED", None))
     once = upsert_runs(start, batch, dt.datetime(2024, 1, 1)).cache()
     twice = upsert_runs(once, batch, dt.datetime(2024, 1, 2))
-    drop = lambda df: sorted(tuple(r) for r in df.drop("recorded_at").collect())
-    assert drop(once) == drop(twice)
+    assert without_recorded_at(once) == without_recorded_at(twice)
     # New runs are numbered in run id order.
     assert [(r["job_run_id"], r["id"]) for r in once.orderBy("id").collect()] == [("x1", 1), ("x2", 2), ("x3", 3)]
 
