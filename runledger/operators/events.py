@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.fields import RUN_FIELDS, Field, field_columns
+from runledger.functions import json as J
+from runledger.functions.format import utc_date
 from runledger.operators.runs import current_coerced_runs
 from runledger.schema import (
     EVENT_DETAIL_TYPES,
@@ -117,8 +119,6 @@ def enrich_events(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:
         "seq",
         "snapshot_id",
     )
-    from runledger.functions import json as J
-
     current = current.withColumn("cur_name", J.text_only(F.col("cur_name_v"))).drop("cur_name_v")
     joined = valid.join(
         current,
@@ -138,8 +138,6 @@ def enrich_events(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:
 def unmatched_events(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Valid events whose run cannot be looked up: unknown run id, or a run id
     known under another job name. One row per delivery id."""
-    from runledger.functions import json as J
-
     valid = read_events(deliveries).where(matches_pattern() & keys_present())
     current = read_run_snapshots(snapshots).select(
         F.col("job_run_id").alias("cur_id"),
@@ -186,7 +184,7 @@ def ingest_rejects_by_reason(deliveries: DataFrame, snapshots: DataFrame) -> Dat
     """Events per UTC receipt day and ingest outcome (repeats counted)."""
     return (
         looked_up_events(deliveries, snapshots)
-        .groupBy(F.to_date("received_at").alias("day"), "reason")
+        .groupBy(utc_date(F.col("received_at")).alias("day"), "reason")
         .agg(F.count("*").alias("events"))
     )
 
