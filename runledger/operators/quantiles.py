@@ -1,8 +1,8 @@
 """Exact and approximate distribution statistics.
 
-Exact quantiles first count each distinct value per group (a partial
-aggregate that collapses repeats before the shuffle), then scan the group's
-distinct values in order. The q-quantile of n values is the smallest value v
+Exact quantiles count each distinct value per group (a partial aggregate
+that collapses repeats before the shuffle) and rank the distinct values in
+range-partitioned slices (see :func:`exact_quantiles`). The q-quantile of n values is the smallest value v
 with at least q * n values at most v; q is handled as an integer percentage
 so the comparison is exact.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.format import utc_date
 from runledger.operators.metrics import DEFAULT_AS_OF, DEFAULT_DAYS, filter_trailing_window
+from runledger.session import reliable_checkpoint
 from runledger.sources.events import read_events
 
 
@@ -23,15 +24,31 @@ def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` and, for each ``name -> percent``, the
-    exact quantile of ``value`` (non-NULL values only), plus ``max``."""
-    counted = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_c"))
+    exact quantile of ``value`` (non-NULL values only), plus ``max``.
+
+    Repeats are counted first (a partial aggregate). The distinct values are
+    then range-partitioned on (group, value), so a group holding a large share
+    of the rows is cut into slices on several tasks; each slice ranks its
+    values, and a slice's offset is the row count of the group's slices in
+    earlier partitions (one row per partition and group). The cumulative
+    count of every value is thus known without any task seeing a whole group.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    ranged = counted.repartitionByRange(parts, *keys, value).withColumn("_part", F.spark_partition_id())
+    ranged = reliable_checkpoint(ranged)
+    slice_keys = ["_part", *keys]
+    upto = Window.partitionBy(*slice_keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_upto", F.sum("_c").over(upto))
+    slices = ranged.groupBy(*slice_keys).agg(F.sum("_c").alias("_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        *slice_keys,
+        F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_slice").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    w_group = Window.partitionBy(*keys)
-    w_upto = w_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counted.withColumn("_cum", F.sum("_c").over(w_upto)).withColumn("_n", F.sum("_c").over(w_group))
+    cum = local.join(offsets, slice_keys).withColumn("_cum", F.col("_before") + F.col("_upto"))
     aggs: list[Column] = [F.first("_n").alias("n")]
     for name, pct in percents.items():
         reached = F.col("_cum") * F.lit(100) >= F.col("_n") * F.lit(pct)
