@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.format import utc_date
+from runledger.operators.sequences import hour_bucket
 from runledger.functions.time import instant, ts_lit
 
 DEFAULT_HORIZON = "2024-03-10 00:00:00"
@@ -29,20 +29,20 @@ def peak_concurrency_per_job(runs: DataFrame, horizon=DEFAULT_HORIZON) -> DataFr
     instant reaching it.
 
     Sweep line: +1 at each start, -1 at each end, ends first at equal times
-    (intervals are half-open). The running sum is taken per (job, UTC day of
-    the change) and shifted by the net change of the job's earlier days, so a
+    (intervals are half-open). The running sum is taken per (job, hour of the
+    change) and shifted by the net change of the job's earlier hours, so a
     job with a large share of the runs is spread over many tasks.
     """
     spans = occupied_intervals(runs, horizon)
     changes = spans.select("job_name", F.col("start").alias("t"), F.lit(1).alias("delta")).unionByName(
         spans.select("job_name", F.col("end").alias("t"), F.lit(-1).alias("delta"))
-    ).withColumn("_bucket", utc_date(F.col("t")))
+    ).withColumn("_bucket", hour_bucket(F.col("t")))
     in_day = Window.partitionBy("job_name", "_bucket").orderBy("t", "delta").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = changes.withColumn("_local", F.sum("delta").over(in_day))
-    per_day = changes.groupBy("job_name", "_bucket").agg(F.sum("delta").alias("_net"))
-    carry = per_day.select(
+    per_hour = changes.groupBy("job_name", "_bucket").agg(F.sum("delta").alias("_net"))
+    carry = per_hour.select(
         "job_name",
         "_bucket",
         F.coalesce(

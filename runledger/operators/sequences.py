@@ -2,10 +2,11 @@
 and outcome flips.
 
 A job may own a large share of all runs, so no step puts a whole job in one
-task. Runs are cut into (job, UTC start date) buckets: order-dependent values
-are computed inside each bucket with a window, and the carry from earlier
-buckets comes from a per-bucket summary (one row per job and day) scanned
-with a small window over days. Only those summaries are joined back.
+task. Runs are cut into (job, start hour) buckets: order-dependent values are
+computed inside each bucket with a window, and the carry from earlier
+buckets comes from a per-bucket summary (one row per job and hour) scanned
+with a small window over the job's hours. Only those summaries are joined
+back.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.format import utc_date
 from runledger.operators.metrics import is_failure, is_success
 from runledger.schema import FAILED, SUCCEEDED
 
@@ -24,21 +24,26 @@ def _order() -> list[Column]:
     return [F.col("started_on"), F.col("job_run_id")]
 
 
+def hour_bucket(ts: Column) -> Column:
+    """Hours since the epoch: the (job, hour) slices ordered scans work in."""
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
+
+
 def _ordered_runs(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("started_on").isNotNull()).withColumn("_bucket", utc_date(F.col("started_on")))
+    return runs.where(F.col("started_on").isNotNull()).withColumn("_bucket", hour_bucket(F.col("started_on")))
 
 
 def _bucket_window() -> Window:
     return Window.partitionBy("job_name", "_bucket").orderBy(*_order())
 
 
-def _days_window() -> Window:
+def _buckets_window() -> Window:
     return Window.partitionBy("job_name").orderBy("_bucket")
 
 
 def running_count_before(rows: DataFrame, flag: Column, name: str) -> DataFrame:
     """Adds ``name``: how many earlier runs of the same job (in start order)
-    have ``flag`` true. Computed per (job, day) plus a carry over days."""
+    have ``flag`` true. Computed per (job, hour) plus a carry over hours."""
     rows = rows.withColumn("_flag", F.when(flag, 1).otherwise(0))
     local = F.coalesce(
         F.sum("_flag").over(_bucket_window().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -49,7 +54,7 @@ def running_count_before(rows: DataFrame, flag: Column, name: str) -> DataFrame:
         "job_name",
         "_bucket",
         F.coalesce(
-            F.sum("_n").over(_days_window().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_n").over(_buckets_window().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_carry"),
     )
     return (
@@ -99,7 +104,7 @@ def time_to_recover(runs: DataFrame) -> DataFrame:
         "job_name",
         "_bucket",
         F.first("_first_success", ignorenulls=True)
-        .over(_days_window().rowsBetween(1, Window.unboundedFollowing))
+        .over(_buckets_window().rowsBetween(1, Window.unboundedFollowing))
         .alias("_next_bucket_success"),
     )
     failed = (
@@ -134,7 +139,7 @@ def flapping_jobs(runs: DataFrame) -> DataFrame:
         F.min_by("job_state", F.struct(*_order())).alias("_first"),
         F.max_by("job_state", F.struct(*_order())).alias("_last"),
     )
-    prev_last = F.lag("_last").over(_days_window())
+    prev_last = F.lag("_last").over(_buckets_window())
     boundary = F.when(prev_last.isNotNull() & (prev_last != F.col("_first")), 1).otherwise(0)
     per_job = (
         per_bucket.withColumn("_boundary", boundary)
