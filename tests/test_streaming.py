@@ -85,3 +85,18 @@ def test_latest_state_matches_accepted_runs(spark, scratch_dir):
     ).drop("snapshot_id").distinct()
     assert rows_without(view) == rows_without(updates.select(*view.columns))
 
+
+
+def test_retried_batch_changes_nothing(spark, scratch_dir):
+    snaps_path = tables.table_path(FOLDER, "run_snapshots")
+    base_path = tables.table_path(FOLDER, "job_runs")
+    paths = sti.LedgerPaths(os.path.join(scratch_dir, "ledger"))
+    bus = tables.bus_events(spark, FOLDER)
+    first, second = bus.randomSplit([0.5, 0.5], seed=7)
+    sti.apply_batch(first, 0, snaps_path, base_path, paths)
+    sti.apply_batch(second, 1, snaps_path, base_path, paths)
+    before = rows_without(sti.current_run_table(spark, base_path, paths.root), "recorded_at")
+    alerts_before = sti.failure_alerts(spark, paths.root).count()
+    sti.apply_batch(second, 1, snaps_path, base_path, paths)
+    assert rows_without(sti.current_run_table(spark, base_path, paths.root), "recorded_at") == before
+    assert sti.failure_alerts(spark, paths.root).count() == alerts_before
