@@ -10,12 +10,10 @@ job_run_id) struct so its state, time and error come from one row.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.format import format_rate, rounded_mean, utc_date
+from runledger.functions.format import format_rate, rounded_mean
 from runledger.functions.time import instant, trailing_window
 from runledger.schema import FAILED, METRICS_COLUMNS, SUCCEEDED
 
@@ -233,26 +231,3 @@ def success_rate_by_job(runs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAUL
         .agg(F.count("*").alias("total_runs"), F.count_if(is_success()).alias("success_count"))
         .withColumn("success_rate", F.col("success_count") / F.col("total_runs") * 100.0)
     )
-
-
-def empty_metrics_like(metrics: DataFrame) -> DataFrame:
-    return metrics.limit(0)
-
-
-__all__ = [
-    "METRICS_COLUMNS",
-    "DEFAULT_AS_OF",
-    "DEFAULT_DAYS",
-    "job_metrics",
-    "filter_trailing_window",
-    "latest_run_per_job",
-    "attach_latest_run",
-    "last_failure_message",
-    "fleet_summary",
-    "top_failed_jobs",
-    "rank_jobs_by_failures",
-    "recently_recorded_runs",
-    "success_rate_by_job",
-    "utc_date",
-    "datetime",
-]
