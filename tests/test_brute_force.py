@@ -94,3 +94,101 @@ def test_ingest_matches_python(spark, scale):
     cols = ["id", "seq", "recorded_at", *COLUMNS]
     diffs = [k for k in want if any(utc_naive(want[k][c]) != got[k][c] for c in cols)]
     assert not diffs, [(want[k], got[k]) for k in diffs[:2]]
+
+
+def python_reasons(folder):
+    """Reason per delivery row (repeats kept) and the current snapshot per run."""
+    current = {}
+    for r in rows(folder, "run_snapshots"):
+        doc = brute.parse_object(r["payload"])
+        if doc is None or not isinstance(doc.get("Id"), str):
+            continue
+        key = (r["seq"], r["snapshot_id"])
+        if doc["Id"] not in current or key > current[doc["Id"]][0]:
+            current[doc["Id"]] = (key, doc)
+    out = []
+    for r in rows(folder, "bus_events"):
+        env = brute.parse_object(r["body"])
+        state = None
+        if env is None:
+            reason = "malformed"
+        elif env.get("source") != "aws.glue" or env.get("detail-type") != "Glue Job State Change":
+            reason = "dropped"
+        else:
+            detail = env.get("detail") if isinstance(env.get("detail"), dict) else {}
+            name, run = detail.get("jobName"), detail.get("jobRunId")
+            state = detail.get("state") if isinstance(detail.get("state"), str) else None
+            if not isinstance(name, str) or not isinstance(run, str) or not name or not run:
+                reason = "missing_key"
+            elif run not in current or current[run][1].get("JobName") != name:
+                reason = "unknown_run"
+            elif brute.coerce(current[run][1])[1]:
+                reason = "constraint"
+            else:
+                reason = "accepted"
+        out.append((r, reason, state, env))
+    return out, current
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_rejects_by_reason_match_python(spark, scale):
+    from runledger.operators.events import ingest_rejects_by_reason
+
+    folder = data_dir(scale)
+    classified, _ = python_reasons(folder)
+    want = {}
+    for r, reason, _, _ in classified:
+        day = utc_naive(r["received_at"]).date()
+        want[(day, reason)] = want.get((day, reason), 0) + 1
+    got = {
+        (x["day"], x["reason"]): x["events"]
+        for x in ingest_rejects_by_reason(tables.bus_events(spark, folder), tables.run_snapshots(spark, folder)).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_stale_states_match_python(spark, scale):
+    from runledger.operators.events import stale_state_events
+
+    folder = data_dir(scale)
+    classified, current = python_reasons(folder)
+    want = {}
+    for r, reason, state, env in sorted(classified, key=lambda c: (c[0]["delivery_id"], utc_naive(c[0]["received_at"]))):
+        if reason not in ("accepted", "constraint") or state is None:
+            continue
+        run = env["detail"]["jobRunId"]
+        cur = current[run][1].get("JobRunState")
+        cur = cur if cur is None or isinstance(cur, str) else brute.coerce_text(cur)[0]
+        if state != cur:
+            want.setdefault(r["delivery_id"], (run, state, cur))
+    got = {
+        x["delivery_id"]: (x["job_run_id"], x["event_state"], x["current_state"])
+        for x in stale_state_events(tables.bus_events(spark, folder), tables.run_snapshots(spark, folder)).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_rebuild_matches_python(spark, scale):
+    from runledger.plans.rebuild import rebuild_run_table
+
+    folder = data_dir(scale)
+    best = {}
+    for r in rows(folder, "run_snapshots"):
+        doc = brute.parse_object(r["payload"])
+        if doc is None or not isinstance(doc.get("Id"), str):
+            continue
+        key = (r["seq"], utc_naive(r["captured_at"]), r["snapshot_id"])
+        if doc["Id"] not in best or key > best[doc["Id"]][0]:
+            best[doc["Id"]] = (key, doc)
+    want = {}
+    for run, (key, doc) in best.items():
+        values, codes = brute.coerce(doc)
+        if not codes:
+            want[run] = (tuple(values[c] for c in COLUMNS), key[0], key[1])
+    result = rebuild_run_table(tables.run_snapshots(spark, folder))
+    got = {x["job_run_id"]: (tuple(x[c] for c in COLUMNS), x["seq"], x["recorded_at"]) for x in result.runs.collect()}
+    assert got == want
+    ids = [x["id"] for x in result.runs.collect()]
+    assert len(ids) == len(set(ids))
