@@ -152,10 +152,23 @@ def daily_report_as_recorded(
     report_hour: int = 7,
 ) -> DataFrame:
     """Each day's report as it read at report_hour UTC, from the events and
-    snapshots known then. A row is expanded only over the reports whose
-    window can hold it (its start plus ``days``)."""
-    at_us = report_hour * HOUR_US
+    snapshots known then."""
     applied = applied_versions(stored, deliveries, snapshots)
+    return report_from_history(stored, applied, start_date, end_date, days, report_hour)
+
+
+def report_from_history(
+    stored: DataFrame,
+    applied: DataFrame,
+    start_date,
+    end_date,
+    days: int = m.DEFAULT_DAYS,
+    report_hour: int = 7,
+) -> DataFrame:
+    """Daily reports over the table timeline (stored rows plus applied
+    versions). A row is expanded only over the reports whose window can hold
+    it (its start plus ``days``)."""
+    at_us = report_hour * HOUR_US
 
     def keep_until(started: Column) -> Column:
         # Last report date whose window [as_of - days, ...) still holds the run.
@@ -248,7 +261,8 @@ def publish_backfill(
 
     spark = stored.sparkSession
     applied_versions(stored, deliveries, snapshots).write.mode("overwrite").parquet(f"{out_root}/history")
-    report = daily_report_as_recorded(stored, deliveries, snapshots, start_date, end_date, days)
+    applied = spark.read.parquet(f"{out_root}/history")
+    report = report_from_history(stored, applied, start_date, end_date, days)
     report.write.mode("overwrite").partitionBy("report_date").parquet(f"{out_root}/metrics")
     metrics = spark.read.parquet(f"{out_root}/metrics")
 
