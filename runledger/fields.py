@@ -129,3 +129,48 @@ def _path_key(key: str) -> str:
 
 def run_fields_schema(fields: Sequence[Field] = RUN_FIELDS) -> T.StructType:
     return T.StructType([T.StructField(f.column, f.dtype) for f in fields])
+
+
+def python_field(
+    key: str,
+    column: str,
+    dtype: T.DataType,
+    convert: Callable[[object], object],
+    required: bool = False,
+    max_length: int | None = None,
+) -> Field:
+    """A field coerced by any one-argument Python callable.
+
+    The JSON value reaches ``convert`` as the Python value ``json.loads``
+    gives (str, int, float, bool, list, dict); a ``ValueError`` or
+    ``TypeError`` from it gives NULL, as does an absent or null value. The
+    callable runs in a pandas UDF, one Arrow batch at a time, so prefer the
+    built-in coercions for hot fields.
+    """
+    import json
+
+    import pandas as pd
+
+    def one(text):
+        if text is None:
+            return None
+        value = json.loads(text)
+        if value is None:
+            return None
+        try:
+            return convert(value)
+        except (ValueError, TypeError):
+            return None
+
+    def convert_batch(texts):
+        return texts.map(one)
+
+    # Series -> Series marks a scalar pandas UDF (annotations are resolved
+    # here because this module postpones annotation evaluation).
+    convert_batch.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    apply = F.pandas_udf(convert_batch, dtype)
+
+    def coerce(value: J.JsonValue) -> tuple[Column, Column]:
+        return apply(F.to_json(value.value)), F.lit(False)
+
+    return Field(key, column, dtype, coerce, required, max_length)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runledger import fields as fld
 from runledger.operators import anomalies as an
@@ -435,11 +436,13 @@ def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # An example mapping: the standard fields without DPUSeconds, plus the worker
-# settings some exports carry.
+# settings some exports carry and the number of job arguments (a Python
+# coercion: len() of the arguments object).
 CUSTOM_FIELDS = tuple(f for f in fld.RUN_FIELDS if f.key != "DPUSeconds") + (
     fld.text_field("WorkerType", "worker_type", max_length=32),
     fld.int_field("NumberOfWorkers", "number_of_workers"),
     fld.int_field("Timeout", "timeout_minutes"),
+    fld.python_field("Arguments", "argument_count", T.IntegerType(), len),
 )
 
 

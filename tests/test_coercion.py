@@ -7,6 +7,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from runledger.operators.runs import coerce_snapshots
 
@@ -142,3 +143,21 @@ def test_not_an_object_is_skipped(spark):
 def test_violations_sorted(spark):
     row = coerce_one(spark, {"StartedOn": "junk", "ExecutionTime": "inf"}, drop=("JobRunState",))
     assert row["violations"] == ["execution_time_out_of_range", "job_state_null", "started_on_invalid"]
+
+
+def test_python_coercion_field(spark):
+    from runledger.fields import RUN_FIELDS, python_field
+
+    fields = RUN_FIELDS + (
+        python_field("Timeout", "timeout_minutes", T.LongType(), int),
+        python_field("WorkerType", "worker", T.StringType(), str.lower),
+    )
+    rows = [
+        (1, dt.datetime(2024, 1, 1), 1, json.dumps(dict(BASE, Timeout="45", WorkerType="G.1X"))),
+        (2, dt.datetime(2024, 1, 1), 1, json.dumps(dict(BASE, Timeout="soon", WorkerType=7))),
+        (3, dt.datetime(2024, 1, 1), 1, json.dumps(dict(BASE, Timeout=None))),
+    ]
+    df = spark.createDataFrame(rows, "snapshot_id long, captured_at timestamp, seq long, payload string")
+    got = {r["snapshot_id"]: (r["timeout_minutes"], r["worker"]) for r in coerce_snapshots(df, fields).collect()}
+    # int("soon") raises ValueError and str.lower(7) raises TypeError: both give NULL.
+    assert got == {1: (45, "g.1x"), 2: (None, None), 3: (None, None)}
