@@ -127,10 +127,6 @@ def _path_key(key: str) -> str:
     return "['" + key.replace("'", "\\'") + "']"
 
 
-def run_fields_schema(fields: Sequence[Field] = RUN_FIELDS) -> T.StructType:
-    return T.StructType([T.StructField(f.column, f.dtype) for f in fields])
-
-
 def python_field(
     key: str,
     column: str,

@@ -49,17 +49,14 @@ class JsonValue:
 
     @staticmethod
     def columns(prefix: str) -> JsonValue:
-        """Refer to a member materialised by :func:`materialise`."""
+        """Refer to a member materialised as ``<prefix>_v`` and described by
+        :func:`describe`."""
         return JsonValue(F.col(f"{prefix}_v"), F.col(f"{prefix}_k"), F.col(f"{prefix}_r"))
 
 
-def materialise(value: Column, prefix: str) -> list[Column]:
-    """Columns ``<prefix>_v/_k/_r`` holding a member, its kind and its text."""
-    return [value.alias(f"{prefix}_v")]
-
-
 def describe(prefix: str) -> list[Column]:
-    """Second step of :func:`materialise`: kind and text of ``<prefix>_v``."""
+    """Kind and text of the materialised member ``<prefix>_v``, as
+    ``<prefix>_k`` and ``<prefix>_r``."""
     v = F.col(f"{prefix}_v")
     return [F.schema_of_variant(v).alias(f"{prefix}_k"), F.try_variant_get(v, "$", "string").alias(f"{prefix}_r")]
 

@@ -45,9 +45,3 @@ def trailing_window(started_on: Column, as_of, days: int) -> Column:
 def between(started_on: Column, lower, upper) -> Column:
     """``lower <= started_on < upper`` for UTC instants."""
     return (started_on >= ts_lit(lower)) & (started_on < ts_lit(upper))
-
-
-def date_range(start, end) -> list[date]:
-    """Inclusive list of dates (a parameter range, not data)."""
-    first, last = day(start), day(end)
-    return [first + timedelta(days=i) for i in range((last - first).days + 1)]

@@ -78,9 +78,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 3
             (F.col("offer") < F.col("component")).alias("_changed"),
         )
         improved = reliable_checkpoint(improved)
-        changed = improved.where(F.col("_changed")).limit(1).count()
+        settled = improved.where(F.col("_changed")).isEmpty()
         labels = improved.drop("_changed")
-        if changed == 0:
+        if settled:
             break
     return labels
 
