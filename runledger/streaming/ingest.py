@@ -11,6 +11,10 @@ events exactly as the batch ingest does, and writes under ``root``:
 The current table is the stored base with, per run, the applied change of
 highest (seq, batch). Ids of new runs are numbered after every id known
 before the batch, so they are distinct and above every stored id.
+
+Prior versions of a batch's runs are found in a key index of the base table
+(run id, id, seq) partitioned by hash bucket, written once per ledger; a
+batch reads only the buckets of its own runs.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from runledger.operators.merge import reduce_updates
 from runledger.operators.ordinal import with_ordinal
 from runledger.plans.ingest import accepted_updates, rejected_events
 from runledger.schema import FAILED, RUN_TABLE_COLUMNS, RUN_TABLE_SCHEMA
-from runledger.sources.runs import conform, scan_runs
+from runledger.sources.runs import conform, path_exists, scan_runs
 from runledger.streaming.files import read_batches, run_to_end, stream_parquet, write_batch
 
 REJECT_SCHEMA = T.StructType(
@@ -69,26 +73,65 @@ class LedgerPaths:
     def alerts(self) -> str:
         return f"{self.root}/alerts"
 
+    @property
+    def key_index(self) -> str:
+        return f"{self.root}/key_index"
+
+    @property
+    def base_max_id(self) -> str:
+        return f"{self.root}/base_max_id"
+
+
+KEY_BUCKETS = 1024
+
+
+def key_bucket(run_id):
+    """Hash bucket of a run id; the key index is partitioned by it."""
+    return F.pmod(F.xxhash64(run_id), F.lit(KEY_BUCKETS))
+
+
+def ensure_key_index(spark: SparkSession, base_path: str, paths: LedgerPaths) -> None:
+    """Write, once per ledger, the (run id, id, seq) keys of the base table
+    partitioned by hash bucket, so a micro-batch reads only the buckets of its
+    own runs instead of scanning the base table."""
+    if path_exists(spark, f"{paths.base_max_id}/_SUCCESS"):
+        return
+    base = scan_runs(spark, base_path)
+    base.select("job_run_id", "id", "seq", key_bucket(F.col("job_run_id")).alias("bucket")).write.mode(
+        "overwrite"
+    ).partitionBy("bucket").parquet(paths.key_index)
+    # Written last: its presence marks a complete index.
+    spark.read.parquet(paths.key_index).agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")).write.mode(
+        "overwrite"
+    ).parquet(paths.base_max_id)
+
 
 def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path: str, paths: LedgerPaths) -> None:
     """Apply one micro-batch of deliveries (see module docs)."""
     spark = batch.sparkSession
     snapshots = spark.read.parquet(snapshots_path)
-    base = scan_runs(spark, base_path)
+    ensure_key_index(spark, base_path, paths)
     looked = looked_up_events(batch, snapshots)
     write_batch(rejected_events(looked), paths.rejects, batch_id)
 
     updates = reduce_updates(accepted_updates(looked)).persist()
     try:
         earlier = read_batches(spark, paths.changes, RUN_TABLE_SCHEMA, before=batch_id)
-        known = base.select("job_run_id", "id", "seq").unionByName(earlier.select("job_run_id", "id", "seq"))
+        # The buckets this batch touches: at most KEY_BUCKETS small integers.
+        buckets = [r[0] for r in updates.select(key_bucket(F.col("job_run_id"))).distinct().collect()]
+        index = spark.read.parquet(paths.key_index)
+        stored_keys = index.where(F.col("bucket").isin(buckets)).select("job_run_id", "id", "seq")
+        known = stored_keys.unionByName(earlier.select("job_run_id", "id", "seq"))
         keys = updates.select("job_run_id")
         prior = (
             known.join(keys, "job_run_id", "left_semi")
             .groupBy("job_run_id")
             .agg(F.max("id").alias("prior_id"), F.max("seq").alias("prior_seq"))
         )
-        max_id = known.agg(F.max("id")).first()[0] or 0
+        max_id = max(
+            spark.read.parquet(paths.base_max_id).first()[0] or 0,
+            earlier.agg(F.max("id")).first()[0] or 0,
+        )
         joined = updates.join(prior, "job_run_id", "left")
         applied = joined.where(F.col("prior_seq").isNull() | (F.col("seq") >= F.col("prior_seq")))
         fresh = with_ordinal(applied.where(F.col("prior_id").isNull()), [F.col("job_run_id").asc()], "_n")
