@@ -30,7 +30,7 @@ from runledger.operators.merge import reduce_updates
 from runledger.operators.ordinal import with_ordinal
 from runledger.plans.ingest import accepted_updates, rejected_events
 from runledger.schema import FAILED, RUN_TABLE_COLUMNS, RUN_TABLE_SCHEMA
-from runledger.sources.runs import conform, path_exists, scan_runs
+from runledger.sources.runs import conform, list_dirs, path_exists, scan_runs
 from runledger.streaming.files import read_batches, run_to_end, stream_parquet, write_batch
 
 REJECT_SCHEMA = T.StructType(
@@ -81,6 +81,10 @@ class LedgerPaths:
     def base_max_id(self) -> str:
         return f"{self.root}/base_max_id"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
 
 KEY_BUCKETS = 1024
 
@@ -90,36 +94,67 @@ def key_bucket(run_id):
     return F.pmod(F.xxhash64(run_id), F.lit(KEY_BUCKETS))
 
 
-def ensure_key_index(spark: SparkSession, base_path: str, paths: LedgerPaths) -> None:
-    """Write, once per ledger, the (run id, id, seq) keys of the base table
-    partitioned by hash bucket, so a micro-batch reads only the buckets of its
-    own runs instead of scanning the base table."""
-    if path_exists(spark, f"{paths.base_max_id}/_SUCCESS"):
+@dataclass(frozen=True)
+class Base:
+    """The table a ledger's changes apply to: the stored table, or the latest
+    compaction of it, with its key index."""
+
+    table: str
+    upto: int
+    """Changes of batches up to this id are already in ``table``."""
+    key_index: str
+    max_id: str
+
+
+def current_base(spark: SparkSession, base_path: str, paths: LedgerPaths) -> Base:
+    done = [
+        int(d.split("=", 1)[1])
+        for d in list_dirs(spark, paths.compacted)
+        if d.startswith("upto=") and path_exists(spark, f"{paths.compacted}/{d}/base_max_id/_SUCCESS")
+    ]
+    if not done:
+        return Base(base_path, -1, paths.key_index, paths.base_max_id)
+    upto = max(done)
+    folder = f"{paths.compacted}/upto={upto}"
+    return Base(f"{folder}/table", upto, f"{folder}/key_index", f"{folder}/base_max_id")
+
+
+def ensure_key_index(spark: SparkSession, base: Base) -> None:
+    """Write, once per base, its (run id, id, seq) keys partitioned by hash
+    bucket, so a micro-batch reads only the buckets of its own runs instead
+    of scanning the base table."""
+    if path_exists(spark, f"{base.max_id}/_SUCCESS"):
         return
-    base = scan_runs(spark, base_path)
-    base.select("job_run_id", "id", "seq", key_bucket(F.col("job_run_id")).alias("bucket")).write.mode(
+    table = scan_runs(spark, base.table)
+    table.select("job_run_id", "id", "seq", key_bucket(F.col("job_run_id")).alias("bucket")).write.mode(
         "overwrite"
-    ).partitionBy("bucket").parquet(paths.key_index)
+    ).partitionBy("bucket").parquet(base.key_index)
     # Written last: its presence marks a complete index.
-    spark.read.parquet(paths.key_index).agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")).write.mode(
+    spark.read.parquet(base.key_index).agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")).write.mode(
         "overwrite"
-    ).parquet(paths.base_max_id)
+    ).parquet(base.max_id)
+
+
+def changes_since(spark: SparkSession, paths: LedgerPaths, base: Base, before: int | None = None) -> DataFrame:
+    changes = read_batches(spark, paths.changes, RUN_TABLE_SCHEMA, before=before)
+    return changes.where(F.col("batch_id") > F.lit(base.upto))
 
 
 def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path: str, paths: LedgerPaths) -> None:
     """Apply one micro-batch of deliveries (see module docs)."""
     spark = batch.sparkSession
     snapshots = spark.read.parquet(snapshots_path)
-    ensure_key_index(spark, base_path, paths)
+    base = current_base(spark, base_path, paths)
+    ensure_key_index(spark, base)
     looked = looked_up_events(batch, snapshots)
     write_batch(rejected_events(looked), paths.rejects, batch_id)
 
     updates = reduce_updates(accepted_updates(looked)).persist()
     try:
-        earlier = read_batches(spark, paths.changes, RUN_TABLE_SCHEMA, before=batch_id)
+        earlier = changes_since(spark, paths, base, before=batch_id)
         # The buckets this batch touches: at most KEY_BUCKETS small integers.
         buckets = [r[0] for r in updates.select(key_bucket(F.col("job_run_id"))).distinct().collect()]
-        index = spark.read.parquet(paths.key_index)
+        index = spark.read.parquet(base.key_index)
         stored_keys = index.where(F.col("bucket").isin(buckets)).select("job_run_id", "id", "seq")
         known = stored_keys.unionByName(earlier.select("job_run_id", "id", "seq"))
         keys = updates.select("job_run_id")
@@ -129,7 +164,7 @@ def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path:
             .agg(F.max("id").alias("prior_id"), F.max("seq").alias("prior_seq"))
         )
         max_id = max(
-            spark.read.parquet(paths.base_max_id).first()[0] or 0,
+            spark.read.parquet(base.max_id).first()[0] or 0,
             earlier.agg(F.max("id")).first()[0] or 0,
         )
         joined = updates.join(prior, "job_run_id", "left")
@@ -175,18 +210,37 @@ def start_stream_ingest(
 
 
 def current_run_table(spark: SparkSession, base_path: str, root: str) -> DataFrame:
-    """The run table now: the base, with each run's latest applied change."""
-    base = scan_runs(spark, base_path)
-    changes = read_batches(spark, LedgerPaths(root).changes, RUN_TABLE_SCHEMA)
+    """The run table now: the base (or its latest compaction), with each
+    run's latest applied change since."""
+    paths = LedgerPaths(root)
+    base = current_base(spark, base_path, paths)
+    table = scan_runs(spark, base.table)
+    changes = changes_since(spark, paths, base)
     winner = (
         changes.groupBy("job_run_id")
         .agg(F.max_by(F.struct(*[c for c in RUN_TABLE_COLUMNS if c != "job_run_id"]), F.struct("seq", "batch_id")).alias("w"))
         .select("job_run_id", "w.*")
     )
-    untouched = base.join(winner.select("job_run_id"), "job_run_id", "left_anti")
+    untouched = table.join(winner.select("job_run_id"), "job_run_id", "left_anti")
     return conform(untouched.unionByName(conform(winner)))
 
 
+def compact(spark: SparkSession, base_path: str, root: str) -> str | None:
+    """Fold the change folders into a new base version (with its key index),
+    so later batches and reads skip them. Run it while the stream is stopped.
+    Returns the new table path, or None when there is nothing to fold."""
+    paths = LedgerPaths(root)
+    base = current_base(spark, base_path, paths)
+    pending = changes_since(spark, paths, base)
+    last = pending.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    folder = f"{paths.compacted}/upto={last}"
+    current_run_table(spark, base_path, root).write.mode("overwrite").parquet(f"{folder}/table")
+    ensure_key_index(spark, Base(f"{folder}/table", last, f"{folder}/key_index", f"{folder}/base_max_id"))
+    return f"{folder}/table"
+
+
 def failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts raised so far, one per run."""
     alerts = read_batches(spark, LedgerPaths(root).alerts, ALERT_SCHEMA)

@@ -100,3 +100,23 @@ def test_retried_batch_changes_nothing(spark, scratch_dir):
     sti.apply_batch(second, 1, snaps_path, base_path, paths)
     assert rows_without(sti.current_run_table(spark, base_path, paths.root), "recorded_at") == before
     assert sti.failure_alerts(spark, paths.root).count() == alerts_before
+
+
+def test_compaction_keeps_the_table(spark, scratch_dir):
+    snaps_path = tables.table_path(FOLDER, "run_snapshots")
+    base_path = tables.table_path(FOLDER, "job_runs")
+    root = os.path.join(scratch_dir, "ledger")
+    paths = sti.LedgerPaths(root)
+    bus = tables.bus_events(spark, FOLDER)
+    parts = bus.randomSplit([0.4, 0.3, 0.3], seed=11)
+    sti.apply_batch(parts[0], 0, snaps_path, base_path, paths)
+    sti.apply_batch(parts[1], 1, snaps_path, base_path, paths)
+    before = rows_without(sti.current_run_table(spark, base_path, root), "recorded_at")
+    assert sti.compact(spark, base_path, root) is not None
+    assert rows_without(sti.current_run_table(spark, base_path, root), "recorded_at") == before
+    sti.apply_batch(parts[2], 2, snaps_path, base_path, paths)
+    final = sti.current_run_table(spark, base_path, root)
+    batch = ingest.ingest_events(bus, tables.run_snapshots(spark, FOLDER), tables.job_runs(spark, FOLDER)).table
+    assert rows_without(final, "id", "recorded_at") == rows_without(batch, "id", "recorded_at")
+    ids = [r["id"] for r in final.collect()]
+    assert len(ids) == len(set(ids))
