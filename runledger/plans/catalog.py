@@ -9,11 +9,14 @@ folder inside ``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runledger import fields as fld
+from runledger.functions.time import instant
 from runledger.operators import anomalies as an
 from runledger.operators import clusters
 from runledger.operators import concurrency as cc
@@ -333,7 +336,8 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
         BATCH_TIME,
         seed=_runs(spark, data_dir),
     )
-    table = stored.scan_runs(spark, path)
+    cutoff = instant(INGEST_REPORT_AS_OF) - timedelta(days=DAYS)
+    table = stored.scan_runs(spark, path, started_from=cutoff)
     rp.publish_report(table, f"{base}/reports", INGEST_REPORT_AS_OF, DAYS)
     return m.job_metrics(table, INGEST_REPORT_AS_OF, DAYS)
 

@@ -18,12 +18,23 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_TABLE_SCHEMA.fields])
 
 
-def scan_runs(spark: SparkSession, path: str) -> DataFrame:
+START_DAY = "start_day"
+
+
+def scan_runs(spark: SparkSession, path: str, started_from=None) -> DataFrame:
     """Read a stored run table with its declared schema.
 
     Stored times are instants, so they read the same in any session time zone.
+    With ``started_from`` (an instant) and a table written partitioned by UTC
+    start date, only the date folders that can hold runs started from then
+    are read; callers still filter on ``started_on`` itself.
     """
-    return conform(spark.read.parquet(path))
+    df = spark.read.parquet(path)
+    if started_from is not None and START_DAY in df.columns:
+        from runledger.functions.time import day
+
+        df = df.where(F.col(START_DAY) >= F.lit(day(started_from)))
+    return conform(df)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -73,9 +84,14 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
 
 def write_version(runs: DataFrame, table_dir: str, version: int) -> str:
     """Write ``runs`` as version ``version`` of the table (overwriting only a
-    partial or earlier attempt at that same version)."""
+    partial or earlier attempt at that same version), partitioned by UTC
+    start date so window reports read only the recent date folders."""
+    from runledger.functions.format import utc_date
+
     path = f"{table_dir}/{VERSION_PREFIX}{version}"
-    conform(runs).write.mode("overwrite").parquet(path)
+    conform(runs).withColumn(START_DAY, utc_date(F.col("started_on"))).write.mode("overwrite").partitionBy(
+        START_DAY
+    ).parquet(path)
     return path
 
 
