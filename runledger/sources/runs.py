@@ -100,3 +100,32 @@ def next_version(spark: SparkSession, table_dir: str) -> int:
         int(d[len(VERSION_PREFIX):]) for d in list_dirs(spark, table_dir) if d.startswith(VERSION_PREFIX)
     ]
     return max(versions, default=0) + 1
+
+
+def scan_runs_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str = "glue_job_runs",
+    properties: dict[str, str] | None = None,
+    num_partitions: int = 64,
+) -> DataFrame:
+    """Read a run table kept in a relational database (the JDBC driver must be
+    on the classpath), split into ``num_partitions`` parallel range reads on
+    the ``id`` key. Columns missing there (``seq``) come back NULL."""
+    props = dict(properties or {})
+    bounds = (
+        spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) bounds", properties=props)
+        .first()
+    )
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds else (None, None)
+    if lo is None:
+        df = spark.read.jdbc(url, table, properties=props)
+    else:
+        df = spark.read.jdbc(
+            url, table, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+            numPartitions=num_partitions, properties=props,
+        )
+    for name in RUN_TABLE_SCHEMA.fieldNames():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None))
+    return conform(df)
