@@ -105,7 +105,7 @@ def next_version(spark: SparkSession, table_dir: str) -> int:
 def scan_runs_jdbc(
     spark: SparkSession,
     url: str,
-    table: str = "glue_job_runs",
+    table: str,
     properties: dict[str, str] | None = None,
     num_partitions: int = 64,
 ) -> DataFrame:
