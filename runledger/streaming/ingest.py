@@ -86,12 +86,22 @@ class LedgerPaths:
         return f"{self.root}/compacted"
 
 
-KEY_BUCKETS = 1024
+KEY_BUCKETS = 256
+# Below this size the key index is one bucket: reading it whole is cheaper
+# than many small folders.
+SMALL_BASE_BYTES = 256 * 1024 * 1024
 
 
-def key_bucket(run_id):
+def key_bucket(run_id, buckets: int = KEY_BUCKETS):
     """Hash bucket of a run id; the key index is partitioned by it."""
-    return F.pmod(F.xxhash64(run_id), F.lit(KEY_BUCKETS))
+    return F.pmod(F.xxhash64(run_id), F.lit(buckets))
+
+
+def _size_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 @dataclass(frozen=True)
@@ -126,13 +136,15 @@ def ensure_key_index(spark: SparkSession, base: Base) -> None:
     if path_exists(spark, f"{base.max_id}/_SUCCESS"):
         return
     table = scan_runs(spark, base.table)
-    table.select("job_run_id", "id", "seq", key_bucket(F.col("job_run_id")).alias("bucket")).write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(base.key_index)
+    buckets = 1 if _size_bytes(spark, base.table) < SMALL_BASE_BYTES else KEY_BUCKETS
+    keys = table.select("job_run_id", "id", "seq", key_bucket(F.col("job_run_id"), buckets).alias("bucket"))
+    # One writer per bucket, so each bucket folder gets one file per task
+    # rather than one per input split.
+    keys.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(base.key_index)
     # Written last: its presence marks a complete index.
-    spark.read.parquet(base.key_index).agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")).write.mode(
-        "overwrite"
-    ).parquet(base.max_id)
+    spark.read.parquet(base.key_index).agg(
+        F.coalesce(F.max("id"), F.lit(0)).alias("max_id"), F.lit(buckets).alias("buckets")
+    ).write.mode("overwrite").parquet(base.max_id)
 
 
 def changes_since(spark: SparkSession, paths: LedgerPaths, base: Base, before: int | None = None) -> DataFrame:
@@ -146,14 +158,16 @@ def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path:
     snapshots = spark.read.parquet(snapshots_path)
     base = current_base(spark, base_path, paths)
     ensure_key_index(spark, base)
-    looked = looked_up_events(batch, snapshots)
-    write_batch(rejected_events(looked), paths.rejects, batch_id)
-
+    # Rejects and updates both read the lookup: decode and join the batch once.
+    looked = looked_up_events(batch, snapshots).persist()
     updates = reduce_updates(accepted_updates(looked)).persist()
     try:
+        write_batch(rejected_events(looked), paths.rejects, batch_id)
+        meta = spark.read.parquet(base.max_id).first()
         earlier = changes_since(spark, paths, base, before=batch_id)
         # The buckets this batch touches: at most KEY_BUCKETS small integers.
-        buckets = [r[0] for r in updates.select(key_bucket(F.col("job_run_id"))).distinct().collect()]
+        touched = updates.select(key_bucket(F.col("job_run_id"), int(meta["buckets"]))).distinct()
+        buckets = [r[0] for r in touched.collect()]
         index = spark.read.parquet(base.key_index)
         stored_keys = index.where(F.col("bucket").isin(buckets)).select("job_run_id", "id", "seq")
         known = stored_keys.unionByName(earlier.select("job_run_id", "id", "seq"))
@@ -163,10 +177,7 @@ def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path:
             .groupBy("job_run_id")
             .agg(F.max("id").alias("prior_id"), F.max("seq").alias("prior_seq"))
         )
-        max_id = max(
-            spark.read.parquet(base.max_id).first()[0] or 0,
-            earlier.agg(F.max("id")).first()[0] or 0,
-        )
+        max_id = max(int(meta["max_id"] or 0), earlier.agg(F.max("id")).first()[0] or 0)
         joined = updates.join(prior, "job_run_id", "left")
         applied = joined.where(F.col("prior_seq").isNull() | (F.col("seq") >= F.col("prior_seq")))
         fresh = with_ordinal(applied.where(F.col("prior_id").isNull()), [F.col("job_run_id").asc()], "_n")
@@ -185,6 +196,7 @@ def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path:
         write_batch(alerts.select(*[f.name for f in ALERT_SCHEMA.fields]), paths.alerts, batch_id)
     finally:
         updates.unpersist()
+        looked.unpersist()
 
 
 def start_stream_ingest(
