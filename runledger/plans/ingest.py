@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from runledger.fields import RUN_FIELDS, Field, field_columns
 from runledger.operators.events import looked_up_events
 from runledger.operators.merge import upsert_with_outcome
-from runledger.schema import REASON_ACCEPTED, REASON_DROPPED
+from runledger.schema import REASON_ACCEPTED, REASON_DROPPED, RUN_TABLE_SCHEMA
 from runledger.sources.runs import conform, ensure_run_table, latest_version_path, next_version, scan_runs, write_version
 
 REJECT_COLUMNS = ["delivery_id", "received_at", "job_name", "job_run_id", "reason", "violations"]
@@ -50,10 +50,19 @@ class IngestResult:
 
 
 def accepted_updates(looked: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
-    """Coerced current snapshots of the runs named by accepted events."""
+    """Coerced current snapshots of the runs named by accepted events, in the
+    run table's columns: a column without a field is NULL, and fields
+    without a run table column are not stored."""
     accepted = looked.where(F.col("reason") == REASON_ACCEPTED)
+    mapped = set(field_columns(fields))
+    stored = [
+        f for f in RUN_TABLE_SCHEMA.fields if f.name not in ("id", "recorded_at", "seq", "job_run_id")
+    ]
     return accepted.select(
-        *[F.col(f"cur_{c}").alias(c) for c in field_columns(fields) if c != "job_run_id"],
+        *[
+            (F.col(f"cur_{f.name}") if f.name in mapped else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in stored
+        ],
         F.col("job_run_id"),
         F.col("cur_seq").alias("seq"),
         F.col("cur_snapshot_id").alias("snapshot_id"),

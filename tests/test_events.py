@@ -102,3 +102,17 @@ def test_lookup_uses_highest_seq(spark):
     reasons, table = outcome(spark, [envelope({"jobName": "j", "jobRunId": "r", "state": "RUNNING"})] * 3, snaps)
     assert reasons == {}
     assert (table["r"]["job_state"], table["r"]["seq"]) == ("SUCCEEDED", 2)
+
+
+def test_ingest_with_a_smaller_field_list(spark):
+    from runledger.fields import RUN_FIELDS
+
+    fields = tuple(f for f in RUN_FIELDS if f.key != "DPUSeconds")
+    payload = {"JobName": "j", "Id": "r", "JobRunState": "SUCCEEDED", "DPUSeconds": 5.5}
+    bus = spark.createDataFrame(
+        [(1, T0, envelope({"jobName": "j", "jobRunId": "r"}))], "delivery_id long, received_at timestamp, body string"
+    )
+    snaps = spark.createDataFrame([(1, T0, 1, json.dumps(payload))], "snapshot_id long, captured_at timestamp, seq long, payload string")
+    result = ingest_events(bus, snaps, spark.createDataFrame([], RUN_TABLE_SCHEMA), T0, fields=fields)
+    row = result.table.collect()[0]
+    assert (row["job_state"], row["dpu_seconds"]) == ("SUCCEEDED", None)
