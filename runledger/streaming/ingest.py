@@ -270,10 +270,22 @@ def stream_ingest(
     base_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
+    compact_after: int | None = 100,
 ) -> DataFrame:
     """Run the continuous ingest over everything that has landed, then return
-    the current run table."""
+    the current run table. Once the query has stopped, the change folders are
+    compacted into a new base when at least ``compact_after`` batches have
+    accumulated since the last compaction."""
     schema = spark.read.parquet(deliveries_path).schema
     stream = stream_parquet(spark, deliveries_path, schema, max_files_per_trigger)
     run_to_end(start_stream_ingest(stream, snapshots_path, base_path, root))
+    if compact_after is not None:
+        paths = LedgerPaths(root)
+        base = current_base(spark, base_path, paths)
+        pending = [
+            d for d in list_dirs(spark, paths.changes)
+            if d.startswith("batch_id=") and int(d.split("=", 1)[1]) > base.upto
+        ]
+        if len(pending) >= compact_after:
+            compact(spark, base_path, root)
     return current_run_table(spark, base_path, root)

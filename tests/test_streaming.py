@@ -120,3 +120,18 @@ def test_compaction_keeps_the_table(spark, scratch_dir):
     assert rows_without(final, "id", "recorded_at") == rows_without(batch, "id", "recorded_at")
     ids = [r["id"] for r in final.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_stream_compacts_after_enough_batches(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    split_deliveries(spark, landing, 3)
+    root = os.path.join(scratch_dir, "ledger")
+    base_path = tables.table_path(FOLDER, "job_runs")
+    table = sti.stream_ingest(
+        spark, landing, tables.table_path(FOLDER, "run_snapshots"), base_path, root, max_files_per_trigger=1, compact_after=2
+    )
+    assert sti.current_base(spark, base_path, sti.LedgerPaths(root)).upto >= 1
+    batch = ingest.ingest_events(
+        tables.bus_events(spark, FOLDER), tables.run_snapshots(spark, FOLDER), tables.job_runs(spark, FOLDER)
+    ).table
+    assert rows_without(table, "id", "recorded_at") == rows_without(batch, "id", "recorded_at")
