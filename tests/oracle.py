@@ -38,12 +38,23 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
+class Approx(float):
+    """A double compared with a relative tolerance: sums of doubles differ in
+    the last bits when added in another order."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+
 def as_bag(rows) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in rows)
 
@@ -55,6 +66,17 @@ def compare(spark_df, folder: str, sql: str) -> None:
     want = as_bag(expected)
     missing = want - got
     extra = got - want
+    if missing or extra:
+        # Counter matching relies on hashing; pair leftover rows by equality.
+        leftover = list(extra.elements())
+        unmatched = []
+        for row in missing.elements():
+            hit = next((i for i, other in enumerate(leftover) if other == row), None)
+            if hit is None:
+                unmatched.append(row)
+            else:
+                leftover.pop(hit)
+        missing, extra = Counter(unmatched), Counter(leftover)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:2]}; extra e.g. {list(extra)[:2]}"
