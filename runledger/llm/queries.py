@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import exact, urls
+from runledger.llm import bpe, exact, language, packing, quality, simhash, substrings, urls
+from runledger.llm.tables import saved
 from runledger.sources.tables import read_table, table_path
 
 #: Hosts and path starts of the site policy, with the verdict for what they cover.
@@ -29,3 +30,50 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     marked = exact.exact_duplicates(spark, table_path(data_dir, "documents"), ["doc_id"])
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its fingerprint and the group of near duplicates it is in."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, max_bits=3)
+    return found.withColumn("fingerprint", simhash.as_text(F.col("fingerprint")))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as digests."""
+    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), bpe.tokenizer_file())
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), bpe.tokenizer_file(), 4096)
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(saved(checked), 4096)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = language.held_out(5, 0)
+    model = language.train(docs.where(~held_out), language.vocabulary_pieces())
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from two thirds of the labelled ones."""
+    held_out = language.held_out(3, 1)
+    statistics = saved(quality.with_statistics(read_table(spark, data_dir, "documents")))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("y"))
+    scored = quality.score(statistics, quality.train(statistics, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes that occur earlier."""
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), 100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
