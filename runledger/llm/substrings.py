@@ -39,7 +39,7 @@ _POSITION = np.uint64((1 << 20) - 1)
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_HASH = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 _REGION = 1024
-_GATHERED = 1 << 20
+_GATHERED = 1 << 17  # arrays of this length stay in a processor's cache
 
 
 def _powers(base: int, n: int) -> np.ndarray:
