@@ -249,34 +249,46 @@ def _fragments(docs: DataFrame, repeated: DataFrame, minimum: int) -> DataFrame:
     return docs.join(wanted, "doc_id").mapInArrow(run, "home long, region long, doc_id long, start long, bytes binary")
 
 
-def _repeats_by_suffix(fragments: DataFrame, minimum: int) -> DataFrame:
-    """(doc_id, start, end) of what repeats among the fragments of each home."""
+def _repeats_among(fragments: DataFrame, minimum: int) -> DataFrame:
+    """(doc_id, start, end) of what repeats among the fragments of each home.
 
-    def found(rows: list[tuple]) -> pa.RecordBatch:
+    A digest of a single window can't be the home of other fragments: it would
+    have to equal a document's id and place.
+    """
+
+    names = ["doc_id", "start", "end"]
+
+    def found(rows: list[list]) -> pa.RecordBatch:
         spans = [
             (doc_id, start + a, start + b)
             for (doc_id, start, _), windows in zip(rows, repeated_windows([r[2] for r in rows], minimum))
             for a, b in _spans(windows, minimum)
         ]
         columns = zip(*spans) if spans else [[], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, place = [], 0, None
         for batch in batches:
+            equal = []  # single windows, of which the first came before
             for home, region, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if (home, region) != place and size >= _GATHERED:
+                if row[2] is None:
+                    if (home, region) == place:
+                        equal.append((row[0], row[1], row[1] + minimum))
+                elif (home, region) != place and size >= _GATHERED:
                     yield found(rows)
                     rows, size = [], 0
                 place = home, region
-                rows.append(row)
-                size += len(row[2])
+                if row[2] is not None:
+                    rows.append(row)
+                    size += len(row[2])
+            if equal:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*equal)], names=names)
         if rows:
             yield found(rows)
 
     return (
-        fragments.where("bytes is not null")
-        .repartition("home", "region")
+        fragments.repartition("home", "region")
         .sortWithinPartitions("home", "region", "doc_id", "start")
         .mapInArrow(run, "doc_id long, start long, end long")
     )
@@ -286,12 +298,8 @@ def repeated_spans(docs: DataFrame, minimum: int = 100, crowd: int = 2000) -> Da
     """(doc_id, start, end), which may overlap, of all bytes of ``docs`` (doc_id, bytes) to remove."""
     repeated = saved(_repeated_pieces(_pieces(docs, minimum), crowd))
     fragments = _fragments(docs, repeated, minimum)
-    digest = Window.partitionBy("home", "region").orderBy("doc_id", "start")
-    crowded = fragments.where("bytes is null").select("doc_id", "start", F.row_number().over(digest).alias("n")).where("n > 1")
     later = repeated.where("later").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
-    return _repeats_by_suffix(fragments, minimum).unionByName(later).unionByName(
-        crowded.select("doc_id", "start", (F.col("start") + minimum).alias("end"))
-    )
+    return _repeats_among(fragments, minimum).unionByName(later)
 
 
 def remove_repeats(docs: DataFrame, minimum: int = 100) -> DataFrame:
