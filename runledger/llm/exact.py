@@ -63,7 +63,7 @@ def track_digests(stream: DataFrame, root: str) -> DataFrame:
 
 def mark_duplicates(docs: DataFrame, groups: DataFrame, digest=sha256) -> DataFrame:
     """All rows and columns of ``docs`` plus ``digest``, ``keep_id``,
-    ``group_size`` and ``kept``, given the ``groups`` of their digests.
+    ``group_size``, ``kept`` and ``place``, given the ``groups`` of their digests.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts
     the row with the greatest doc_id stays; of rows that also repeat the id, the
@@ -89,7 +89,8 @@ def mark_duplicates(docs: DataFrame, groups: DataFrame, digest=sha256) -> DataFr
         "digest",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("place") == F.col("keeper")).alias("kept"),
+        F.col("place").eqNullSafe(F.col("keeper")).alias("kept"),
+        "place",
     )
 
 
@@ -105,3 +106,17 @@ def exact_duplicates(spark: SparkSession, path: str, columns: list[str] | None =
     marked = mark_duplicates(docs, groups, digest)
     added = ["digest", "keep_id", "group_size", "kept"]
     return marked.select(*(columns or docs.columns), *added)
+
+
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, with all columns; see ``mark_duplicates``.
+
+    ``docs`` must come straight from Parquet files, whose rows the state refers to.
+    """
+    spark, root = docs.sparkSession, fresh_dir(docs.sparkSession, "exact-duplicates")
+    digests = located(docs).select(sha256(F.col("text")).alias("digest"), "place")
+    digests.write.parquet(f"{root}/digests")
+    groups = track_digests(stream_parquet(spark, f"{root}/digests", digests.schema), root)
+    marked = mark_duplicates(docs.select("doc_id", "text"), groups)
+    dropped = saved(marked.where(~F.col("kept")).select("place"))
+    return located(docs).join(broadcast_if_small(dropped, row_bytes=400), "place", "left_anti").select(*docs.columns)

@@ -11,13 +11,14 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -120,8 +121,8 @@ def train(labelled: DataFrame, pieces: list[str], smoothing: float = 0.5) -> Mod
     return Model(languages, {p: i for i, p in enumerate(pieces)}, table)
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text).
+def identify(docs: DataFrame, model: Model, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``lang_pred`` and ``score`` for every row of ``docs``, after its columns ``carry``.
 
     ``score`` is the language's share of the probability, all languages being
     as likely at first. A text without a letter, or null, is ``und`` with score
@@ -136,7 +137,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _BATCH):
                 part = batch.slice(first, _BATCH)
-                texts = [words_of(t) for t in part.column("text").to_pylist()]
+                texts = [words_of(t) for t in part.column("_text").to_pylist()]
                 if len(number) > _CACHED:
                     number, scores = {}, scores[:0]
                 new = list(set().union(*texts).difference(number))
@@ -152,9 +153,13 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                     best = int(total.argmax())
                     langs.append(model.languages[best])
                     shares.append(float(1 / np.exp(total - total[best]).sum()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(langs, pa.string()), pa.array(shares, pa.float64())], names=["doc_id", "lang_pred", "score"])
+                columns = [*part.columns[:-1], pa.array(langs, pa.string()), pa.array(shares, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    columns = docs.select(*carry, F.col("text").alias("_text"))
+    schema = T.StructType(columns.schema.fields[:-1]).add("lang_pred", "string").add("score", "double")
+    names = schema.names
+    return columns.mapInArrow(run, schema)
 
 
 def held_out(modulus: int, remainder: int):

@@ -24,13 +24,14 @@ of all documents share) isn't gathered: its windows are compared one by one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runledger.llm.tables import saved
 
@@ -302,15 +303,19 @@ def repeated_spans(docs: DataFrame, minimum: int = 100, crowd: int = 2000) -> Da
     return _repeats_among(fragments, minimum).unionByName(later)
 
 
-def remove_repeats(docs: DataFrame, minimum: int = 100) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept, text) for every row of ``docs`` (doc_id, text).
+def remove_repeats(docs: DataFrame, minimum: int = 100, carry: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, ``carry``, n_bytes, n_removed, n_spans, kept, text) for every row of ``docs``.
 
     ``kept`` holds the remaining bytes, ``n_spans`` counts the stretches that
     went. ``text`` is the remaining text: characters that were removed only in
     part stay whole there. Texts are taken as UTF-8, null as empty. Ids must be
     unique; documents without an id are returned as they are.
     """
-    raw = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
+    raw = docs.select("doc_id", *carry, F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
+    schema = T.StructType(raw.schema.fields[:-1])
+    for name, kind in [("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary"), ("text", "string")]:
+        schema.add(name, kind)
+    names = schema.names
     spans = repeated_spans(raw, minimum).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,11 +323,9 @@ def remove_repeats(docs: DataFrame, minimum: int = 100) -> DataFrame:
             rows = [_without(t, s) for t, s in zip(batch.column("bytes").to_pylist(), batch.column("spans").to_pylist())]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=names)
 
-    return raw.join(spans, "doc_id", "left").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text string"
-    )
+    return raw.join(spans, "doc_id", "left").mapInArrow(run, schema)
 
 
 def _without(text: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes, str]:
