@@ -19,8 +19,13 @@ from runledger.llm.tables import broadcast_if_small, saved
 from runledger.session import fresh_dir
 from runledger.streaming.files import run_to_end, stream_parquet, write_batch
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+_SETTINGS = {
+    _STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch writes what it changed, and files take no more room than they fill.
+    _STATE + "rocksdb.changelogCheckpointing.enabled": "true",
+    _STATE + "rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -43,8 +48,9 @@ def track_digests(stream: DataFrame, root: str) -> DataFrame:
     """
     spark = stream.sparkSession
     state = stream.groupBy("digest").agg(F.count("*").alias("group_size"), F.max("place").alias("keeper"))
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -55,7 +61,8 @@ def track_digests(stream: DataFrame, root: str) -> DataFrame:
         )
         run_to_end(query)
     finally:
-        spark.conf.set(_PROVIDER, before) if before else spark.conf.unset(_PROVIDER)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     changes = spark.read.schema(state.schema).parquet(f"{root}/changes")
     latest = changes.groupBy("digest").agg(F.max(F.struct("group_size", "keeper")).alias("last"))
     return latest.select("digest", "last.group_size", "last.keeper")
