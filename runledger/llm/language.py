@@ -26,6 +26,7 @@ _START = "▁"  # marks a word's first piece in the vocabulary
 #: Longer words are scored part by part, so that their probability stays a normal number.
 _PART = 30
 _BATCH, _CACHED = 1000, 400_000
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def vocabulary_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model", longest: int = 8) -> list[str]:
@@ -48,37 +49,65 @@ def _parts(word: str) -> list[str]:
     return [_START + word[i : i + _PART] for i in range(0, len(word), _PART)]
 
 
+class Pieces:
+    """Finds the pieces in many words at once, by hashes of their characters."""
+
+    def __init__(self, pieces: list[str]):
+        self.count, self.longest = len(pieces), max(map(len, pieces), default=1)
+        keys = np.zeros(len(pieces), np.uint64)
+        for i, piece in enumerate(pieces):
+            value = 0
+            for c in piece:
+                value = (value * _FACTOR + ord(c)) % (1 << 64)
+            keys[i] = value
+        self.numbers = np.append(np.argsort(keys), -1)
+        self.keys = np.append(np.sort(keys), 0)
+
+    def within(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For words of one length: each stretch (start, end) with the number of
+        the piece that every word has there, or -1."""
+        letters = np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+        for start in range(letters.shape[1]):
+            key = np.zeros(len(words), np.uint64)
+            for end in range(start + 1, min(letters.shape[1], start + self.longest) + 1):
+                key = key * np.uint64(_FACTOR) + letters[:, end - 1]
+                at = np.searchsorted(self.keys[:-1], key)
+                yield start, end, np.where(self.keys[at] == key, self.numbers[at], -1)
+
+
+def _by_length(words: list[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The parts of words grouped by length, each with the position of its word."""
+    groups: dict[int, tuple[list[str], list[int]]] = {}
+    for i, word in enumerate(words):
+        for part in _parts(word):
+            strings, owners = groups.setdefault(len(part), ([], []))
+            strings.append(part)
+            owners.append(i)
+    for strings, owners in groups.values():
+        yield strings, np.array(owners)
+
+
 @dataclass
 class Model:
     """``probability[i, k]``: that of piece i in language k. Two rows follow the
     pieces: that of any other letter, and zero."""
 
     languages: list[str]
-    pieces: dict[str, int]
+    pieces: Pieces
     probability: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.longest = max(map(len, self.pieces), default=1)
-
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, over all segmentations."""
-        parts = [(p, i) for i, w in enumerate(words) for p in _parts(w)]
         scores = np.zeros((len(words), len(self.languages)))
-        by_length: dict[int, list[tuple[str, int]]] = {}
-        for part in parts:
-            by_length.setdefault(len(part[0]), []).append(part)
-        other, get = len(self.pieces), self.pieces.get
-        for n, group in by_length.items():
-            strings = [p for p, _ in group]
-            forward = [np.ones((len(group), len(self.languages)))]
-            for end in range(1, n + 1):
-                total = np.zeros_like(forward[0])
-                for start in range(max(0, end - self.longest), end):
-                    # A stretch that is no piece has no probability, but a single letter always has some.
-                    missing = other if end - start == 1 else other + 1
-                    total += forward[start] * self.probability[[get(s[start:end], missing) for s in strings]]
-                forward.append(total)
-            np.add.at(scores, [i for _, i in group], np.log(forward[n]))
+        for strings, owners in _by_length(words):
+            n = len(strings[0])
+            forward = np.zeros((n + 1, len(strings), len(self.languages)))
+            forward[0] = 1
+            for start, end, found in self.pieces.within(strings):
+                # A stretch that is no piece has no probability, but a single letter always has some.
+                missing = self.pieces.count + (end - start > 1)
+                forward[end] += forward[start] * self.probability[np.where(found < 0, missing, found)]
+            np.add.at(scores, owners, np.log(forward[n]))
         return scores
 
 
@@ -87,21 +116,18 @@ def _piece_counts(labelled: DataFrame, pieces: list[str]) -> DataFrame:
     shared = labelled.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {p: i for i, p in enumerate(shared.value)}
-        longest = max(map(len, number), default=0)
+        pieces = Pieces(shared.value)
         for batch in batches:
             words: dict[str, Counter] = {}
             for text, lang in zip(batch.column("text"), batch.column("lang")):
                 words.setdefault(lang.as_py(), Counter()).update(words_of(text.as_py()))
             for lang, counted in words.items():
-                counts = np.zeros(len(number), np.int64)
-                found, weights = [], []
-                for word, n in counted.items():
-                    for part in _parts(word):
-                        hits = [i for a in range(len(part)) for b in range(a + 1, min(len(part), a + longest) + 1) if (i := number.get(part[a:b])) is not None]
-                        found += hits
-                        weights += [n] * len(hits)
-                np.add.at(counts, np.array(found, np.int64), np.array(weights, np.int64))
+                counts = np.zeros(pieces.count + 1, np.int64)
+                numbers = np.fromiter(counted.values(), np.int64, len(counted))
+                for strings, owners in _by_length(list(counted)):
+                    for _, _, found in pieces.within(strings):
+                        counts += np.bincount(found + 1, numbers[owners], pieces.count + 1).astype(np.int64)
+                counts = counts[1:]
                 some = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), pa.array(some), pa.array(counts[some])], names=["lang", "piece", "n"])
 
@@ -118,7 +144,7 @@ def train(labelled: DataFrame, pieces: list[str], smoothing: float = 0.5) -> Mod
     table = np.full((len(pieces) + 1, len(languages)), smoothing)
     np.add.at(table, (counts["piece"].to_numpy(int), np.searchsorted(languages, counts["lang"]) if len(counts) else []), counts["n"])
     table = np.vstack([table / table.sum(axis=0), np.zeros(len(languages))])
-    return Model(languages, {p: i for i, p in enumerate(pieces)}, table)
+    return Model(languages, Pieces(pieces), table)
 
 
 def identify(docs: DataFrame, model: Model, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
