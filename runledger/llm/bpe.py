@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import json
 import os
-import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -30,7 +29,8 @@ _SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 _WORD_END = "</w>"
 _NEVER = 1 << 40
 _LATIN_END = "\u024f"
-_LONG_WORD = 200
+_LONG_WORD = 48
+_FACTOR, _END_MARK = 0x9E3779B97F4A7C15, 1 << 10
 _CACHED_CHARS, _CACHED_WORDS = 12_000_000, 1_000_000
 #: Texts that are split before their new words are encoded together.
 BATCH = 500
@@ -49,6 +49,19 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return f.read()
 
 
+def _spell(name: str) -> list[int]:
+    """A token's letters; one that ends a word is marked."""
+    letters = [ord(c) for c in name.removesuffix(_WORD_END)]
+    return [*letters[:-1], letters[-1] + _END_MARK] if name.endswith(_WORD_END) else letters
+
+
+def _hash(codes: list[int]) -> int:
+    value = 0
+    for c in codes:
+        value = (value * _FACTOR + c) % (1 << 64)
+    return value
+
+
 class Encoder:
     """Encodes and decodes with a word-level BPE vocabulary (a tokenizer file's content)."""
 
@@ -74,21 +87,25 @@ class Encoder:
         order = np.argsort(keys)
         self._keys, self._key_ranks = np.append(keys[order], -1), np.append(rank[order], _NEVER)
         self._merge = {k: (i, int(t)) for i, (k, t) in enumerate(zip(keys.tolist(), made.tolist()))}
+        self._made = made
         # A token may be proposed only if its own letters merge to it.
         made = np.unique(made)
         whole = made[self._apart(self.left[made], self.right[made], joined=True)]
-        usable = np.zeros(self.size, bool)
-        usable[self.rank < 0] = True
+        usable = self.rank < 0
         for token in whole[np.argsort(self.rank[whole])]:
             usable[token] = usable[self.left[token]] and usable[self.right[token]]
-        self._vocab = {name: i for name, i in vocab.items() if usable[i]}
-        self._letter_ids = vocab
-        #: The greatest length of a token that starts with two given letters.
-        self._reach: dict[str, int] = {}
-        for name in self._vocab:
-            self._reach[name[:2]] = max(self._reach.get(name[:2], 1), len(name))
+        spelled = [(_spell(name), i) for name, i in vocab.items() if usable[i]]
+        self._longest = max(len(codes) for codes, _ in spelled)
+        hashes = np.array([_hash(codes) for codes, _ in spelled], np.uint64)
+        by = np.argsort(hashes)
+        self._token_keys, self._tokens = np.append(hashes[by], np.uint64(0)), np.append(np.array([i for _, i in spelled])[by], -1)
+        self._present = np.zeros(1 << 21, bool)
+        self._present[hashes >> np.uint64(43)] = True
+        self._letter_ids = np.full(2 * _END_MARK, -1)
+        for codes, i in spelled:
+            if len(codes) == 1:
+                self._letter_ids[codes[0]] = i
         self._words: dict[str, bytes] = {}
-        self._chars = 0
         self._forget()
 
     def _forget(self) -> None:
@@ -123,43 +140,52 @@ class Encoder:
             active = active[good[active] & (np.maximum(rx, ry) >= 0)]
         return good
 
-    def _propose(self, word: str) -> list[int]:
-        """The longest tokens from left to right; ``word`` is spelled in byte letters."""
-        vocab, reach, at, out = self._vocab, self._reach, 0, []
-        word += _WORD_END
-        n = len(word)
-        last = n - len(_WORD_END) - 1  # the last letter belongs to the word's end
-        while at <= last:
-            most = reach.get(word[at : at + 2], 1)
-            if n - at <= most + len(_WORD_END) and (token := vocab.get(word[at:])) is not None or at == last:
-                out.append(token if at < last else vocab[word[at:]])
-                break
-            for end in range(min(last, at + most), at, -1):
-                if (token := vocab.get(word[at:end])) is not None:
-                    out.append(token)
-                    at = end
-                    break
+    def _propose(self, codes: np.ndarray) -> np.ndarray:
+        """For words of one length (a row of letters each) the longest tokens
+        from left to right, followed by -1."""
+        rows, n = codes.shape
+        token, end = np.full((rows, n), -1), np.zeros((rows, n), int)
+        for start in range(n):
+            key = np.zeros(rows, np.uint64)
+            for stop in range(start + 1, min(n, start + self._longest) + 1):
+                key = key * np.uint64(_FACTOR) + codes[:, stop - 1]
+                found = np.flatnonzero(self._present[key >> np.uint64(43)])  # few others are left
+                at = np.searchsorted(self._token_keys[:-1], key[found])
+                real = self._token_keys[at] == key[found]
+                token[found[real], start], end[found[real], start] = self._tokens[at[real]], stop
+        out, row, at = np.full((rows, n), -1), np.arange(rows), np.zeros(rows, int)
+        for k in range(n):
+            out[row, k] = token[row, at]
+            at = end[row, at]
+            row, at = row[at < n], at[at < n]
         return out
 
-    def _merge_exactly(self, word: str) -> list[int]:
-        """Merge the letters of ``word`` pair by pair, in the order of the merge list."""
-        ids = [self._letter_ids[c] for c in word[:-1]] + [self._letter_ids[word[-1] + _WORD_END]]
-        if len(ids) > _LONG_WORD:
-            return self._merge_by_heap(ids)
-        merge, size, none = self._merge, self.size, (_NEVER, -1)
-        pairs = [merge.get(a * size + b, none) for a, b in zip(ids, ids[1:])]
-        while pairs and (first := min(pairs))[0] < _NEVER:
-            i = pairs.index(first)
-            ids[i : i + 2] = [first[1]]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = merge.get(ids[i - 1] * size + ids[i], none)
-            if i < len(pairs):
-                pairs[i] = merge.get(ids[i] * size + ids[i + 1], none)
-        return ids
+    def _merge_exactly(self, ids: np.ndarray) -> np.ndarray:
+        """Merge the letters of words of one length pair by pair, in the order of
+        the merge list; one pair of every word at a time."""
+        out, row = np.full_like(ids, -1), np.arange(len(ids))
+        ranks = self._merge_rank(ids[:, :-1], ids[:, 1:])
+        while len(row):
+            width = ids.shape[1]
+            first = ranks.argmin(axis=1) if width > 1 else np.zeros(len(row), int)
+            done = ranks[np.arange(len(row)), first] == _NEVER if width > 1 else np.ones(len(row), bool)
+            out[row[done], :width] = ids[done]
+            row, ids, ranks, first = row[~done], ids[~done], ranks[~done], first[~done]
+            if not len(row):
+                break
+            here = np.arange(len(row))
+            ids[here, first] = self._made[ranks[here, first]]
+            columns = np.arange(width - 1)
+            ids = np.take_along_axis(ids, columns + (columns > first[:, None]), axis=1)
+            ranks = np.take_along_axis(ranks, columns[:-1] + (columns[:-1] >= first[:, None]), axis=1)
+            for left in (first - 1, first):
+                inside = (left >= 0) & (left < width - 2)
+                i, j = here[inside], left[inside]
+                ranks[i, j] = self._merge_rank(ids[i, j], ids[i, j + 1])
+        return out
 
     def _merge_by_heap(self, ids: list[int]) -> list[int]:
-        """The same for long words, in time that grows with n log n."""
+        """The same for one long word, in time that grows with n log n."""
         n, merge, size = len(ids), self._merge, self.size
         after, before = [*range(1, n), -1], [*range(-1, n - 1)]
         heap = [(m[0], i, m[1]) for i in range(n - 1) if (m := merge.get(ids[i] * size + ids[i + 1]))]
@@ -177,6 +203,31 @@ class Encoder:
                     heapq.heappush(heap, (m[0], k, m[1]))
         return [i for i in ids if i >= 0]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of pieces spelled in byte letters."""
+        out = [b""] * len(pieces)
+        by_length: dict[int, list[int]] = {}
+        for i, piece in enumerate(pieces):
+            by_length.setdefault(len(piece), []).append(i)
+        for n, group in by_length.items():
+            codes = np.array([pieces[i] for i in group]).view(np.uint32).reshape(len(group), n).astype(np.uint64)
+            codes[:, -1] += np.uint64(_END_MARK)
+            if n > _LONG_WORD:
+                for i, letters in zip(group, self._letter_ids[codes].tolist()):
+                    out[i] = np.array(self._merge_by_heap(letters), "<u4").tobytes()
+                continue
+            tokens = self._propose(codes)
+            row, column = np.nonzero(tokens[:, 1:] >= 0)
+            pairs, which = np.unique(tokens[row, column] * self.size + tokens[row, column + 1], return_inverse=True)
+            wrong = np.unique(row[~self._apart(pairs // self.size, pairs % self.size)[which]])
+            tokens[wrong] = self._merge_exactly(self._letter_ids[codes[wrong]])
+            ends = 4 * np.cumsum((tokens >= 0).sum(axis=1))
+            flat, start = tokens[tokens >= 0].astype("<u4").tobytes(), 0
+            for i, end in zip(group, ends.tolist()):
+                out[i] = flat[start:end]
+                start = end
+        return out
+
     def _pieces_of(self, word: str) -> list[str]:
         """The pieces of a word that are encoded apart, spelled in byte letters."""
         if word.isascii():
@@ -194,18 +245,9 @@ class Encoder:
         """Encode words that weren't met before."""
         number: dict[str, int] = {}
         uses = [[number.setdefault(p, len(number)) for p in self._pieces_of(w)] for w in words]
-        pieces = list(number)
-        proposed = [self._propose(p) for p in pieces]
-        sizes = np.fromiter(map(len, proposed), int, len(proposed))
-        flat = np.fromiter((i for p in proposed for i in p), np.int64, sizes.sum())
-        owner = np.repeat(np.arange(len(proposed)), sizes)
-        inside = np.flatnonzero(owner[1:] == owner[:-1])
-        pairs, which = np.unique(flat[inside] * self.size + flat[inside + 1], return_inverse=True)
-        wrong = ~self._apart(pairs // self.size, pairs % self.size)[which]
-        for i in np.unique(owner[inside[wrong]]).tolist():
-            proposed[i] = self._merge_exactly(pieces[i])
+        encoded = self._encode_pieces(list(number))
         for word, use in zip(words, uses):
-            self._words[word] = b"".join([struct.pack(f"<{len(proposed[i])}I", *proposed[i]) for i in use])
+            self._words[word] = encoded[use[0]] if len(use) == 1 else b"".join([encoded[i] for i in use])
             self._chars += len(word)
 
     def _split(self, text: str) -> list[str]:

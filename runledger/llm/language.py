@@ -61,7 +61,7 @@ class Pieces:
                 value = (value * _FACTOR + ord(c)) % (1 << 64)
             keys[i] = value
         self.numbers = np.append(np.argsort(keys), -1)
-        self.keys = np.append(np.sort(keys), 0)
+        self.keys = np.append(np.sort(keys), np.uint64(0))
 
     def within(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
         """For words of one length: each stretch (start, end) with the number of
