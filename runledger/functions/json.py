@@ -16,13 +16,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end of the parsed object"
 _NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of ``text`` when it is a JSON object, else NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
+    """Variant of ``text`` when it is one JSON object and nothing else, else NULL.
+
+    The parser accepts text after a value. So the object is parsed as the first
+    of two array items: the second is found in its place only if nothing stood
+    between them.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = lambda v: text.rlike(r"^\s*\{") & (F.try_variant_get(v, "$[1]", "string") == _END)
+    # A one-item array holds the parsed value, which is used twice.
+    return F.get(F.transform(F.array(items), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
 
 
 def member(obj: Column, path: str) -> Column:

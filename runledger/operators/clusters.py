@@ -5,10 +5,10 @@
 2. Each template gets a MinHash signature over its distinct character
    3-grams (Spark's seeded hash functions inside higher-order expressions).
 3. Locality-sensitive hashing: signatures are cut into bands; templates that
-   share a band bucket are linked to the bucket's smallest member (a star,
-   so no bucket emits all its pairs).
-4. Connected components of those links, by iterated minimum-label
-   propagation; each round is checkpointed so lineage stays short.
+   share a band bucket are compared with the bucket's smallest member and
+   with their neighbour there (so no bucket emits all its pairs), and linked
+   if enough of their 3-grams are the same.
+4. Connected components of those links.
 
 Character 3-grams keep the method language-agnostic (no word splitting is
 needed for scripts without spaces); messages in different languages meet only
@@ -17,9 +17,10 @@ where they share text such as identifiers, paths or exception names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.operators.components import connected_components
 from runledger.operators.errors import error_templates
 from runledger.operators.metrics import is_failure
 from runledger.session import reliable_checkpoint
@@ -40,59 +41,43 @@ def _seeded_hash(seed: int):
     return lambda shingle: F.xxhash64(shingle, F.lit(seed))
 
 
-def minhash_bands(templates: DataFrame, bands: int = 8, rows: int = 3) -> DataFrame:
-    """(tid, bucket) for every band of every template's MinHash signature."""
+def with_grams(templates: DataFrame) -> DataFrame:
+    """(tid, grams): the distinct character 3-grams of every template; a shorter one is its own."""
     # Every overlapping character 3-gram, found in one regex pass.
-    grams = F.array_distinct(F.regexp_extract_all(F.lower(F.col("template")), F.lit(f"(?=(.{{{SHINGLE}}}))"), 1))
-    shingled = templates.select("tid", F.when(F.size(grams) > 0, grams).otherwise(F.array(F.lower("template"))).alias("g"))
-    shingled = shingled.select(
-        "tid", *[F.array_min(F.transform("g", _seeded_hash(k))).alias(f"h{k}") for k in range(bands * rows)]
+    grams = F.array_distinct(F.regexp_extract_all(F.lower(F.col("template")), F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1))
+    return templates.select("tid", F.when(F.size(grams) > 0, grams).otherwise(F.array(F.lower("template"))).alias("grams"))
+
+
+def minhash_bands(grams: DataFrame, bands: int = 8, rows: int = 3) -> DataFrame:
+    """(tid, bucket) for every band of every template's MinHash signature."""
+    hashed = grams.select(
+        "tid", *[F.array_min(F.transform("grams", _seeded_hash(k))).alias(f"h{k}") for k in range(bands * rows)]
     )
     bucket = [F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
-    return shingled.select("tid", F.explode(F.array(*bucket)).alias("bucket"))
+    return hashed.select("tid", F.explode(F.array(*bucket)).alias("bucket"))
 
 
-def star_links(band_rows: DataFrame) -> DataFrame:
-    """Link every template to the smallest template of each bucket it is in."""
-    roots = band_rows.groupBy("bucket").agg(F.min("tid").alias("root"))
-    return (
-        band_rows.join(roots, "bucket")
-        .where(F.col("tid") != F.col("root"))
-        .select(F.col("tid").alias("a"), F.col("root").alias("b"))
-        .distinct()
-    )
+def similar_links(band_rows: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """Link templates to the smallest of each bucket they are in, and to the one
+    before them there, where the two share ``similarity`` of their 3-grams."""
+    within = Window.partitionBy("bucket").orderBy("tid")
+    near = band_rows.select("tid", F.array(F.first("tid").over(within), F.lag("tid").over(within)).alias("near"))
+    pairs = near.select(F.col("tid").alias("a"), F.explode("near").alias("b")).where("a != b").distinct()
+    side = lambda name: grams.select(F.col("tid").alias(name), F.col("grams").alias(f"grams_{name}"))
+    shared = F.size(F.array_intersect("grams_a", "grams_b")) / F.size(F.array_union("grams_a", "grams_b"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= similarity).select("a", "b")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 30) -> DataFrame:
-    """(tid, component) where component is the smallest tid reachable."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(nodes.select("tid", F.col("tid").alias("component")))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("tid", "b"), "b").select(
-            F.col("a").alias("tid"), F.col("component").alias("offer")
-        )
-        improved = labels.join(offers.groupBy("tid").agg(F.min("offer").alias("offer")), "tid", "left").select(
-            "tid",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        )
-        improved = reliable_checkpoint(improved)
-        settled = improved.where(F.col("_changed")).isEmpty()
-        labels = improved.drop("_changed")
-        if settled:
-            break
-    return labels
-
-
-def error_message_clusters(runs: DataFrame, bands: int = 8, rows: int = 3) -> DataFrame:
+def error_message_clusters(runs: DataFrame, bands: int = 8, rows: int = 3, similarity: float = 0.5) -> DataFrame:
     """One row per error template with its cluster: the cluster id, the
     cluster's most frequent template (its cause), and template and cluster
     run counts."""
     templates = reliable_checkpoint(template_counts(runs))
-    links = star_links(minhash_bands(templates, bands, rows))
-    labels = connected_components(templates.select("tid"), links)
-    member = templates.join(labels, "tid")
+    grams = with_grams(templates)
+    labels = connected_components(similar_links(minhash_bands(grams, bands, rows), grams, similarity))
+    member = templates.join(labels.withColumnRenamed("node", "tid"), "tid", "left").withColumn(
+        "component", F.coalesce("component", "tid")
+    )
     per_cluster = member.groupBy("component").agg(
         F.max_by("template", F.struct("runs", "template")).alias("cause"),
         F.count("*").alias("cluster_templates"),

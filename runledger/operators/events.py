@@ -84,15 +84,16 @@ def looked_up_events(
     pattern = matches_pattern()
     has_keys = keys_present()
     current = current_coerced_runs(snapshots, fields)
-    cur_cols = ["run_key", "snapshot_id", "seq", "captured_at", *field_columns(fields), "violations"]
+    cur_cols = ["run_key", "name_key", "snapshot_id", "seq", "captured_at", *field_columns(fields), "violations"]
     current = current.select(*[F.col(c).alias(f"cur_{c}") for c in cur_cols])
+    # Events that name no run match nothing; keys of their own spread them over all tasks.
+    own_key = F.concat(F.lit("no run "), F.xxhash64("delivery_id", "received_at").cast("string"))
+    events = events.withColumn("_lookup", F.when(pattern & has_keys, F.col("job_run_id")).otherwise(own_key))
     joined = events.join(
-        current,
-        (F.col("job_run_id") == F.col("cur_run_key")) & pattern & has_keys,
-        "left",
-    )
+        current, (F.col("_lookup") == F.col("cur_run_key")) & pattern & has_keys, "left"
+    ).drop("_lookup")
     found = F.col("cur_run_key").isNotNull()
-    name_ok = F.col("cur_job_name").eqNullSafe(F.col("job_name"))
+    name_ok = F.col("cur_name_key").eqNullSafe(F.col("job_name"))
     reason = (
         F.when(F.col("malformed"), F.lit(REASON_MALFORMED))
         .when(~pattern, F.lit(REASON_DROPPED))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.operators.skew import join_one_per_key
 from runledger.functions.format import format_rate, rounded_mean
 from runledger.functions.time import instant, trailing_window
 from runledger.schema import FAILED, METRICS_COLUMNS, SUCCEEDED
@@ -120,9 +121,8 @@ def latest_run_per_job(runs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT
 def attach_latest_run(runs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """Every window run with its job's latest run (many-to-one).
 
-    The latest run per job is a partial-then-final aggregate; the equi-join
-    back to the runs lets adaptive execution split a job that owns a large
-    share of the runs (skew join) instead of sending it to one task.
+    The latest run per job is a partial-then-final aggregate; the join back to
+    the runs deals those of a job over several tasks.
     """
     window_runs = filter_trailing_window(runs, as_of, days)
     latest = (
@@ -135,7 +135,8 @@ def attach_latest_run(runs: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_
             F.col("l.started_on").alias("last_run_time"),
         )
     )
-    return window_runs.select("job_run_id", "job_name", "job_state").join(latest, "job_name").select(
+    rows = window_runs.select("job_run_id", "job_name", "job_state")
+    return join_one_per_key(rows, latest, "job_name", F.col("job_run_id")).select(
         "job_run_id", "job_name", "job_state", "last_run_id", "last_run_state", "last_run_time"
     )
 

@@ -19,14 +19,16 @@ def coerce_snapshots(snapshots: DataFrame, fields: Sequence[Field] = RUN_FIELDS)
     parsed = with_payload(snapshots).where(F.col("doc").isNotNull())
     first, second = payload_members(F.col("doc"), fields)
     members = parsed.select(
-        "snapshot_id", "seq", "captured_at", J.member(F.col("doc"), "$.Id").alias("_id_v"), *first
-    ).select("*", *J.describe("_id"), *second)
+        "snapshot_id", "seq", "captured_at", J.member(F.col("doc"), "$.Id").alias("_id_v"),
+        J.member(F.col("doc"), "$.JobName").alias("_name_v"), *first
+    ).select("*", *J.describe("_id"), *J.describe("_name"), *second)
     values, violations = coerce_members(fields)
     coerced = members.select(
         "snapshot_id",
         "seq",
         "captured_at",
         J.text_only(J.JsonValue.columns("_id")).alias("run_key"),
+        J.text_only(J.JsonValue.columns("_name")).alias("name_key"),
         *values,
         violations.alias("violations"),
     )

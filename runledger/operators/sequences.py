@@ -94,8 +94,10 @@ def time_to_recover(runs: DataFrame) -> DataFrame:
     and largest time from a failed run's start to the next success's start."""
     ordered = _ordered_runs(runs).select("job_name", "job_run_id", "started_on", "job_state", "_bucket")
     success_time = F.when(is_success(), F.col("started_on"))
-    later_in_bucket = F.first(success_time, ignorenulls=True).over(
-        _bucket_window().rowsBetween(1, Window.unboundedFollowing)
+    # Backwards in time, the success met last is the next one; such a frame grows row by row.
+    backwards = Window.partitionBy("job_name", "_bucket").orderBy(*[c.desc() for c in _order()])
+    later_in_bucket = F.last(success_time, ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, -1)
     )
     per_bucket = ordered.groupBy("job_name", "_bucket").agg(
         F.min(success_time).alias("_first_success")
@@ -103,8 +105,8 @@ def time_to_recover(runs: DataFrame) -> DataFrame:
     later_bucket = per_bucket.select(
         "job_name",
         "_bucket",
-        F.first("_first_success", ignorenulls=True)
-        .over(_buckets_window().rowsBetween(1, Window.unboundedFollowing))
+        F.last("_first_success", ignorenulls=True)
+        .over(Window.partitionBy("job_name").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_next_bucket_success"),
     )
     failed = (

@@ -21,7 +21,9 @@ from tests.conftest import data_dir
 
 @pytest.fixture(scope="module")
 def runs(spark):
-    return tables.job_runs(spark, data_dir("sf0.01")).cache()
+    cached = tables.job_runs(spark, data_dir("sf0.01")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_approx_distinct_jobs_within_five_percent(runs):
@@ -100,11 +102,10 @@ def _runs(spark, rows):
 
 def test_duration_anomalies_flags_outlier(spark):
     rows = [("steady", "SUCCEEDED", 100 + (i % 5), None) for i in range(30)] + [("steady", "SUCCEEDED", 5000, None)]
-    rows += [("short", "SUCCEEDED", 10, None)] * 3  # too few runs for a baseline
+    rows += [("short", "SUCCEEDED", 10, None)] * 3  # too few runs for a baseline of their own
     flagged = anomalies.duration_anomalies(_runs(spark, rows)).collect()
-    assert [(r["job_name"], r["execution_time_seconds"], r["direction"]) for r in flagged] == [
-        ("steady", Decimal("5000.00"), "slow")
-    ]
+    found = sorted((r["job_name"], r["execution_time_seconds"], r["direction"], r["baseline"]) for r in flagged)
+    assert found == [("short", Decimal("10.00"), "fast", "fleet")] * 3 + [("steady", Decimal("5000.00"), "slow", "job")]
 
 
 def test_error_clusters_group_near_copies(spark, scratch_dir):
