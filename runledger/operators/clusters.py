@@ -43,8 +43,11 @@ def _seeded_hash(seed: int):
 
 def with_grams(templates: DataFrame) -> DataFrame:
     """(tid, grams): the distinct character 3-grams of every template; a shorter one is its own."""
+    # Stack traces share most of their lines; what failed is said by the last one.
+    last_line = F.regexp_extract("template", r"(?s)^Traceback .*\n(\S[^\n]*)\s*$", 1)
+    said = F.lower(F.when(last_line != "", last_line).otherwise(F.col("template")))
     # Every overlapping character 3-gram, found in one regex pass.
-    grams = F.array_distinct(F.regexp_extract_all(F.lower(F.col("template")), F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1))
+    grams = F.array_distinct(F.regexp_extract_all(said, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), 1))
     return templates.select("tid", F.when(F.size(grams) > 0, grams).otherwise(F.array(F.lower("template"))).alias("grams"))
 
 
