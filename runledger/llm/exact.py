@@ -33,21 +33,21 @@ def sha256(text: Column) -> Column:
 
 
 def located(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``place``: the stable identifier of each row, then its file and row number."""
+    """``docs`` plus ``_place``: the stable identifier of each row, then its file and row number."""
     return docs.select(
-        "*", F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place")
+        "*", F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("_place")
     )
 
 
 def track_digests(stream: DataFrame, root: str) -> DataFrame:
-    """Run ``stream`` (digest, place) to its present end and return, for each
+    """Run ``stream`` (digest, _place) to its present end and return, for each
     digest, ``keeper`` (the greatest place) and ``group_size``.
 
     ``root`` holds the state and the output of each micro-batch. Called again
     with the same folder, it takes up only documents that arrived since.
     """
     spark = stream.sparkSession
-    state = stream.groupBy("digest").agg(F.count("*").alias("group_size"), F.max("place").alias("keeper"))
+    state = stream.groupBy("digest").agg(F.count("*").alias("group_size"), F.max("_place").alias("keeper"))
     before = {key: spark.conf.get(key, None) for key in _SETTINGS}
     for key, value in _SETTINGS.items():
         spark.conf.set(key, value)
@@ -70,18 +70,20 @@ def track_digests(stream: DataFrame, root: str) -> DataFrame:
 
 def mark_duplicates(docs: DataFrame, groups: DataFrame, digest=sha256) -> DataFrame:
     """All rows and columns of ``docs`` plus ``digest``, ``keep_id``,
-    ``group_size``, ``kept`` and ``place``, given the ``groups`` of their digests.
+    ``group_size``, ``kept`` and ``_place``, given the ``groups`` of their digests.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts
     the row with the greatest doc_id stays; of rows that also repeat the id, the
-    last by file and row.
+    last by file and row. Columns of ``docs`` that have the names of added ones
+    are replaced.
     """
     groups = saved(groups)
+    docs = docs.drop("digest", "keeper", "keep_id", "group_size", "kept", "content")
     rows = located(docs).withColumn("digest", digest(F.col("text")))
     repeated = groups.where(F.col("group_size") > 1).select("digest")
     hits = rows.join(broadcast_if_small(repeated, row_bytes=200), "digest", "left_semi")
     content = F.coalesce("text", F.lit("")).alias("content")
-    contents = hits.groupBy("digest", content).agg(F.count("*").alias("group_size"), F.max("place").alias("keeper"))
+    contents = hits.groupBy("digest", content).agg(F.count("*").alias("group_size"), F.max("_place").alias("keeper"))
     clashing = contents.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("digest")
     clashing = saved(clashing)
     marked = rows.join(groups, "digest")
@@ -96,8 +98,8 @@ def mark_duplicates(docs: DataFrame, groups: DataFrame, digest=sha256) -> DataFr
         "digest",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
-        F.col("place").eqNullSafe(F.col("keeper")).alias("kept"),
-        "place",
+        F.col("_place").eqNullSafe(F.col("keeper")).alias("kept"),
+        "_place",
     )
 
 
@@ -108,7 +110,7 @@ def exact_duplicates(spark: SparkSession, path: str, columns: list[str] | None =
     (all by default).
     """
     docs = spark.read.parquet(path)
-    stream = located(stream_parquet(spark, path, docs.schema)).select(digest(F.col("text")).alias("digest"), "place")
+    stream = located(stream_parquet(spark, path, docs.schema)).select(digest(F.col("text")).alias("digest"), "_place")
     groups = track_digests(stream, fresh_dir(spark, "exact-duplicates"))
     marked = mark_duplicates(docs, groups, digest)
     added = ["digest", "keep_id", "group_size", "kept"]
@@ -121,9 +123,9 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     ``docs`` must come straight from Parquet files, whose rows the state refers to.
     """
     spark, root = docs.sparkSession, fresh_dir(docs.sparkSession, "exact-duplicates")
-    digests = located(docs).select(sha256(F.col("text")).alias("digest"), "place")
+    digests = located(docs).select(sha256(F.col("text")).alias("digest"), "_place")
     digests.write.parquet(f"{root}/digests")
     groups = track_digests(stream_parquet(spark, f"{root}/digests", digests.schema), root)
     marked = mark_duplicates(docs.select("doc_id", "text"), groups)
-    dropped = saved(marked.where(~F.col("kept")).select("place"))
-    return located(docs).join(broadcast_if_small(dropped, row_bytes=400), "place", "left_anti").select(*docs.columns)
+    dropped = saved(marked.where(~F.col("kept")).select("_place"))
+    return located(docs).join(broadcast_if_small(dropped, row_bytes=400), "_place", "left_anti").select(*docs.columns)

@@ -64,9 +64,10 @@ def _segment_keys(fingerprint: Column, max_bits: int) -> Column:
     bounds = [64 * i // count for i in range(count + 1)]
     keys = []
     for start, end in zip(bounds, bounds[1:]):
-        segment = F.shiftrightunsigned(fingerprint, start).bitwiseAND(F.lit((1 << (end - start)) - 1))
-        for bit in range(end - start):
-            keys.append(F.struct(F.lit(start + bit).cast("byte").alias("bit"), segment.bitwiseAND(F.lit(~(1 << bit))).alias("rest")))
+        for bit in range(start, end):
+            mask = ((1 << end) - (1 << start)) & ~(1 << bit)
+            mask -= (mask >> 63) << 64  # as a signed long
+            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), fingerprint.bitwiseAND(F.lit(mask)).alias("rest")))
     return F.array(*keys)
 
 
