@@ -29,11 +29,11 @@ _SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 _WORD_END = "</w>"
 _NEVER = 1 << 40
 _LATIN_END = "\u024f"
-_LONG_WORD = 48
+_LONG_WORD = 24  # longer words are few, and are merged at once
 _FACTOR, _END_MARK = 0x9E3779B97F4A7C15, 1 << 10
 _CACHED_CHARS, _CACHED_WORDS = 12_000_000, 1_000_000
 #: Texts that are split before their new words are encoded together.
-BATCH = 500
+BATCH = 1000
 
 
 def _byte_letters() -> dict[int, str]:
