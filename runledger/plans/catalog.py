@@ -23,12 +23,14 @@ from runledger.operators import concurrency as cc
 from runledger.operators import errors as er
 from runledger.operators import events as ev
 from runledger.operators import history as hs
+from runledger.operators import incidents
 from runledger.operators import merge
 from runledger.operators import metrics as m
 from runledger.operators import quantiles as qt
 from runledger.operators import risk
 from runledger.operators import runs as rn
 from runledger.operators import sequences as sq
+from runledger.operators import shifts, versions
 from runledger.plans import ingest as ing
 from runledger.plans import rebuild as rb
 from runledger.plans import replay as rpl
@@ -185,6 +187,15 @@ def job_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return rn.job_renames(_runs(spark, data_dir), _snaps(spark, data_dir))
 
 
+def run_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_dir(spark, "run-history")
+    return versions.write_run_history(_snaps(spark, data_dir), f"{base}/history", f"{base}/refused")
+
+
+def reconcile_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.reconcile_run_table(_runs(spark, data_dir), _snaps(spark, data_dir), "2024-03-10 00:00:00")
+
+
 # --- run table ---------------------------------------------------------------------
 
 
@@ -269,6 +280,23 @@ def flapping_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sq.flapping_jobs(_runs(spark, data_dir))
 
 
+def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.failure_incidents(_runs(spark, data_dir))
+
+
+def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chains, as written; beside them, how often each retry succeeded."""
+    base = fresh_dir(spark, "retry-chains")
+    incidents.retry_chains(_runs(spark, data_dir)).write.parquet(f"{base}/chains")
+    chains = spark.read.parquet(f"{base}/chains")
+    incidents.retry_outcomes(chains).write.parquet(f"{base}/outcomes")
+    return chains
+
+
+def duration_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.duration_shifts(_runs(spark, data_dir))
+
+
 def peak_concurrency_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.peak_concurrency_per_job(_runs(spark, data_dir), "2024-03-10 00:00:00")
 
