@@ -1,20 +1,20 @@
 """Continuous ingest: events applied to the run table per micro-batch.
 
-Each micro-batch reads the snapshot export afresh, looks up and checks its
-events exactly as the batch ingest does, and writes under ``root``:
+Deliveries and exported snapshots arrive as one stream, in any order. Every
+micro-batch writes under ``root``, each to its own ``batch_id=N`` folder:
 
-* ``changes/batch_id=N``: the run rows it applied (seq at least the seq the
-  table held before the batch), each with its final id and ``recorded_at``;
-* ``rejects/batch_id=N``: refused events with their reason;
-* ``alerts/batch_id=N``: runs it stored as FAILED that never alerted before.
+* ``versions``: the new snapshots, coerced, so that each is parsed once;
+* ``announced``: the runs that its valid events name;
+* ``rejects``: events that can never be applied, with their reason;
+* ``changes``: the run rows it applied, each with its final id;
+* ``alerts``: runs it stored as FAILED that never alerted before.
 
-The current table is the stored base with, per run, the applied change of
-highest (seq, batch). Ids of new runs are numbered after every id known
-before the batch, so they are distinct and above every stored id.
+A run is looked up whenever an event names it or a snapshot of it lands, so an
+event that comes before its snapshot is applied once that has arrived. A row
+once stored stays when a later version of the run is refused.
 
-Prior versions of a batch's runs are found in a key index of the base table
-(run id, id, seq) partitioned by hash bucket, written once per ledger; a
-batch reads only the buckets of its own runs.
+The current table is the stored base with each run's latest change. After
+every ``compact_after`` batches the folders are folded into a new base.
 """
 
 from __future__ import annotations
@@ -25,21 +25,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runledger.operators.events import looked_up_events
-from runledger.operators.merge import reduce_updates
+from runledger.fields import RUN_FIELDS, field_columns
+from runledger.operators.events import keys_present, matches_pattern
 from runledger.operators.ordinal import with_ordinal
-from runledger.plans.ingest import accepted_updates, rejected_events
-from runledger.schema import FAILED, RUN_TABLE_COLUMNS, RUN_TABLE_SCHEMA
+from runledger.operators.runs import coerce_snapshots
+from runledger.schema import FAILED, REASON_CONSTRAINT, REASON_MALFORMED, REASON_MISSING_KEY, REASON_UNKNOWN_RUN
+from runledger.schema import RUN_TABLE_COLUMNS, RUN_TABLE_SCHEMA
+from runledger.sources.events import read_events
 from runledger.sources.runs import conform, list_dirs, path_exists, scan_runs
+from runledger.sources.snapshots import latest_per_run
 from runledger.streaming.files import read_batches, run_to_end, stream_parquet, write_batch
 
-REJECT_SCHEMA = T.StructType(
+ANNOUNCED_SCHEMA = T.StructType([T.StructField("job_run_id", T.StringType()), T.StructField("job_name", T.StringType())])
+VERSION_SCHEMA = T.StructType(
     [
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("job_name", T.StringType()),
-        T.StructField("job_run_id", T.StringType()),
-        T.StructField("reason", T.StringType()),
+        T.StructField("run_key", T.StringType()),
+        T.StructField("name_key", T.StringType()),
+        T.StructField("snapshot_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        *[T.StructField(f.column, f.dtype) for f in RUN_FIELDS],
         T.StructField("violations", T.ArrayType(T.StringType())),
     ]
 )
@@ -51,169 +55,167 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("started_on", T.TimestampType()),
     ]
 )
+DELIVERIES = ["delivery_id", "received_at", "body"]
+SNAPSHOTS = ["snapshot_id", "captured_at", "seq", "payload"]
 
 
 @dataclass(frozen=True)
-class LedgerPaths:
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def changes(self) -> str:
-        return f"{self.root}/changes"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def alerts(self) -> str:
-        return f"{self.root}/alerts"
-
-    @property
-    def key_index(self) -> str:
-        return f"{self.root}/key_index"
-
-    @property
-    def base_max_id(self) -> str:
-        return f"{self.root}/base_max_id"
-
-    @property
-    def compacted(self) -> str:
-        return f"{self.root}/compacted"
+class Ledger:
+    """The folders of one continuous ingest."""
 
+    spark: SparkSession
+    base_path: str
+    root: str
 
-KEY_BUCKETS = 256
-# Below this size the key index is one bucket: reading it whole is cheaper
-# than many small folders.
-SMALL_BASE_BYTES = 256 * 1024 * 1024
+    def folded(self) -> int:
+        """The last batch that a complete compaction covers; -1 when there is none."""
+        folder = f"{self.root}/compacted"
+        done = [d for d in list_dirs(self.spark, folder) if path_exists(self.spark, f"{folder}/{d}/table/_SUCCESS")]
+        return max((int(d.split("=", 1)[1]) for d in done), default=-1)
+
+    def rows(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """What was written under ``name``, with ``batch_id``."""
+        upto = self.folded()
+        later = read_batches(self.spark, f"{self.root}/{name}", schema, before).where(F.col("batch_id") > upto)
+        if upto < 0 or name == "changes":
+            return later
+        earlier = self.spark.read.schema(schema).parquet(f"{self.root}/compacted/upto={upto}/{name}")
+        return later.unionByName(earlier.withColumn("batch_id", F.lit(upto).cast("bigint")))
+
+    def base(self) -> DataFrame:
+        upto = self.folded()
+        return scan_runs(self.spark, self.base_path if upto < 0 else f"{self.root}/compacted/upto={upto}/table")
+
+    def table(self) -> DataFrame:
+        changes = self.rows("changes", RUN_TABLE_SCHEMA)
+        row = F.struct(*[c for c in RUN_TABLE_COLUMNS if c != "job_run_id"])
+        latest = changes.groupBy("job_run_id").agg(F.max_by(row, F.struct("seq", "batch_id")).alias("w"))
+        untouched = self.base().join(latest.select("job_run_id"), "job_run_id", "left_anti")
+        return conform(untouched.unionByName(latest.select("job_run_id", "w.*")))
 
 
-def key_bucket(run_id, buckets: int = KEY_BUCKETS):
-    """Hash bucket of a run id; the key index is partitioned by it."""
-    return F.pmod(F.xxhash64(run_id), F.lit(buckets))
+def current_run_table(spark: SparkSession, base_path: str, root: str) -> DataFrame:
+    """The run table now."""
+    return Ledger(spark, base_path, root).table()
 
 
-def _size_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+def compact(spark: SparkSession, base_path: str, root: str) -> str | None:
+    """Fold all batches so far into a new base, so that later batches and
+    readers skip their folders. Only the ingest itself may call it while it
+    runs. Returns the new table's path, or None when there is nothing to fold."""
+    ledger = Ledger(spark, base_path, root)
+    batches = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{root}/alerts") if d.startswith("batch_id=")]
+    last = max(batches, default=-1)
+    if last <= ledger.folded():
+        return None
+    folder = f"{root}/compacted/upto={last}"
+    versions = latest_per_run(ledger.rows("versions", VERSION_SCHEMA), "run_key")
+    versions.drop("batch_id").write.mode("overwrite").parquet(f"{folder}/versions")
+    announced = ledger.rows("announced", ANNOUNCED_SCHEMA).drop("batch_id").distinct()
+    announced.write.mode("overwrite").parquet(f"{folder}/announced")
+    failure_alerts(spark, root, base_path).write.mode("overwrite").parquet(f"{folder}/alerts")
+    # Written last: its presence marks a complete compaction.
+    ledger.table().write.mode("overwrite").parquet(f"{folder}/table")
+    return f"{folder}/table"
 
 
-@dataclass(frozen=True)
-class Base:
-    """The table a ledger's changes apply to: the stored table, or the latest
-    compaction of it, with its key index."""
-
-    table: str
-    upto: int
-    """Changes of batches up to this id are already in ``table``."""
-    key_index: str
-    max_id: str
-
-
-def current_base(spark: SparkSession, base_path: str, paths: LedgerPaths) -> Base:
-    done = [
-        int(d.split("=", 1)[1])
-        for d in list_dirs(spark, paths.compacted)
-        if d.startswith("upto=") and path_exists(spark, f"{paths.compacted}/{d}/base_max_id/_SUCCESS")
-    ]
-    if not done:
-        return Base(base_path, -1, paths.key_index, paths.base_max_id)
-    upto = max(done)
-    folder = f"{paths.compacted}/upto={upto}"
-    return Base(f"{folder}/table", upto, f"{folder}/key_index", f"{folder}/base_max_id")
-
-
-def ensure_key_index(spark: SparkSession, base: Base) -> None:
-    """Write, once per base, its (run id, id, seq) keys partitioned by hash
-    bucket, so a micro-batch reads only the buckets of its own runs instead
-    of scanning the base table."""
-    if path_exists(spark, f"{base.max_id}/_SUCCESS"):
-        return
-    table = scan_runs(spark, base.table)
-    buckets = 1 if _size_bytes(spark, base.table) < SMALL_BASE_BYTES else KEY_BUCKETS
-    keys = table.select("job_run_id", "id", "seq", key_bucket(F.col("job_run_id"), buckets).alias("bucket"))
-    # One writer per bucket, so each bucket folder gets one file per task
-    # rather than one per input split.
-    keys.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(base.key_index)
-    # Written last: its presence marks a complete index.
-    spark.read.parquet(base.key_index).agg(
-        F.coalesce(F.max("id"), F.lit(0)).alias("max_id"), F.lit(buckets).alias("buckets")
-    ).write.mode("overwrite").parquet(base.max_id)
-
-
-def changes_since(spark: SparkSession, paths: LedgerPaths, base: Base, before: int | None = None) -> DataFrame:
-    changes = read_batches(spark, paths.changes, RUN_TABLE_SCHEMA, before=before)
-    return changes.where(F.col("batch_id") > F.lit(base.upto))
-
-
-def apply_batch(batch: DataFrame, batch_id: int, snapshots_path: str, base_path: str, paths: LedgerPaths) -> None:
-    """Apply one micro-batch of deliveries (see module docs)."""
-    spark = batch.sparkSession
-    snapshots = spark.read.parquet(snapshots_path)
-    base = current_base(spark, base_path, paths)
-    ensure_key_index(spark, base)
-    # Rejects and updates both read the lookup: decode and join the batch once.
-    looked = looked_up_events(batch, snapshots).persist()
-    updates = reduce_updates(accepted_updates(looked)).persist()
+def _land(ledger: Ledger, deliveries: DataFrame, snapshots: DataFrame, batch_id: int) -> None:
+    coerced = coerce_snapshots(snapshots).where(F.col("run_key").isNotNull())
+    newest = latest_per_run(coerced, "run_key").select(*VERSION_SCHEMA.fieldNames())
+    write_batch(newest, f"{ledger.root}/versions", batch_id)
+    events = read_events(deliveries).persist()
+    try:
+        named = events.where(matches_pattern() & keys_present()).select("job_run_id", "job_name").distinct()
+        write_batch(named, f"{ledger.root}/announced", batch_id)
+        reason = F.when(F.col("malformed"), REASON_MALFORMED).when(matches_pattern() & ~keys_present(), REASON_MISSING_KEY)
+        refused = events.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        write_batch(
+            refused.select("delivery_id", "received_at", "job_name", "job_run_id", "reason"), f"{ledger.root}/rejects", batch_id
+        )
+    finally:
+        events.unpersist()
+
+
+def _looked_up(announced: DataFrame, versions: DataFrame) -> DataFrame:
+    """Announced runs with their current version, when it has the announced job name."""
+    current = latest_per_run(versions, "run_key").drop("batch_id")
+    named = announced.select(F.col("job_run_id").alias("named_run"), F.col("job_name").alias("named_job")).distinct()
+    same = (F.col("named_run") == F.col("run_key")) & (F.col("named_job") == F.col("name_key"))
+    return named.join(current, same, "left")
+
+
+def apply_batch(
+    deliveries: DataFrame, snapshots: DataFrame, batch_id: int, base_path: str, root: str, compact_after: int = 100
+) -> None:
+    """Apply one micro-batch of deliveries and snapshots (see module docs)."""
+    spark = deliveries.sparkSession
+    ledger = Ledger(spark, base_path, root)
+    if batch_id - 1 - ledger.folded() >= compact_after:
+        compact(spark, base_path, root)
+    _land(ledger, deliveries, snapshots, batch_id)
+    announced = ledger.rows("announced", ANNOUNCED_SCHEMA, before=batch_id + 1)
+    versions = ledger.rows("versions", VERSION_SCHEMA, before=batch_id + 1)
+    new = F.col("batch_id") == batch_id
+    touched = announced.where(new).select("job_run_id").union(versions.where(new).select("run_key")).distinct()
+    found = _looked_up(
+        announced.join(touched, "job_run_id", "left_semi"),
+        versions.join(touched, F.col("run_key") == touched["job_run_id"], "left_semi"),
+    )
+    updates = found.where(F.size("violations") == 0).select(*field_columns(RUN_FIELDS), "seq").persist()
     try:
-        write_batch(rejected_events(looked), paths.rejects, batch_id)
-        meta = spark.read.parquet(base.max_id).first()
-        earlier = changes_since(spark, paths, base, before=batch_id)
-        # The buckets this batch touches: at most KEY_BUCKETS small integers.
-        touched = updates.select(key_bucket(F.col("job_run_id"), int(meta["buckets"]))).distinct()
-        buckets = [r[0] for r in touched.collect()]
-        index = spark.read.parquet(base.key_index)
-        stored_keys = index.where(F.col("bucket").isin(buckets)).select("job_run_id", "id", "seq")
-        known = stored_keys.unionByName(earlier.select("job_run_id", "id", "seq"))
-        keys = updates.select("job_run_id")
+        earlier = ledger.rows("changes", RUN_TABLE_SCHEMA, before=batch_id).select("job_run_id", "id", "seq")
+        known = ledger.base().select("job_run_id", "id", "seq").unionByName(earlier)
         prior = (
-            known.join(keys, "job_run_id", "left_semi")
+            known.join(updates.select("job_run_id"), "job_run_id", "left_semi")
             .groupBy("job_run_id")
-            .agg(F.max("id").alias("prior_id"), F.max("seq").alias("prior_seq"))
+            .agg(F.max("id").alias("id"), F.max("seq").alias("prior_seq"))
         )
-        max_id = max(int(meta["max_id"] or 0), earlier.agg(F.max("id")).first()[0] or 0)
-        joined = updates.join(prior, "job_run_id", "left")
-        applied = joined.where(F.col("prior_seq").isNull() | (F.col("seq") >= F.col("prior_seq")))
-        fresh = with_ordinal(applied.where(F.col("prior_id").isNull()), [F.col("job_run_id").asc()], "_n")
+        max_id = known.agg(F.max("id")).first()[0] or 0
+        applied = updates.join(prior, "job_run_id", "left").where("prior_seq IS NULL OR seq >= prior_seq")
+        fresh = with_ordinal(applied.where(F.col("id").isNull()), [F.col("job_run_id").asc()], "_n")
         fresh = fresh.withColumn("id", F.lit(int(max_id)) + F.col("_n")).drop("_n")
-        old = applied.where(F.col("prior_id").isNotNull()).withColumn("id", F.col("prior_id"))
-        changes = (
-            old.unionByName(fresh)
-            .withColumn("recorded_at", F.current_timestamp())
-            .select(*RUN_TABLE_COLUMNS)
-        )
-        write_batch(conform(changes), paths.changes, batch_id)
-
-        written = spark.read.parquet(f"{paths.changes}/batch_id={batch_id}")
-        alerted = read_batches(spark, paths.alerts, ALERT_SCHEMA, before=batch_id).select("job_run_id")
-        alerts = written.where(F.col("job_state") == F.lit(FAILED)).join(alerted, "job_run_id", "left_anti")
-        write_batch(alerts.select(*[f.name for f in ALERT_SCHEMA.fields]), paths.alerts, batch_id)
+        changes = applied.where(F.col("id").isNotNull()).unionByName(fresh)
+        write_batch(conform(changes.withColumn("recorded_at", F.current_timestamp())), f"{root}/changes", batch_id)
     finally:
         updates.unpersist()
-        looked.unpersist()
+    written = ledger.rows("changes", RUN_TABLE_SCHEMA).where(new & (F.col("job_state") == FAILED))
+    alerted = ledger.rows("alerts", ALERT_SCHEMA, before=batch_id).select("job_run_id")
+    alerts = written.join(alerted, "job_run_id", "left_anti").select(*ALERT_SCHEMA.fieldNames())
+    write_batch(alerts, f"{root}/alerts", batch_id)
+
+
+def waiting_runs(spark: SparkSession, base_path: str, root: str) -> DataFrame:
+    """Announced runs that can't be applied yet: no snapshot has them under that
+    name, or their current version breaks constraints of the run table."""
+    ledger = Ledger(spark, base_path, root)
+    found = _looked_up(ledger.rows("announced", ANNOUNCED_SCHEMA), ledger.rows("versions", VERSION_SCHEMA))
+    reason = F.when(F.col("run_key").isNull(), REASON_UNKNOWN_RUN).when(F.size("violations") > 0, REASON_CONSTRAINT)
+    return found.select(
+        F.col("named_run").alias("job_run_id"), F.col("named_job").alias("job_name"), reason.alias("reason"), "violations"
+    ).where(F.col("reason").isNotNull())
 
 
 def start_stream_ingest(
     deliveries_stream: DataFrame,
-    snapshots_path: str,
+    snapshots_stream: DataFrame,
     base_path: str,
     root: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_after: int = 100,
 ):
     """Start the continuous ingest; returns the StreamingQuery. With
     ``available_now`` it processes what has landed and stops (catch-up and
     tests); otherwise it triggers every ``processing_time``."""
-    paths = LedgerPaths(root)
-    writer = deliveries_stream.writeStream.foreachBatch(
-        lambda df, batch_id: apply_batch(df, batch_id, snapshots_path, base_path, paths)
-    ).option("checkpointLocation", paths.checkpoint)
+    arrivals = deliveries_stream.select(*DELIVERIES, F.lit(True).alias("is_event")).unionByName(
+        snapshots_stream.select(*SNAPSHOTS, F.lit(False).alias("is_event")), allowMissingColumns=True
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        deliveries = batch.where("is_event").select(*DELIVERIES)
+        apply_batch(deliveries, batch.where("NOT is_event").select(*SNAPSHOTS), batch_id, base_path, root, compact_after)
+
+    writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -221,46 +223,9 @@ def start_stream_ingest(
     return writer.start()
 
 
-def current_run_table(spark: SparkSession, base_path: str, root: str) -> DataFrame:
-    """The run table now: the base (or its latest compaction), with each
-    run's latest applied change since."""
-    paths = LedgerPaths(root)
-    base = current_base(spark, base_path, paths)
-    table = scan_runs(spark, base.table)
-    changes = changes_since(spark, paths, base)
-    winner = (
-        changes.groupBy("job_run_id")
-        .agg(F.max_by(F.struct(*[c for c in RUN_TABLE_COLUMNS if c != "job_run_id"]), F.struct("seq", "batch_id")).alias("w"))
-        .select("job_run_id", "w.*")
-    )
-    untouched = table.join(winner.select("job_run_id"), "job_run_id", "left_anti")
-    return conform(untouched.unionByName(conform(winner)))
-
-
-def compact(spark: SparkSession, base_path: str, root: str) -> str | None:
-    """Fold the change folders into a new base version (with its key index),
-    so later batches and reads skip them. Run it while the stream is stopped.
-    Returns the new table path, or None when there is nothing to fold."""
-    paths = LedgerPaths(root)
-    base = current_base(spark, base_path, paths)
-    pending = changes_since(spark, paths, base)
-    last = pending.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    folder = f"{paths.compacted}/upto={last}"
-    current_run_table(spark, base_path, root).write.mode("overwrite").parquet(f"{folder}/table")
-    ensure_key_index(spark, Base(f"{folder}/table", last, f"{folder}/key_index", f"{folder}/base_max_id"))
-    return f"{folder}/table"
-
-
-def failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+def failure_alerts(spark: SparkSession, root: str, base_path: str = "") -> DataFrame:
     """Alerts raised so far, one per run."""
-    alerts = read_batches(spark, LedgerPaths(root).alerts, ALERT_SCHEMA)
-    return (
-        alerts.groupBy("job_run_id")
-        .agg(F.min_by(F.struct("job_name", "error_message", "started_on"), F.col("batch_id")).alias("a"))
-        .select("job_run_id", "a.*")
-    )
+    return Ledger(spark, base_path, root).rows("alerts", ALERT_SCHEMA).drop("batch_id")
 
 
 def stream_ingest(
@@ -270,22 +235,13 @@ def stream_ingest(
     base_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
-    compact_after: int | None = 100,
+    compact_after: int = 100,
 ) -> DataFrame:
     """Run the continuous ingest over everything that has landed, then return
-    the current run table. Once the query has stopped, the change folders are
-    compacted into a new base when at least ``compact_after`` batches have
-    accumulated since the last compaction."""
-    schema = spark.read.parquet(deliveries_path).schema
-    stream = stream_parquet(spark, deliveries_path, schema, max_files_per_trigger)
-    run_to_end(start_stream_ingest(stream, snapshots_path, base_path, root))
-    if compact_after is not None:
-        paths = LedgerPaths(root)
-        base = current_base(spark, base_path, paths)
-        pending = [
-            d for d in list_dirs(spark, paths.changes)
-            if d.startswith("batch_id=") and int(d.split("=", 1)[1]) > base.upto
-        ]
-        if len(pending) >= compact_after:
-            compact(spark, base_path, root)
+    the current run table."""
+    streams = [
+        stream_parquet(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
+        for path in (deliveries_path, snapshots_path)
+    ]
+    run_to_end(start_stream_ingest(*streams, base_path, root, compact_after=compact_after))
     return current_run_table(spark, base_path, root)

@@ -34,15 +34,15 @@ def test_stream_ingest_equals_batch(spark, scratch_dir):
     snaps_path = tables.table_path(FOLDER, "run_snapshots")
     base_path = tables.table_path(FOLDER, "job_runs")
     root = os.path.join(scratch_dir, "ledger")
-    schema = spark.read.parquet(landing).schema
+    stream = lambda path: stream_parquet(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=1)
 
-    # First run stops after two files; the restart resumes from the checkpoint.
-    first = stream_parquet(spark, landing, schema, max_files_per_trigger=1)
-    query = sti.start_stream_ingest(first, snaps_path, base_path, root, available_now=False, processing_time="1 second")
+    # The first run stops early; the restart resumes from the checkpoint.
+    query = sti.start_stream_ingest(
+        stream(landing), stream(snaps_path), base_path, root, available_now=False, processing_time="1 second"
+    )
     query.awaitTermination(8)
     query.stop()
-    again = stream_parquet(spark, landing, schema, max_files_per_trigger=1)
-    run_to_end(sti.start_stream_ingest(again, snaps_path, base_path, root))
+    run_to_end(sti.start_stream_ingest(stream(landing), stream(snaps_path), base_path, root))
 
     streamed = sti.current_run_table(spark, base_path, root)
     batch = ingest.ingest_events(
@@ -86,38 +86,51 @@ def test_latest_state_matches_accepted_runs(spark, scratch_dir):
     assert rows_without(view) == rows_without(updates.select(*view.columns))
 
 
+def apply_all(spark, root, *batches):
+    base_path = tables.table_path(FOLDER, "job_runs")
+    for batch_id, deliveries, snapshots in batches:
+        sti.apply_batch(deliveries, snapshots, batch_id, base_path, root)
+    return sti.current_run_table(spark, base_path, root)
+
+
+def batch_table(spark):
+    return ingest.ingest_events(
+        tables.bus_events(spark, FOLDER), tables.run_snapshots(spark, FOLDER), tables.job_runs(spark, FOLDER)
+    ).table
+
 
 def test_retried_batch_changes_nothing(spark, scratch_dir):
-    snaps_path = tables.table_path(FOLDER, "run_snapshots")
+    root = os.path.join(scratch_dir, "ledger")
+    snaps = tables.run_snapshots(spark, FOLDER)
+    first, second = tables.bus_events(spark, FOLDER).randomSplit([0.5, 0.5], seed=7)
+    before = rows_without(apply_all(spark, root, (0, first, snaps), (1, second, snaps.limit(0))), "recorded_at")
+    alerts_before = sti.failure_alerts(spark, root).count()
+    assert rows_without(apply_all(spark, root, (1, second, snaps.limit(0))), "recorded_at") == before
+    assert sti.failure_alerts(spark, root).count() == alerts_before
+
+
+def test_events_before_their_snapshots(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "ledger")
+    bus, snaps = tables.bus_events(spark, FOLDER), tables.run_snapshots(spark, FOLDER)
     base_path = tables.table_path(FOLDER, "job_runs")
-    paths = sti.LedgerPaths(os.path.join(scratch_dir, "ledger"))
-    bus = tables.bus_events(spark, FOLDER)
-    first, second = bus.randomSplit([0.5, 0.5], seed=7)
-    sti.apply_batch(first, 0, snaps_path, base_path, paths)
-    sti.apply_batch(second, 1, snaps_path, base_path, paths)
-    before = rows_without(sti.current_run_table(spark, base_path, paths.root), "recorded_at")
-    alerts_before = sti.failure_alerts(spark, paths.root).count()
-    sti.apply_batch(second, 1, snaps_path, base_path, paths)
-    assert rows_without(sti.current_run_table(spark, base_path, paths.root), "recorded_at") == before
-    assert sti.failure_alerts(spark, paths.root).count() == alerts_before
+    early = apply_all(spark, root, (0, bus, snaps.limit(0)))
+    assert rows_without(early) == rows_without(tables.job_runs(spark, FOLDER))
+    waiting = sti.waiting_runs(spark, base_path, root)
+    assert {r["reason"] for r in waiting.collect()} == {"unknown_run"}
+    late = apply_all(spark, root, (1, bus.limit(0), snaps))
+    assert rows_without(late, "id", "recorded_at") == rows_without(batch_table(spark), "id", "recorded_at")
 
 
 def test_compaction_keeps_the_table(spark, scratch_dir):
-    snaps_path = tables.table_path(FOLDER, "run_snapshots")
-    base_path = tables.table_path(FOLDER, "job_runs")
     root = os.path.join(scratch_dir, "ledger")
-    paths = sti.LedgerPaths(root)
-    bus = tables.bus_events(spark, FOLDER)
-    parts = bus.randomSplit([0.4, 0.3, 0.3], seed=11)
-    sti.apply_batch(parts[0], 0, snaps_path, base_path, paths)
-    sti.apply_batch(parts[1], 1, snaps_path, base_path, paths)
-    before = rows_without(sti.current_run_table(spark, base_path, root), "recorded_at")
+    base_path = tables.table_path(FOLDER, "job_runs")
+    snaps = tables.run_snapshots(spark, FOLDER)
+    parts = tables.bus_events(spark, FOLDER).randomSplit([0.5, 0.5], seed=11)
+    before = rows_without(apply_all(spark, root, (0, parts[0], snaps)), "recorded_at")
     assert sti.compact(spark, base_path, root) is not None
     assert rows_without(sti.current_run_table(spark, base_path, root), "recorded_at") == before
-    sti.apply_batch(parts[2], 2, snaps_path, base_path, paths)
-    final = sti.current_run_table(spark, base_path, root)
-    batch = ingest.ingest_events(bus, tables.run_snapshots(spark, FOLDER), tables.job_runs(spark, FOLDER)).table
-    assert rows_without(final, "id", "recorded_at") == rows_without(batch, "id", "recorded_at")
+    final = apply_all(spark, root, (1, parts[1], snaps.limit(0)))
+    assert rows_without(final, "id", "recorded_at") == rows_without(batch_table(spark), "id", "recorded_at")
     ids = [r["id"] for r in final.collect()]
     assert len(ids) == len(set(ids))
 
@@ -130,7 +143,7 @@ def test_stream_compacts_after_enough_batches(spark, scratch_dir):
     table = sti.stream_ingest(
         spark, landing, tables.table_path(FOLDER, "run_snapshots"), base_path, root, max_files_per_trigger=1, compact_after=2
     )
-    assert sti.current_base(spark, base_path, sti.LedgerPaths(root)).upto >= 1
+    assert sti.Ledger(spark, base_path, root).folded() >= 1
     batch = ingest.ingest_events(
         tables.bus_events(spark, FOLDER), tables.run_snapshots(spark, FOLDER), tables.job_runs(spark, FOLDER)
     ).table
