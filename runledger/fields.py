@@ -13,7 +13,7 @@ A coercion is a callable ``JsonValue -> (value, violated)``; see
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +66,11 @@ def int_field(key: str, column: str) -> Field:
     return Field(key, column, T.IntegerType(), C.coerce_int)
 
 
+def lenient(field: Field) -> Field:
+    """The same field, but a value that does not fit is NULL and refuses no run."""
+    return replace(field, coerce=lambda value: (field.coerce(value)[0], F.lit(False)))
+
+
 # The ten payload keys a run snapshot contributes to the run table, with the
 # column, type and limits each one is stored under.
 RUN_FIELDS: tuple[Field, ...] = (

@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 
 from runledger.functions.time import ts_lit
 from runledger.operators.ordinal import with_ordinal
-from runledger.schema import RUN_TABLE_COLUMNS
 from runledger.session import reliable_checkpoint
 from runledger.sources.runs import conform
 
 BROADCAST_CONF = "spark.runledger.upsertBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-UPDATE_COLUMNS = [c for c in RUN_TABLE_COLUMNS if c not in ("id", "recorded_at")]
+KEPT_COLUMNS = ("id", "recorded_at")
 
 OUTCOME_INSERTED = "inserted"
 OUTCOME_REPLACED = "replaced"
@@ -46,13 +45,13 @@ def batch_time_column(batch_time: str | datetime | Column | None) -> Column:
     return ts_lit(batch_time)
 
 
-def reduce_updates(updates: DataFrame) -> DataFrame:
+def reduce_updates(updates: DataFrame, columns: list[str]) -> DataFrame:
     """One update per run id: the highest ``seq`` (ties have equal content;
     ``snapshot_id`` breaks them when present)."""
     order = [F.col("seq")]
     if "snapshot_id" in updates.columns:
         order.append(F.col("snapshot_id"))
-    best = F.max_by(F.struct(*[c for c in UPDATE_COLUMNS if c != "job_run_id"]), F.struct(*order))
+    best = F.max_by(F.struct(*[c for c in columns if c != "job_run_id"]), F.struct(*order))
     return updates.groupBy("job_run_id").agg(best.alias("u")).select("job_run_id", "u.*")
 
 
@@ -72,13 +71,14 @@ def upsert_with_outcome(
     (higher seq), replayed (same seq), kept (older update refused) or
     untouched (no update)."""
     spark = stored.sparkSession
+    columns = [c for c in stored.columns if c not in KEPT_COLUMNS]
     recorded = batch_time_column(batch_time)
-    reduced = reliable_checkpoint(reduce_updates(updates))
+    reduced = reliable_checkpoint(reduce_updates(updates, columns))
     limit = broadcast_bytes
     if limit is None:
         limit = int(spark.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_BYTES)))
     small = _estimated_bytes(reduced) <= limit
-    upd = reduced.select(*[F.col(c).alias(f"u_{c}") for c in UPDATE_COLUMNS])
+    upd = reduced.select(*[F.col(c).alias(f"u_{c}") for c in columns])
     upd_side = F.broadcast(upd) if small else upd
 
     existing = stored.join(upd_side, F.col("job_run_id") == F.col("u_job_run_id"), "left")
@@ -92,7 +92,7 @@ def upsert_with_outcome(
     )
     kept_or_replaced = existing.select(
         F.col("id"),
-        *[F.when(apply, F.col(f"u_{c}")).otherwise(F.col(c)).alias(c) for c in UPDATE_COLUMNS if c != "seq"],
+        *[F.when(apply, F.col(f"u_{c}")).otherwise(F.col(c)).alias(c) for c in columns if c != "seq"],
         F.when(apply, recorded).otherwise(F.col("recorded_at")).alias("recorded_at"),
         F.when(apply, F.col("u_seq")).otherwise(F.col("seq")).alias("seq"),
         outcome.alias("outcome"),
@@ -108,7 +108,7 @@ def upsert_with_outcome(
     numbered = with_ordinal(new_rows, [F.col("job_run_id").asc()], "_ordinal")
     inserted = numbered.select(
         (F.lit(int(max_id)) + F.col("_ordinal")).cast("bigint").alias("id"),
-        *[F.col(c) for c in UPDATE_COLUMNS if c != "seq"],
+        *[F.col(c) for c in columns if c != "seq"],
         recorded.alias("recorded_at"),
         F.col("seq"),
         F.lit(OUTCOME_INSERTED).alias("outcome"),

@@ -228,6 +228,29 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.scan_runs(spark, path)
 
 
+# Worker settings of a run, stored beside the standard fields.
+WORKER_FIELDS = (
+    fld.text_field("WorkerType", "worker_type"),
+    fld.lenient(fld.int_field("NumberOfWorkers", "number_of_workers")),
+    fld.lenient(fld.int_field("Timeout", "timeout")),
+)
+
+
+def ingest_added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest with a wider mapping: the run table gains the worker settings."""
+    base, fields = fresh_dir(spark, "ingest-wide"), fld.RUN_FIELDS + WORKER_FIELDS
+    path = ing.ingest_to_table(
+        _bus(spark, data_dir),
+        _snaps(spark, data_dir),
+        f"{base}/job_runs",
+        f"{base}/rejects",
+        BATCH_TIME,
+        seed=_runs(spark, data_dir),
+        fields=fields,
+    )
+    return stored.scan_runs(spark, path, fields=fields)
+
+
 def run_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     result = ing.ingest_events(_bus(spark, data_dir), _snaps(spark, data_dir), _runs(spark, data_dir), BATCH_TIME)
     return merge.outcome_counts(result.runs)

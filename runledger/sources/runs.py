@@ -7,21 +7,33 @@ or retried write cannot damage the version it started from.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.schema import RUN_TABLE_SCHEMA
+from runledger.fields import RUN_FIELDS, Field
+from runledger.schema import RUN_TABLE_COLUMNS, RUN_TABLE_SCHEMA
+
 
+def added_fields(fields: Sequence[Field]) -> list[Field]:
+    """Fields of a mapping that widen the run table, in their order."""
+    return [f for f in fields if f.column not in RUN_TABLE_COLUMNS]
 
-def conform(df: DataFrame) -> DataFrame:
-    """Select the 13 run-table columns in order, cast to their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_TABLE_SCHEMA.fields])
+
+def conform(df: DataFrame, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
+    """Select the run-table columns in order, cast to their declared types, then
+    those of added ``fields``; these are NULL where ``df`` lacks them."""
+    added = [
+        (F.col(f.column) if f.column in df.columns else F.lit(None)).cast(f.dtype).alias(f.column) for f in added_fields(fields)
+    ]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_TABLE_SCHEMA.fields], *added)
 
 
 START_DAY = "start_day"
 
 
-def scan_runs(spark: SparkSession, path: str, started_from=None) -> DataFrame:
+def scan_runs(spark: SparkSession, path: str, started_from=None, fields: Sequence[Field] = RUN_FIELDS) -> DataFrame:
     """Read a stored run table with its declared schema.
 
     Stored times are instants, so they read the same in any session time zone.
@@ -34,7 +46,7 @@ def scan_runs(spark: SparkSession, path: str, started_from=None) -> DataFrame:
         from runledger.functions.time import day
 
         df = df.where(F.col(START_DAY) >= F.lit(day(started_from)))
-    return conform(df)
+    return conform(df, fields)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -82,14 +94,14 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/{newest}"
 
 
-def write_version(runs: DataFrame, table_dir: str, version: int) -> str:
+def write_version(runs: DataFrame, table_dir: str, version: int, fields: Sequence[Field] = RUN_FIELDS) -> str:
     """Write ``runs`` as version ``version`` of the table (overwriting only a
     partial or earlier attempt at that same version), partitioned by UTC
     start date so window reports read only the recent date folders."""
     from runledger.functions.format import utc_date
 
     path = f"{table_dir}/{VERSION_PREFIX}{version}"
-    conform(runs).withColumn(START_DAY, utc_date(F.col("started_on"))).write.mode("overwrite").partitionBy(
+    conform(runs, fields).withColumn(START_DAY, utc_date(F.col("started_on"))).write.mode("overwrite").partitionBy(
         START_DAY
     ).parquet(path)
     return path
