@@ -35,6 +35,7 @@ from runledger.plans import ingest as ing
 from runledger.plans import rebuild as rb
 from runledger.plans import replay as rpl
 from runledger.plans import report as rp
+from runledger.plans import retries
 from runledger.session import fresh_dir, use_utc
 from runledger.sources import runs as stored
 from runledger.sources import tables
@@ -228,6 +229,12 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.scan_runs(spark, path)
 
 
+def retry_refused_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retries.apply_retried_events(
+        _bus(spark, data_dir), _snaps(spark, data_dir), _runs(spark, data_dir), fresh_dir(spark, "retries"), BATCH_TIME
+    )
+
+
 # Worker settings of a run, stored beside the standard fields.
 WORKER_FIELDS = (
     fld.text_field("WorkerType", "worker_type"),

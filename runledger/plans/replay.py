@@ -21,6 +21,7 @@ day's table is a filter over it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,7 @@ from runledger.functions.time import day, instant
 from runledger.operators import metrics as m
 from runledger.operators.events import keys_present, matches_pattern
 from runledger.operators.runs import coerce_snapshots
+from runledger.plans.report import write_report
 from runledger.sources.events import read_events
 
 VALUE_COLUMNS = [c for c in field_columns(RUN_FIELDS) if c != "job_run_id"]
@@ -46,7 +48,7 @@ def snapshot_versions(snapshots: DataFrame) -> DataFrame:
     # Snapshots captured at the same instant become visible together.
     per_instant = coerced.groupBy("run_key", "captured_at").agg(
         F.max_by(
-            F.struct("seq", "snapshot_id", *VALUE_COLUMNS, "violations"), F.struct("seq", "snapshot_id")
+            F.struct("seq", "snapshot_id", "name_key", *VALUE_COLUMNS, "violations"), F.struct("seq", "snapshot_id")
         ).alias("v")
     )
     by_time = Window.partitionBy("run_key").orderBy("captured_at")
@@ -79,7 +81,8 @@ def applied_versions(stored: DataFrame, deliveries: DataFrame, snapshots: DataFr
     """Snapshot versions in the table over ``(applied_from, valid_to]``:
     named by a valid event received before, storable, and not older than the
     stored row of the run."""
-    versions = snapshot_versions(snapshots).where(F.size("violations") == 0)
+    storable = (F.size("violations") == 0) & (F.col("name_key") == F.col("job_name"))
+    versions = snapshot_versions(snapshots).where(storable)
     named = versions.join(first_valid_events(deliveries), ["job_run_id", "job_name"])
     guarded = named.join(
         stored.select("job_run_id", F.col("seq").alias("stored_seq")), "job_run_id", "left"
@@ -252,57 +255,25 @@ def publish_backfill(
 
     Writes under ``out_root``: ``history`` (the applied snapshot versions with
     their validity; with the stored table it gives the table of any instant,
-    see :func:`table_as_of`), and per ``report_date=YYYY-MM-DD`` partition the
-    report's ``metrics``, ``summary``, ``top_jobs`` and ``metrics_csv``
-    (one CSV document per day). Returns the metrics rows as written.
+    see :func:`table_as_of`), ``metrics`` partitioned by date, and each day's
+    report where :func:`runledger.plans.report.publish_report` puts it. Reports
+    of other dates stay. Returns the metrics rows as written.
     """
-    from runledger.plans.report import CSV_HEADER
-    from runledger.functions.format import csv_field, format_run_time
-
     spark = stored.sparkSession
     applied_versions(stored, deliveries, snapshots).write.mode("overwrite").parquet(f"{out_root}/history")
     applied = spark.read.parquet(f"{out_root}/history")
     report = report_from_history(stored, applied, start_date, end_date, days)
-    report.write.mode("overwrite").partitionBy("report_date").parquet(f"{out_root}/metrics")
-    metrics = spark.read.parquet(f"{out_root}/metrics")
-
-    totals = metrics.groupBy("report_date").agg(
-        F.sum("total_runs").cast("bigint").alias("total_runs"),
-        F.sum("success_count").cast("bigint").alias("successful_runs"),
-        F.sum("failure_count").cast("bigint").alias("failed_runs"),
-        F.count("*").alias("distinct_jobs"),
-    )
-    m.summary_columns(totals, F.col("report_date")).write.mode("overwrite").partitionBy("report_date").parquet(
-        f"{out_root}/summary"
-    )
-    # Each day's ranking holds one row per job of that day.
-    per_day = Window.partitionBy("report_date").orderBy(*m.report_order())
-    ranked = metrics.withColumn("rank", F.row_number().over(per_day).cast("int"))
-    ranked.where(F.col("rank") <= k).select(
-        "report_date", "rank", "job_name", "total_runs", "success_count", "failure_count", "last_run_state"
-    ).write.mode("overwrite").partitionBy("report_date").parquet(f"{out_root}/top_jobs")
-
-    record = F.concat_ws(
-        ",",
-        csv_field(F.col("job_name")),
-        F.col("total_runs").cast("string"),
-        F.col("success_count").cast("string"),
-        F.col("failure_count").cast("string"),
-        csv_field(F.col("last_run_state")),
-        F.coalesce(format_run_time(F.col("last_run_time")), F.lit("")),
-        F.coalesce(F.col("avg_execution_time_seconds").cast("string"), F.lit("")),
-        csv_field(F.col("last_error_message")),
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
+        f"{out_root}/metrics"
     )
-    body = ranked.select("report_date", (F.col("rank") + 1).alias("record_no"), record.alias("record"))
-    headers = totals.select("report_date", F.lit(1).alias("record_no"), F.lit(CSV_HEADER).alias("record"))
-    (
-        headers.unionByName(body)
-        .repartition("report_date")
-        .sortWithinPartitions("report_date", "record_no")
-        .select("report_date", "record")
-        .write.mode("overwrite")
-        .partitionBy("report_date")
-        .option("lineSep", "\n")
-        .text(f"{out_root}/metrics_csv")
-    )
-    return metrics.select("report_date", *m.METRICS_COLUMNS)
+    in_range = F.col("report_date").between(F.lit(day(start_date)), F.lit(day(end_date)))
+    metrics = spark.read.parquet(f"{out_root}/metrics").where(in_range).select("report_date", *m.METRICS_COLUMNS)
+
+    def publish(date) -> None:
+        write_report(metrics.where(F.col("report_date") == F.lit(date)).drop("report_date"), out_root, date, k)
+
+    dates = [day(start_date) + timedelta(days=n) for n in range((day(end_date) - day(start_date)).days + 1)]
+    # A day's report is a few small jobs; several days run side by side.
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(publish, dates))
+    return metrics

@@ -91,9 +91,13 @@ def publish_report(
     """Write the dated report under ``out_root/report_date=YYYY-MM-DD/``:
     the metrics CSV, the fleet summary and the top ``k`` jobs. An empty
     window writes nothing. Returns one row per output written."""
-    spark = runs.sparkSession
+    return write_report(reliable_checkpoint(m.job_metrics(runs, as_of, days)), out_root, as_of, k)
+
+
+def write_report(metrics: DataFrame, out_root: str, as_of, k: int = 5) -> DataFrame:
+    """Write one day's report from its per-job metrics; see :func:`publish_report`."""
+    spark = metrics.sparkSession
     label = day(instant(as_of)).isoformat()
-    metrics = reliable_checkpoint(m.job_metrics(runs, as_of, days))
     if metrics.isEmpty():
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
     folder = f"{out_root.rstrip('/')}/report_date={label}"
