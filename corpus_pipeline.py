@@ -19,10 +19,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a letter go; those without a language get the identified one."""
+    """Documents without a letter go; those without a language get the identified
+    one, which stays null if no document has a language to learn from."""
     model = language.train(docs, language.vocabulary_pieces())
     identified = language.identify(docs.select(COLUMNS), model, carry=COLUMNS)
-    kept = identified.where(F.col("lang_pred") != language.UNDETERMINED)
+    kept = identified.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 

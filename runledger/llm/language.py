@@ -152,7 +152,7 @@ def identify(docs: DataFrame, model: Model, carry: Sequence[str] = ("doc_id",))
 
     ``score`` is the language's share of the probability, all languages being
     as likely at first. A text without a letter, or null, is ``und`` with score
-    0, as is every text if the model knows no language.
+    0. If the model knows no language, other texts have a null language and score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -172,7 +172,7 @@ def identify(docs: DataFrame, model: Model, carry: Sequence[str] = ("doc_id",))
                 langs, shares = [], []
                 for words in texts:
                     if not words or not model.languages:
-                        langs.append(UNDETERMINED)
+                        langs.append(None if words else UNDETERMINED)
                         shares.append(0.0)
                         continue
                     total = scores[[number[w] for w in words]].sum(axis=0)

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from runledger.llm import bpe, chat, exact, fingerprints, language, packing, quality, simhash, substrings, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, place string"
@@ -321,7 +322,16 @@ def test_language_of_held_out_texts(spark, docs, empty):
     result = {r["doc_id"]: tuple(r)[1:] for r in language.identify(odd, model).collect()}
     assert result[1] == result[2] == result[3] == ("und", 0.0) and result[4][0] == "north"
     assert language.identify(empty, model).collect() == []
-    assert {r["lang_pred"] for r in language.identify(df, language.train(df.limit(0), pieces)).collect()} == {"und"}
+    unlearned = language.train(df.limit(0), pieces)
+    assert {r["lang_pred"] for r in language.identify(df, unlearned).collect()} == {None}
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify(odd, unlearned).collect()} == {1: "und", 2: "und", 3: "und", 4: None}
+
+
+def test_documents_stay_when_none_has_a_language(spark):
+    texts = ["some words", None, "", "12 !", "слово"]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted((r["doc_id"], r["lang"]) for r in kept.collect()) == [(0, None), (4, None)]
 
 
 def test_forward_sums_all_segmentations():
