@@ -2,12 +2,12 @@
 
 1. Messages become templates (digit runs masked) and are counted, so each
    distinct template is handled once however many runs carry it.
-2. Each template gets a MinHash signature over its distinct character
-   3-grams (Spark's seeded hash functions inside higher-order expressions).
-3. Locality-sensitive hashing: signatures are cut into bands; templates that
-   share a band bucket are compared with the bucket's smallest member and
-   with their neighbour there (so no bucket emits all its pairs), and linked
-   if enough of their 3-grams are the same.
+2. Each template is a set of distinct character 3-grams. Two sets that share
+   enough of them also share one of the rarest of each (prefix filtering), so
+   templates are compared with all that have one of their rarest 3-grams.
+3. Templates that meet are linked by a search that compares a found one only
+   with those not found yet, so their links never number all pairs; those that
+   meet under a frequent 3-gram are shared out by pairs of blocks.
 4. Connected components of those links.
 
 Character 3-grams keep the method language-agnostic (no word splitting is
@@ -17,7 +17,11 @@ where they share text such as identifiers, paths or exception names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.components import connected_components
@@ -36,11 +40,6 @@ def template_counts(runs: DataFrame) -> DataFrame:
     ).withColumn("tid", F.xxhash64("template"))
 
 
-def _seeded_hash(seed: int):
-    """One member of the MinHash family: the 64-bit hash of a shingle under ``seed``."""
-    return lambda shingle: F.xxhash64(shingle, F.lit(seed))
-
-
 def with_grams(templates: DataFrame) -> DataFrame:
     """(tid, grams): the distinct character 3-grams of every template; a shorter one is its own."""
     # Stack traces share most of their lines; what failed is said by the last one.
@@ -51,33 +50,80 @@ def with_grams(templates: DataFrame) -> DataFrame:
     return templates.select("tid", F.when(F.size(grams) > 0, grams).otherwise(F.array(F.lower("template"))).alias("grams"))
 
 
-def minhash_bands(grams: DataFrame, bands: int = 8, rows: int = 3) -> DataFrame:
-    """(tid, bucket) for every band of every template's MinHash signature."""
-    hashed = grams.select(
-        "tid", *[F.array_min(F.transform("grams", _seeded_hash(k))).alias(f"h{k}") for k in range(bands * rows)]
+def rarest_grams(grams: DataFrame, similarity: float) -> DataFrame:
+    """(tid, gram): so many of each template's rarest 3-grams that any two
+    templates which share ``similarity`` of theirs have one of these in common."""
+    each = grams.select("tid", F.explode("grams").alias("gram"))
+    frequency = each.groupBy("gram").agg(F.count("*").alias("n"))
+    ordered = each.join(frequency, "gram").groupBy("tid").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("ordered"))
+    size = F.size("ordered")
+    enough = (size - F.floor(size * similarity) + 1).cast("int")
+    return ordered.select("tid", F.explode(F.slice("ordered", 1, enough)).alias("rare")).select("tid", "rare.gram")
+
+
+def _spanning_links(sets: list[list[str]], similarity: float) -> list[tuple[int, int]]:
+    """Links (by position) that join all sets which chains of similar ones connect."""
+    number: dict[str, int] = {}
+    codes = np.array([number.setdefault(gram, len(number)) for grams in sets for gram in grams])
+    sizes = np.array([len(grams) for grams in sets])
+    owner, ends = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes)
+    links = []
+    left = np.arange(len(sets))
+    while len(left):
+        found, left = [int(left[0])], left[1:]
+        while found and len(left):
+            one = found.pop()
+            marked = np.zeros(len(number), bool)
+            marked[codes[ends[one] - sizes[one] : ends[one]]] = True
+            shared = np.bincount(owner[marked[codes]], minlength=len(sets))[left]
+            near = shared / (sizes[left] + sizes[one] - shared) >= similarity
+            new = left[near].tolist()
+            links += [(one, other) for other in new]
+            found += new
+            left = left[~near]
+    return links
+
+
+def similar_links(grams: DataFrame, similarity: float, block: int = 500) -> DataFrame:
+    """Links (a, b) that connect the same templates as all pairs do which share
+    ``similarity`` of their 3-grams."""
+    rarest = reliable_checkpoint(rarest_grams(grams, similarity))
+    meeting = rarest.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / block)
+    own = F.pmod("tid", blocks)
+    pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), blocks - 1),
+        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
+    )
+    groups = (
+        rarest.join(meeting, "gram")
+        .select("gram", "tid", F.explode(pairs).alias("blocks"))
+        .join(grams, "tid")
+        .groupBy("gram", "blocks")
+        .agg(F.collect_list("tid").alias("tids"), F.collect_list("grams").alias("sets"))
+        .select("tids", "sets")
     )
-    bucket = [F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
-    return hashed.select("tid", F.explode(F.array(*bucket)).alias("bucket"))
 
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = {
+                (tids[a], tids[b])
+                for tids, sets in zip(batch.column("tids").to_pylist(), batch.column("sets").to_pylist())
+                for a, b in _spanning_links(sets, similarity)
+            }
+            a, b = zip(*links) if links else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-def similar_links(band_rows: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
-    """Link templates to the smallest of each bucket they are in, and to the one
-    before them there, where the two share ``similarity`` of their 3-grams."""
-    within = Window.partitionBy("bucket").orderBy("tid")
-    near = band_rows.select("tid", F.array(F.first("tid").over(within), F.lag("tid").over(within)).alias("near"))
-    pairs = near.select(F.col("tid").alias("a"), F.explode("near").alias("b")).where("a != b").distinct()
-    side = lambda name: grams.select(F.col("tid").alias(name), F.col("grams").alias(f"grams_{name}"))
-    shared = F.size(F.array_intersect("grams_a", "grams_b")) / F.size(F.array_union("grams_a", "grams_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= similarity).select("a", "b")
+    return groups.mapInArrow(link, "a long, b long").distinct()
 
 
-def error_message_clusters(runs: DataFrame, bands: int = 8, rows: int = 3, similarity: float = 0.5) -> DataFrame:
+def error_message_clusters(runs: DataFrame, similarity: float = 0.5) -> DataFrame:
     """One row per error template with its cluster: the cluster id, the
     cluster's most frequent template (its cause), and template and cluster
     run counts."""
     templates = reliable_checkpoint(template_counts(runs))
     grams = with_grams(templates)
-    labels = connected_components(similar_links(minhash_bands(grams, bands, rows), grams, similarity))
+    labels = connected_components(similar_links(grams, similarity))
     member = templates.join(labels.withColumnRenamed("node", "tid"), "tid", "left").withColumn(
         "component", F.coalesce("component", "tid")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 import numpy as np
@@ -121,3 +122,29 @@ def test_error_clusters_group_near_copies(spark, scratch_dir):
     assert len([t for t in by_template if t.startswith("Connection")]) == 6
     assert len(conn) == 1 and len(mem) == 1 and conn != mem
     assert by_template["Stopped by user"] not in conn | mem
+
+
+def _groups(pairs) -> set[frozenset]:
+    groups: dict = {}
+    for a, b in pairs:
+        both = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(both, both))
+    return {frozenset(g) for g in groups.values()}
+
+
+def test_error_clusters_connect_what_all_pairs_do(spark):
+    # Made-up error texts: causes of five words each, of which every text has some, and words of its own.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    causes = [[word() for _ in range(5)] for _ in range(12)]
+    texts = [" ".join([*rng.choice(causes)[: rng.randrange(3, 6)], word()]) for _ in range(150)]
+    grams = {t: {t[i : i + 3] for i in range(len(t) - 2)} for t in texts}
+    similar = [(a, b) for a in grams for b in grams if len(grams[a] & grams[b]) >= 0.5 * len(grams[a] | grams[b])]
+    expected = _groups(similar)
+    assert 12 <= len(expected) < 100
+    found = clusters.error_message_clusters(_runs(spark, [("a", "FAILED", 1, t) for t in texts])).collect()
+    assert _groups((r["template"], r["cause"]) for r in found) == expected
+    templates = spark.createDataFrame(list(enumerate(grams)), "tid long, template string")
+    links = clusters.similar_links(clusters.with_grams(templates), 0.5, block=4).collect()
+    names = list(grams)
+    assert _groups([(t, t) for t in names] + [(names[r["a"]], names[r["b"]]) for r in links]) == expected
