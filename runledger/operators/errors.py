@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,49 +51,17 @@ def error_message_templates(runs: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(counts: pd.Series, size: int) -> pd.Series:
-    """Reduce exact counts to a Misra-Gries summary of ``size`` counters: keep
-    the ``size`` largest, each lowered by the next largest count."""
-    counts = counts.sort_values(ascending=False, kind="stable")
-    if len(counts) <= size:
-        return counts
-    cut = counts.iloc[size]
-    kept = counts.iloc[:size] - cut
-    return kept[kept > 0]
-
-
-def approx_top_errors(runs: DataFrame, k: int = 10, counters: int = 1000) -> DataFrame:
+def approx_top_errors(runs: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
     """Heavy-hitter error templates with bounded memory.
 
-    Each partition reduces its templates to a Misra-Gries summary of
-    ``counters`` entries; summaries merge by adding counters and reducing
-    again. An estimate undercounts by at most N / (counters + 1). Templates
-    whose estimate falls below N / (10 k) are left out.
+    A summary of ``tracked`` templates gives estimates that are off by at most
+    3.5 / ``tracked`` of all N runs. Templates that may have fewer than
+    N / (10 k) runs are left out.
     """
-    templates = error_templates(runs).select("template")
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = pd.Series(dtype="int64")
-        for batch in batches:
-            total = total.add(batch["template"].value_counts(), fill_value=0)
-            if len(total) > 4 * counters:
-                total = _misra_gries(total, counters)
-        summary = _misra_gries(total, counters)
-        yield pd.DataFrame({"template": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    partial = templates.mapInPandas(summarise, "template string, count bigint")
-    merged = partial.groupBy("template").agg(F.sum("count").alias("count"))
-    # Only the counters + 1 largest merged counters matter: the first
-    # ``counters`` are kept and each drops by the next one (0 when fewer).
-    order = [F.col("count").desc(), F.col("template").asc()]
-    top = merged.orderBy(*order).limit(counters + 1)
-    ranked = top.withColumn("_r", F.row_number().over(Window.orderBy(*order)))
-    cut_row = ranked.where(F.col("_r") == counters + 1).select("count").first()
-    cut = int(cut_row[0]) if cut_row else 0
-    n_rows = templates.count()
-    estimates = ranked.where(F.col("_r") <= counters).select(
-        "template", (F.col("count") - F.lit(cut)).cast("double").alias("runs")
+    summary = error_templates(runs).agg(F.count("*").alias("n"), F.expr(f"approx_top_k(template, {k}, {tracked})").alias("top"))
+    estimates = summary.select("n", F.inline("top").alias("template", "runs"))
+    return (
+        estimates.where(F.col("runs") >= F.col("n") * (1 / (10 * k) + 3.5 / tracked))
+        .select("template", F.col("runs").cast("double").alias("runs"))
+        .orderBy(F.col("runs").desc(), F.col("template"))
     )
-    return estimates.where(F.col("runs") >= F.lit(n_rows / (10.0 * k))).orderBy(
-        F.col("runs").desc(), F.col("template")
-    ).limit(k)

@@ -72,6 +72,12 @@ def test_approx_top_errors_bounds(runs):
         assert exact[template] >= n / (10 * k)
 
 
+def test_approx_top_errors_needs_no_python_worker(runs, capsys):
+    errors.approx_top_errors(runs).explain()
+    plan = capsys.readouterr().out
+    assert "approx_top_k" in plan and "InPandas" not in plan
+
+
 def test_failure_risk_quality(spark):
     runs = tables.job_runs(spark, data_dir("sf0.1"))
     result = risk.failure_risk_model(runs)
