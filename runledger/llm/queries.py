@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import bpe, exact, language, packing, quality, simhash, substrings, urls
+from runledger.llm import bpe, exact, language, licenses, packing, quality, simhash, substrings, urls
 from runledger.llm.tables import saved
 from runledger.sources.tables import read_table, table_path
 
@@ -77,3 +77,27 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes that occur earlier."""
     cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), 100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or grants.
+
+    ``base_labels`` and the places counted are those of plain license names,
+    ``labels`` also has more exact names and the licenses' own sentences.
+    """
+    names = len(licenses.NAMES)
+    placed = licenses.license_places(read_table(spark, data_dir, "documents"), [*licenses.NAMES, *licenses.NOTICES])
+    label = F.array(*[F.lit(t.label) for t in [*licenses.NAMES, *licenses.NOTICES]])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda p: label[p["template"]]))), ",")
+    base = F.filter("found", lambda p: p["template"] < names)
+    starts = F.transform(base, lambda p: p["start"])
+    return placed.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda p: p["share"])), F.lit(0.0)).alias("score"),
+    )
