@@ -168,7 +168,9 @@ def periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, columns)], names=["doc_id", "digest", "period", "begin", "end"])
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-    tiles = texts.mapInArrow(cut, _TILE).repartition(F.xxhash64("doc_id", "low", "start"))
+    # A fixed number of tasks, as Spark would merge those with few bytes, which still have much to compute.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = texts.mapInArrow(cut, _TILE).repartition(tasks, F.xxhash64("doc_id", "low", "start"))
     fragments = tiles.mapInArrow(solve, _FRAGMENT).distinct()
     by_period = Window.partitionBy("doc_id", "digest", "period").orderBy("begin", "end")
     reached = F.max("end").over(by_period.rowsBetween(Window.unboundedPreceding, -1))
