@@ -1,10 +1,12 @@
 """Byte-pair encoding of texts: propose tokens greedily, then verify.
 
-For each word the longest matching tokens, from left to right, are proposed.
-That is the right encoding exactly if each two neighbours stay apart when
-merged on their own. All pairs of a batch are tested together with numpy; only
-words with a failing pair are merged step by step. Words are encoded once per
-worker and kept, so a common word costs a lookup.
+For each piece of a word the longest matching tokens, from left to right, are
+proposed. That is the right encoding exactly if each two neighbours stay apart
+when merged on their own. All pairs of a batch are tested together with numpy;
+only pieces with a failing pair are merged step by step.
+
+A batch of texts is cut into pieces together, and each different piece is encoded
+once. Workers keep the pieces that they met lately.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-import unicodedata
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,19 +23,32 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-#: How the vocabulary's tokenizer splits a word; nothing it finds holds white space.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: The vocabulary's tokenizer cuts texts into runs of letters, single digits, runs
+#: of other characters, and an apostrophe with one of these endings.
+_ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters that Python's ``split()`` takes for white space, but Unicode doesn't.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
 _WORD_END = "</w>"
 _NEVER = 1 << 40
-_LATIN_END = "\u024f"
-_LONG_WORD = 24  # longer words are few, and are merged at once
+#: What counts as a letter is certain for Latin up to U+017F; one capital there has two letters in lower case.
+_FOREIGN = re.compile("[\u0130\u0180-\U0010ffff]")
+_STAND_IN = "\u0180"
+_SPACES, _LETTER, _DIGIT, _OTHER, _WHOLE = range(5)
+_MERGED_TOGETHER = 24  # longer pieces that fail are few, and are merged one by one
 _FACTOR, _END_MARK = 0x9E3779B97F4A7C15, 1 << 10
-_CACHED_CHARS, _CACHED_WORDS = 12_000_000, 1_000_000
-#: Texts that are split before their new words are encoded together.
-BATCH = 1000
+_CACHED_PIECES, _CACHED_LETTERS = 400_000, 1000
+#: Texts that are encoded together.
+BATCH = 3000
+
+
+def _kinds() -> np.ndarray:
+    """The kind of each character up to the one that stands for a whole word."""
+    kinds = [
+        _SPACES if _SPACE.fullmatch(c) else _LETTER if regex.match(r"\p{L}", c) else _DIGIT if regex.match(r"\p{N}", c) else _OTHER
+        for c in map(chr, range(ord(_STAND_IN)))
+    ]
+    return np.array([*kinds, _WHOLE], np.uint8)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -62,6 +77,50 @@ def _hash(codes: list[int]) -> int:
     return value
 
 
+class _Lookup:
+    """A fixed table from 64-bit keys to numbers, for many keys at a time."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = int(8 * len(keys)).bit_length()
+        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
+        self._keys, self._values = np.zeros(1 << bits, np.uint64), np.full(1 << bits, -1)
+        left, slot = np.arange(len(keys)), self._slot(keys)
+        while len(left):
+            free = self._values[slot] < 0
+            self._keys[slot[free]], self._values[slot[free]] = keys[left[free]], values[left[free]]
+            again = self._keys[slot] != keys[left]
+            left, slot = left[again], slot[again] + 1 & self._last
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(_FACTOR) >> self._shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or -1."""
+        slot = self._slot(keys)
+        out = self._values[slot]
+        left = np.flatnonzero((self._keys[slot] != keys) & (out >= 0))
+        out[left] = -1
+        slot = slot[left]
+        while len(left):
+            slot = slot + 1 & self._last
+            values, same = self._values[slot], self._keys[slot] == keys[left]
+            out[left[same]] = values[same]
+            more = ~same & (values >= 0)
+            left, slot = left[more], slot[more]
+        return out
+
+
+def _joined(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of ``values`` (one after the other, of ``sizes``) in another order, and their sizes."""
+    starts, chosen = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    ends = np.cumsum(chosen)
+    return values[np.repeat(starts - (ends - chosen), chosen) + np.arange(ends[-1] if len(ends) else 0)], chosen
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist()
+
+
 class Encoder:
     """Encodes and decodes with a word-level BPE vocabulary (a tokenizer file's content)."""
 
@@ -75,7 +134,7 @@ class Encoder:
         self.names = [""] * self.size
         for name, i in [*vocab.items(), *self.special.items()]:
             self.names[i] = name
-        self._letters = _byte_letters()
+        self._letters = _byte_letters() | {ord("\n"): "\n"}
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         pairs = np.array([(vocab[a], vocab[b]) for a, b in merges], np.int64)
         made = np.array([vocab[a + b] for a, b in merges], np.int64)
@@ -84,8 +143,7 @@ class Encoder:
         rank = np.arange(len(pairs))
         self.rank[made[::-1]], self.left[made[::-1]], self.right[made[::-1]] = rank[::-1], pairs[::-1, 0], pairs[::-1, 1]
         keys = pairs[:, 0] * self.size + pairs[:, 1]
-        order = np.argsort(keys)
-        self._keys, self._key_ranks = np.append(keys[order], -1), np.append(rank[order], _NEVER)
+        self._ranks = _Lookup(keys.astype(np.uint64), rank)
         self._merge = {k: (i, int(t)) for i, (k, t) in enumerate(zip(keys.tolist(), made.tolist()))}
         self._made = made
         # A token may be proposed only if its own letters merge to it.
@@ -95,27 +153,23 @@ class Encoder:
         for token in whole[np.argsort(self.rank[whole])]:
             usable[token] = usable[self.left[token]] and usable[self.right[token]]
         spelled = [(_spell(name), i) for name, i in vocab.items() if usable[i]]
-        self._longest = max(len(codes) for codes, _ in spelled)
-        hashes = np.array([_hash(codes) for codes, _ in spelled], np.uint64)
-        by = np.argsort(hashes)
-        self._token_keys, self._tokens = np.append(hashes[by], np.uint64(0)), np.append(np.array([i for _, i in spelled])[by], -1)
-        self._present = np.zeros(1 << 21, bool)
-        self._present[hashes >> np.uint64(43)] = True
+        # Also what tokens begin with, so that a search ends where no token goes on.
+        hashes = {_hash(codes[:n]): self.size for codes, _ in spelled for n in range(1, len(codes))}
+        hashes |= {_hash(codes): i for codes, i in spelled}
+        self._tokens = _Lookup(np.fromiter(hashes, np.uint64, len(hashes)), np.fromiter(hashes.values(), np.int64, len(hashes)))
         self._letter_ids = np.full(2 * _END_MARK, -1)
         for codes, i in spelled:
             if len(codes) == 1:
                 self._letter_ids[codes[0]] = i
-        self._words: dict[str, bytes] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = {t: np.uint32(i).astype("<u4").tobytes() for t, i in self.special.items()}
-        self._chars = 0
+        self._kinds = _kinds()
+        #: Pieces met lately and before, and the special tokens.
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _merge_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        key = a * self.size + b
-        at = np.searchsorted(self._keys[:-1], key)
-        return np.where(self._keys[at] == key, self._key_ranks[at], _NEVER)
+        keys = (a * self.size + b).astype(np.uint64)
+        rank = self._ranks.find(keys.ravel()).reshape(keys.shape)
+        return np.where(rank < 0, _NEVER, rank)
 
     def _apart(self, a: np.ndarray, b: np.ndarray, joined: bool = False) -> np.ndarray:
         """Whether merging never joins the letters of ``a`` to those of ``b``
@@ -140,25 +194,27 @@ class Encoder:
             active = active[good[active] & (np.maximum(rx, ry) >= 0)]
         return good
 
-    def _propose(self, codes: np.ndarray) -> np.ndarray:
-        """For words of one length (a row of letters each) the longest tokens
-        from left to right, followed by -1."""
-        rows, n = codes.shape
-        token, end = np.full((rows, n), -1), np.zeros((rows, n), int)
-        for start in range(n):
-            key = np.zeros(rows, np.uint64)
-            for stop in range(start + 1, min(n, start + self._longest) + 1):
-                key = key * np.uint64(_FACTOR) + codes[:, stop - 1]
-                found = np.flatnonzero(self._present[key >> np.uint64(43)])  # few others are left
-                at = np.searchsorted(self._token_keys[:-1], key[found])
-                real = self._token_keys[at] == key[found]
-                token[found[real], start], end[found[real], start] = self._tokens[at[real]], stop
-        out, row, at = np.full((rows, n), -1), np.arange(rows), np.zeros(rows, int)
-        for k in range(n):
-            out[row, k] = token[row, at]
-            at = end[row, at]
-            row, at = row[at < n], at[at < n]
-        return out
+    def _propose(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For pieces (letters, one piece after the other) the longest tokens from
+        left to right, and the piece of each."""
+        ends = np.cumsum(lengths)
+        token, stop = np.full(len(codes), -1), np.zeros(len(codes), np.int64)
+        start, key, end, n = np.arange(len(codes)), np.zeros(len(codes), np.uint64), np.repeat(ends, lengths), 0
+        while len(start):
+            key = key * np.uint64(_FACTOR) + codes[start + n]
+            n += 1
+            found = self._tokens.find(key)
+            whole = (found >= 0) & (found < self.size)
+            token[start[whole]], stop[start[whole]] = found[whole], start[whole] + n
+            more = (found >= 0) & (start + n < end)
+            start, key, end = start[more], key[more], end[more]
+        first, at, row = np.zeros(len(codes), bool), ends - lengths, np.arange(len(lengths))
+        while len(at):
+            first[at] = True
+            at = stop[at]
+            more = at < ends[row]
+            at, row = at[more], row[more]
+        return token[first], np.repeat(np.arange(len(lengths)), lengths)[first]
 
     def _merge_exactly(self, ids: np.ndarray) -> np.ndarray:
         """Merge the letters of words of one length pair by pair, in the order of
@@ -205,50 +261,70 @@ class Encoder:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Token ids of pieces spelled in byte letters."""
-        out = [b""] * len(pieces)
-        by_length: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            by_length.setdefault(len(piece), []).append(i)
-        for n, group in by_length.items():
-            codes = np.array([pieces[i] for i in group]).view(np.uint32).reshape(len(group), n).astype(np.uint64)
-            codes[:, -1] += np.uint64(_END_MARK)
-            if n > _LONG_WORD:
-                for i, letters in zip(group, self._letter_ids[codes].tolist()):
-                    out[i] = np.array(self._merge_by_heap(letters), "<u4").tobytes()
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4").astype(np.uint64)
+        ends = np.cumsum(lengths)
+        codes[ends - 1] += np.uint64(_END_MARK)
+        tokens, row = self._propose(codes, lengths)
+        beside = np.flatnonzero(row[1:] == row[:-1])
+        pairs, which = np.unique(tokens[beside] * self.size + tokens[beside + 1], return_inverse=True)
+        wrong = np.unique(row[beside[~self._apart(pairs // self.size, pairs % self.size)[which]]])
+        size = 4 * np.bincount(row, minlength=len(pieces))
+        flat, stops = tokens.astype("<u4").tobytes(), np.cumsum(size)
+        out = [flat[i:j] for i, j in zip((stops - size).tolist(), stops.tolist())]
+        for n in np.unique(lengths[wrong]).tolist():
+            group = wrong[lengths[wrong] == n]
+            letters = self._letter_ids[codes[(ends[group] - n)[:, None] + np.arange(n)]]
+            merged = self._merge_exactly(letters) if n <= _MERGED_TOGETHER else map(self._merge_by_heap, letters.tolist())
+            for i, ids in zip(group.tolist(), merged):
+                ids = np.asarray(ids)
+                out[i] = ids[ids >= 0].astype("<u4").tobytes()
+        return out
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of different pieces, foreign words and special tokens."""
+        recent, older = self._recent, self._older
+        out = [recent.get(p) or older.get(p) for p in pieces]
+        new = [i for i, ids in enumerate(out) if ids is None]
+        whole = [i for i in new if pieces[i] in self.special or _FOREIGN.search(pieces[i])]
+        latin = sorted(set(new).difference(whole))
+        spelled = "\n".join([pieces[i] for i in latin]).encode().decode("latin-1").translate(self._letters).split("\n") if latin else []
+        for i in whole:
+            if pieces[i] in self.special:
+                out[i] = np.uint32(self.special[pieces[i]]).astype("<u4").tobytes()
                 continue
-            tokens = self._propose(codes)
-            row, column = np.nonzero(tokens[:, 1:] >= 0)
-            pairs, which = np.unique(tokens[row, column] * self.size + tokens[row, column + 1], return_inverse=True)
-            wrong = np.unique(row[~self._apart(pairs // self.size, pairs % self.size)[which]])
-            tokens[wrong] = self._merge_exactly(self._letter_ids[codes[wrong]])
-            ends = 4 * np.cumsum((tokens >= 0).sum(axis=1))
-            flat, start = tokens[tokens >= 0].astype("<u4").tobytes(), 0
-            for i, end in zip(group, ends.tolist()):
-                out[i] = flat[start:end]
-                start = end
+            normal = self._library.normalizer.normalize_str(pieces[i])
+            parts = [p for p, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
+            latin += [i] * len(parts)
+            spelled += parts
+            out[i] = b""
+        for i, ids in zip(latin, self._encode_pieces(spelled)):
+            out[i] = (out[i] or b"") + ids
+        recent.update((p, ids) for p, ids in zip(pieces, out) if len(p) <= _CACHED_LETTERS)
+        if len(recent) > _CACHED_PIECES:
+            self._recent, self._older = {}, recent
         return out
 
-    def _pieces_of(self, word: str) -> list[str]:
-        """The pieces of a word that are encoded apart, spelled in byte letters."""
-        if word.isascii():
-            word = word.lower()
-            return [word] if word.isalpha() else [p.translate(self._letters) for p in _PIECES.findall(word)]
-        if max(word) > _LATIN_END:
-            # Beyond Latin, what counts as a letter depends on the Unicode version: ask the library itself.
-            word = self._library.normalizer.normalize_str(word)
-            return [p for p, _ in self._library.pre_tokenizer.pre_tokenize_str(word)]
-        word = unicodedata.normalize("NFC", word).lower()
-        found = [word] if word.isalpha() else _PIECES.findall(word)
-        return [p.encode().decode("latin-1").translate(self._letters) for p in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that weren't met before."""
-        number: dict[str, int] = {}
-        uses = [[number.setdefault(p, len(number)) for p in self._pieces_of(w)] for w in words]
-        encoded = self._encode_pieces(list(number))
-        for word, use in zip(words, uses):
-            self._words[word] = encoded[use[0]] if len(use) == 1 else b"".join([encoded[i] for i in use])
-            self._chars += len(word)
+    def _pieces(self, text: str) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """Where the pieces of a lower-case Latin text start, and the pieces."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kind = self._kinds[codes]
+        starts = np.append(True, kind[1:] != kind[:-1])[: len(kind)] | (kind == _DIGIT) | (kind == _WHOLE)
+        quote = np.flatnonzero(starts[:-1] & (codes[:-1] == ord("'")) & (kind[1:] == _LETTER))
+        for ending in _ENDINGS:
+            here = quote[quote + len(ending) < len(codes)]
+            for i, letter in enumerate(ending):
+                here = here[codes[here + i + 1] == ord(letter)]
+            starts[here + 1] = False
+            after = here + len(ending) + 1
+            starts[after[after < len(codes)]] = True
+        space = kind == _SPACES
+        at = np.flatnonzero(starts & ~space)
+        place = np.cumsum(np.where(space, 0, 1 + (codes >= 0x80)))
+        offsets = np.append(place[at] - 1 - (codes[at] >= 0x80), place[-1:])
+        data = codes[~space].tobytes().decode("utf-32-le").encode()
+        buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+        return at, pa.Array.from_buffers(pa.large_string(), len(at), buffers).dictionary_encode()
 
     def _split(self, text: str) -> list[str]:
         if "<|" in text and len(parts := self._special.split(text)) > 1:
@@ -259,11 +335,33 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text, as little-endian unsigned 32-bit integers."""
-        if self._chars > _CACHED_CHARS or len(self._words) > _CACHED_WORDS:
-            self._forget()
-        split = [self._split(text or "") for text in texts]
-        self._learn(list(set().union(*split).difference(self._words)))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+        whole: list[str] = []
+
+        def latin(text: str) -> str:
+            if "<|" not in text and not _FOREIGN.search(text):
+                return text
+            words = self._split(text)
+            for i, word in enumerate(words):
+                if word in self.special or _FOREIGN.search(word):
+                    whole.append(word)
+                    words[i] = _STAND_IN
+            return " ".join(words)
+
+        plain = [latin(text or "") for text in texts]
+        at, pieces = self._pieces("\n".join(plain).lower() + "\n")
+        names, order = _strings(pieces.dictionary), pieces.indices.to_numpy()
+        if whole:
+            number = {w: len(names) + i for i, w in enumerate(dict.fromkeys(whole))}
+            order = order.copy()
+            order[order == names.index(_STAND_IN)] = [number[w] for w in whole]
+            names += number
+        encoded = self._ids(names)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        ids, sizes = _joined(np.frombuffer(b"".join(encoded), "<u4"), sizes, order)
+        ends = np.searchsorted(at, np.cumsum([len(text) + 1 for text in plain]))
+        ends = 4 * np.append(0, np.cumsum(sizes))[ends]
+        flat = ids.tobytes()
+        return [flat[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' names with a space between them, as the vocabulary has no other decoder."""

@@ -256,12 +256,14 @@ def test_encoding_equals_the_library():
     encoder, library = bpe.Encoder(content), Tokenizer.from_str(content)
     made = ["".join(rng.choices(["the", "ing", "an", "'s", "st", "aa", " ", "É", "ß", "1", "!?"], k=40)) for _ in range(300)]
     odd = ["", "don't  I'LL", "a\x1cb\x1f c\x85d", "ΑΣ İstanbul", "日本語 한국어", "<|endoftext|>x<|EndOfText|>", "a" * 5000, "🙂🙂 👨‍👩‍👧", "\u0301a", "</w>w>"]
+    odd += ["неразделимоеслово" * 4 + " при'ветtest", "漢字中文" * 30, "'s's'the ''re .'ll", "internationalization" * 40]
     texts = [*made, *odd, *(t for t in _texts() if t)]
     encoded = encoder.encode(texts)
     for text, ids, expected in zip(texts, encoded, library.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(ids, "<u4").tolist() == expected.ids, text[:50]
         assert encoder.decode(ids) == library.decode(expected.ids, skip_special_tokens=False)
-    assert encoder.encode([None]) == [b""]
+    assert encoder.encode([None]) == [b""] and encoder.encode([]) == []
+    assert encoder.encode(texts) == encoded  # from pieces that are known by now
 
 
 def test_encode_documents_keeps_every_row(docs, texts, empty):
