@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from runledger.llm.lookup import FACTOR, Lookup, text_hash
+
 #: The vocabulary's tokenizer cuts texts into runs of letters, single digits, runs
 #: of other characters, and an apostrophe with one of these endings.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -36,7 +38,7 @@ _FOREIGN = re.compile("[\u0130\u0180-\U0010ffff]")
 _STAND_IN = "\u0180"
 _SPACES, _LETTER, _DIGIT, _OTHER, _WHOLE = range(5)
 _MERGED_TOGETHER = 24  # longer pieces that fail are few, and are merged one by one
-_FACTOR, _END_MARK = 0x9E3779B97F4A7C15, 1 << 10
+_END_MARK = 1 << 10
 _CACHED_PIECES, _CACHED_LETTERS = 400_000, 1000
 #: Texts that are encoded together.
 BATCH = 3000
@@ -70,46 +72,6 @@ def _spell(name: str) -> list[int]:
     return [*letters[:-1], letters[-1] + _END_MARK] if name.endswith(_WORD_END) else letters
 
 
-def _hash(codes: list[int]) -> int:
-    value = 0
-    for c in codes:
-        value = (value * _FACTOR + c) % (1 << 64)
-    return value
-
-
-class _Lookup:
-    """A fixed table from 64-bit keys to numbers, for many keys at a time."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        bits = int(8 * len(keys)).bit_length()
-        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
-        self._keys, self._values = np.zeros(1 << bits, np.uint64), np.full(1 << bits, -1)
-        left, slot = np.arange(len(keys)), self._slot(keys)
-        while len(left):
-            free = self._values[slot] < 0
-            self._keys[slot[free]], self._values[slot[free]] = keys[left[free]], values[left[free]]
-            again = self._keys[slot] != keys[left]
-            left, slot = left[again], slot[again] + 1 & self._last
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(_FACTOR) >> self._shift).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, or -1."""
-        slot = self._slot(keys)
-        out = self._values[slot]
-        left = np.flatnonzero((self._keys[slot] != keys) & (out >= 0))
-        out[left] = -1
-        slot = slot[left]
-        while len(left):
-            slot = slot + 1 & self._last
-            values, same = self._values[slot], self._keys[slot] == keys[left]
-            out[left[same]] = values[same]
-            more = ~same & (values >= 0)
-            left, slot = left[more], slot[more]
-        return out
-
-
 def _joined(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slices of ``values`` (one after the other, of ``sizes``) in another order, and their sizes."""
     starts, chosen = (np.cumsum(sizes) - sizes)[order], sizes[order]
@@ -143,7 +105,7 @@ class Encoder:
         rank = np.arange(len(pairs))
         self.rank[made[::-1]], self.left[made[::-1]], self.right[made[::-1]] = rank[::-1], pairs[::-1, 0], pairs[::-1, 1]
         keys = pairs[:, 0] * self.size + pairs[:, 1]
-        self._ranks = _Lookup(keys.astype(np.uint64), rank)
+        self._ranks = Lookup(keys.astype(np.uint64), rank)
         self._merge = {k: (i, int(t)) for i, (k, t) in enumerate(zip(keys.tolist(), made.tolist()))}
         self._made = made
         # A token may be proposed only if its own letters merge to it.
@@ -154,9 +116,9 @@ class Encoder:
             usable[token] = usable[self.left[token]] and usable[self.right[token]]
         spelled = [(_spell(name), i) for name, i in vocab.items() if usable[i]]
         # Also what tokens begin with, so that a search ends where no token goes on.
-        hashes = {_hash(codes[:n]): self.size for codes, _ in spelled for n in range(1, len(codes))}
-        hashes |= {_hash(codes): i for codes, i in spelled}
-        self._tokens = _Lookup(np.fromiter(hashes, np.uint64, len(hashes)), np.fromiter(hashes.values(), np.int64, len(hashes)))
+        hashes = {text_hash(codes[:n]): self.size for codes, _ in spelled for n in range(1, len(codes))}
+        hashes |= {text_hash(codes): i for codes, i in spelled}
+        self._tokens = Lookup(np.fromiter(hashes, np.uint64, len(hashes)), np.fromiter(hashes.values(), np.int64, len(hashes)))
         self._letter_ids = np.full(2 * _END_MARK, -1)
         for codes, i in spelled:
             if len(codes) == 1:
@@ -201,7 +163,7 @@ class Encoder:
         token, stop = np.full(len(codes), -1), np.zeros(len(codes), np.int64)
         start, key, end, n = np.arange(len(codes)), np.zeros(len(codes), np.uint64), np.repeat(ends, lengths), 0
         while len(start):
-            key = key * np.uint64(_FACTOR) + codes[start + n]
+            key = key * np.uint64(FACTOR) + codes[start + n]
             n += 1
             found = self._tokens.find(key)
             whole = (found >= 0) & (found < self.size)

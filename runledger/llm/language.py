@@ -16,21 +16,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runledger.llm.lookup import FACTOR, Lookup, text_hash
+
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _START = "▁"  # marks a word's first piece in the vocabulary
-#: Longer words are scored part by part, so that their probability stays a normal number.
-_PART = 30
+#: Letters after which the sums of a long word are rescaled, so that they stay normal numbers.
+_RESCALED = 8
 _BATCH, _CACHED = 1000, 400_000
-_FACTOR = 0x9E3779B97F4A7C15
 
 
-def vocabulary_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model", longest: int = 8) -> list[str]:
-    """The pieces of letters of a SentencePiece vocabulary, up to ``longest`` characters.
+def vocabulary_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> list[str]:
+    """The pieces of letters of a SentencePiece vocabulary.
 
     ``folder`` is by default the one that TOKENIZER_DIR names.
     """
@@ -38,15 +41,15 @@ def vocabulary_pieces(folder: str | None = None, name: str = "piece_bpe_32k.mode
 
     model = SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= longest and p.removeprefix(_START).isalpha())
+    return sorted(p for p in pieces if p.removeprefix(_START).isalpha())
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
-
-
-def _parts(word: str) -> list[str]:
-    return [_START + word[i : i + _PART] for i in range(0, len(word), _PART)]
+    """Runs of letters, in lower case."""
+    words = _WORD.findall(text.lower()) if text else []
+    if words and not "".join(words).isalpha():  # the pattern also lets signs for numbers like ½ through
+        return [w for word in words for w in _LETTERS.findall(word)]
+    return words
 
 
 class Pieces:
@@ -54,37 +57,26 @@ class Pieces:
 
     def __init__(self, pieces: list[str]):
         self.count, self.longest = len(pieces), max(map(len, pieces), default=1)
-        keys = np.zeros(len(pieces), np.uint64)
-        for i, piece in enumerate(pieces):
-            value = 0
-            for c in piece:
-                value = (value * _FACTOR + ord(c)) % (1 << 64)
-            keys[i] = value
-        self.numbers = np.append(np.argsort(keys), -1)
-        self.keys = np.append(np.sort(keys), np.uint64(0))
-
-    def within(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For words of one length: each stretch (start, end) with the number of
-        the piece that every word has there, or -1."""
+        keys = np.array([text_hash(list(map(ord, piece))) for piece in pieces], np.uint64)
+        self._numbers = Lookup(keys, np.arange(len(pieces)))
+
+    def within(self, words: list[str]) -> Iterator[np.ndarray]:
+        """For words of one length: the number of the piece at each place, or -1;
+        of pieces of one letter first, then two and so on."""
         letters = np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
-        for start in range(letters.shape[1]):
-            key = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(letters.shape[1], start + self.longest) + 1):
-                key = key * np.uint64(_FACTOR) + letters[:, end - 1]
-                at = np.searchsorted(self.keys[:-1], key)
-                yield start, end, np.where(self.keys[at] == key, self.numbers[at], -1)
+        key = np.zeros_like(letters)
+        for size in range(1, min(letters.shape[1], self.longest) + 1):
+            key = key[:, : letters.shape[1] - size + 1] * np.uint64(FACTOR) + letters[:, size - 1 :]
+            yield self._numbers.find(key.ravel()).reshape(key.shape)
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[list[str], np.ndarray]]:
-    """The parts of words grouped by length, each with the position of its word."""
-    groups: dict[int, tuple[list[str], list[int]]] = {}
+    """Marked words grouped by length, each with its position."""
+    groups: dict[int, list[int]] = {}
     for i, word in enumerate(words):
-        for part in _parts(word):
-            strings, owners = groups.setdefault(len(part), ([], []))
-            strings.append(part)
-            owners.append(i)
-    for strings, owners in groups.values():
-        yield strings, np.array(owners)
+        groups.setdefault(len(word), []).append(i)
+    for places in groups.values():
+        yield [_START + words[i] for i in places], np.array(places)
 
 
 @dataclass
@@ -99,15 +91,20 @@ class Model:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, over all segmentations."""
         scores = np.zeros((len(words), len(self.languages)))
-        for strings, owners in _by_length(words):
+        for strings, places in _by_length(words):
             n = len(strings[0])
+            # A stretch that is no piece has no probability, but a single letter always has some.
+            found = [np.where(f < 0, self.pieces.count + (size > 0), f) for size, f in enumerate(self.pieces.within(strings))]
             forward = np.zeros((n + 1, len(strings), len(self.languages)))
             forward[0] = 1
-            for start, end, found in self.pieces.within(strings):
-                # A stretch that is no piece has no probability, but a single letter always has some.
-                missing = self.pieces.count + (end - start > 1)
-                forward[end] += forward[start] * self.probability[np.where(found < 0, missing, found)]
-            np.add.at(scores, owners, np.log(forward[n]))
+            for start in range(n):
+                if start % _RESCALED == _RESCALED - 1:
+                    scores[places] += np.log(forward[start])
+                    forward[start + 1 : start + len(found)] /= forward[start]
+                    forward[start] = 1
+                for size, piece in enumerate(found[: n - start], 1):
+                    forward[start + size] += forward[start] * self.probability[piece[:, start]]
+            scores[places] += np.log(forward[n])
         return scores
 
 
@@ -124,9 +121,10 @@ def _piece_counts(labelled: DataFrame, pieces: list[str]) -> DataFrame:
             for lang, counted in words.items():
                 counts = np.zeros(pieces.count + 1, np.int64)
                 numbers = np.fromiter(counted.values(), np.int64, len(counted))
-                for strings, owners in _by_length(list(counted)):
-                    for _, _, found in pieces.within(strings):
-                        counts += np.bincount(found + 1, numbers[owners], pieces.count + 1).astype(np.int64)
+                for strings, places in _by_length(list(counted)):
+                    for found in pieces.within(strings):
+                        times = np.repeat(numbers[places], found.shape[1])
+                        counts += np.bincount(found.ravel() + 1, times, pieces.count + 1).astype(np.int64)
                 counts = counts[1:]
                 some = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), pa.array(some), pa.array(counts[some])], names=["lang", "piece", "n"])

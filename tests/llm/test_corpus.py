@@ -320,7 +320,7 @@ def test_language_of_held_out_texts(spark, docs, empty):
     model = language.train(df.where("doc_id < 200").unionByName(docs.limit(0).select("doc_id", "text", "lang")), pieces)
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(df, model).collect()}
     assert np.mean([found[i] == lang for i, _, lang in rows[200:]]) > 0.98
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "a" * 10_000)], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ½ ²① Ⅷ!"), (4, "aeioukst" * 2_000)], "doc_id long, text string")
     result = {r["doc_id"]: tuple(r)[1:] for r in language.identify(odd, model).collect()}
     assert result[1] == result[2] == result[3] == ("und", 0.0) and result[4][0] == "north"
     assert language.identify(empty, model).collect() == []
@@ -344,6 +344,28 @@ def test_forward_sums_all_segmentations():
     assert np.isclose(np.exp(model.word_scores(["ab"]))[0, 0], ways)
 
 
+def test_texts_equal_a_plain_search_of_segmentations(spark):
+    rng = random.Random(12)
+    words = ["x" * 3, "ab" * 150, "привет" * 20, "a", "漢字漢", *_words(rng, 40, "abx").split()]
+    pieces = ["▁", "▁a", "▁ab", "a", "ab", "ba", "abab", "привет", "вет", "漢字", "x" * 12]
+    rows = [(" ".join(rng.choices(words, k=20)), rng.choice(["n", "s"])) for _ in range(30)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), pieces, smoothing=0.5)
+    counts = np.full((len(pieces) + 1, 2), 0.5)
+    for text, lang in rows:
+        for i, piece in enumerate(pieces):
+            marked = ["▁" + w for w in text.split()]
+            counts[i, int(lang == "s")] += sum(w.startswith(piece, at) for w in marked for at in range(len(w)))
+    share = np.log(counts / counts.sum(axis=0))
+    for word in words:
+        marked, ways = "▁" + word, [np.zeros(2)]
+        for end in range(1, len(marked) + 1):
+            last = [(share[i], end - len(p)) for i, p in enumerate(pieces) if marked.endswith(p, 0, end) and len(p) <= end]
+            if marked[end - 1] not in pieces:
+                last.append((share[-1], end - 1))
+            ways.append(np.logaddexp.reduce([ways[start] + one for one, start in last]))
+        assert np.allclose(model.word_scores([word, "other"])[0], ways[-1])
+
+
 # Chats
 
 
