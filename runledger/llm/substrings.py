@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runledger.llm.tables import saved
+from runledger.operators.ordinal import with_ordinal
 
 _GRAM = 20
 _POSITION = np.uint64((1 << 20) - 1)
@@ -308,15 +309,21 @@ def remove_repeats(docs: DataFrame, minimum: int = 100, carry: Sequence[str] = (
 
     ``kept`` holds the remaining bytes, ``n_spans`` counts the stretches that
     went. ``text`` is the remaining text: characters that were removed only in
-    part stay whole there. Texts are taken as UTF-8, null as empty. Ids must be
-    unique; documents without an id are returned as they are.
+    part stay whole there. Texts are taken as UTF-8, null as empty. Rows with one
+    id count as documents that follow each other, in the order of their bytes;
+    documents without an id are returned as they are.
     """
-    raw = docs.select("doc_id", *carry, F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
-    schema = T.StructType(raw.schema.fields[:-1])
+    given = docs.select("doc_id", *carry, F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
+    schema = T.StructType(given.schema.fields[:-1])
     for name, kind in [("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary"), ("text", "string")]:
         schema.add(name, kind)
     names = schema.names
-    spans = repeated_spans(raw, minimum).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    if given.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        raw = given.withColumn("_row", F.col("doc_id"))
+    else:
+        raw = with_ordinal(given, [F.col("doc_id"), F.col("bytes")], "_row").withColumn("_row", F.expr("if(doc_id is null, null, _row)"))
+    found = repeated_spans(raw.select(F.col("_row").alias("doc_id"), "bytes"), minimum).withColumnRenamed("doc_id", "_row")
+    spans = found.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -325,7 +332,7 @@ def remove_repeats(docs: DataFrame, minimum: int = 100, carry: Sequence[str] = (
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=names)
 
-    return raw.join(spans, "doc_id", "left").mapInArrow(run, schema)
+    return raw.join(spans, "_row", "left").drop("_row").mapInArrow(run, schema)
 
 
 def _without(text: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes, str]:

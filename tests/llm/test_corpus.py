@@ -211,6 +211,19 @@ def test_repeats_equal_a_search_of_all_strings(docs, texts, empty, crowd, monkey
     assert substrings.remove_repeats(empty).collect() == []
 
 
+def test_of_repeated_rows_the_first_stays(spark):
+    rng = random.Random(13)
+    one, other, third = _words(rng, 60), _words(rng, 60), _words(rng, 60)
+    rows = [(7, one), (7, one), (8, other), (8, one[:120] + other[:50]), (9, other), (None, third), (None, third)]
+    found = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    left = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    expected = {7: {one, ""}, 9: {""}, 0: {third}}
+    assert len(left) == 7
+    for doc_id, texts in expected.items():
+        assert {kept for i, kept in left if i == doc_id} == texts
+    assert {kept for i, kept in left if i == 8} == {other, other[:50]}
+
+
 # Near duplicates
 
 
