@@ -422,8 +422,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root, _ = _stream_ingest_root(spark, data_dir)
-    return sti.failure_alerts(spark, root)
+    root, base = _stream_ingest_root(spark, data_dir)
+    return sti.failure_alerts(spark, base, root)
 
 
 def stream_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Live views kept by stateful streaming aggregations.
+"""Live views of what streams in.
 
-Each view is a ``groupBy`` over the stream without a watermark (late data is
-always accepted), emitted in update mode: every micro-batch writes the keys
-whose aggregate changed to its own ``batch_id=N`` folder. Reading the view
-takes, per key, the row of the latest batch.
+The current snapshot of each run is a stateful aggregation without a watermark
+(late data always counts), whose changed rows every micro-batch writes to its own
+folder. The other views land events and snapshots as the continuous ingest does
+and look runs up when they are read, so that they also follow snapshots that
+arrive after the events.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import types as T
 
 from runledger.fields import RUN_FIELDS, field_columns
 from runledger.functions import json as J
-from runledger.operators.events import looked_up_events
 from runledger.schema import REASON_ACCEPTED
 from runledger.streaming.files import read_batches, run_to_end, stream_parquet, write_batch
+from runledger.streaming.ingest import ANNOUNCED_SCHEMA, OUTCOME_SCHEMA, VERSION_SCHEMA, Ledger, land, looked_up, start_landing
 
 
 def _start(aggregated: DataFrame, root: str, available_now: bool = True):
@@ -31,16 +32,6 @@ def _start(aggregated: DataFrame, root: str, available_now: bool = True):
     return writer.start()
 
 
-def _latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    rows = read_batches(spark, f"{root}/batches", schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-        .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-    )
-
-
 # --- current snapshot per run ------------------------------------------------------
 
 SNAPSHOT_VIEW_SCHEMA = T.StructType(
@@ -86,68 +77,42 @@ def current_snapshots_view(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- current state of announced runs -----------------------------------------------
+# --- current state of announced runs, and what became of events ----------------------
 
-LATEST_STATE_COLUMNS = [c for c in field_columns(RUN_FIELDS)] + ["seq"]
 
+def _landed(spark: SparkSession, deliveries_path: str, snapshots_path: str, root: str, max_files_per_trigger: int | None) -> Ledger:
+    """Land everything that has arrived under ``root``; a later call goes on from there."""
+    ledger = Ledger(spark, "", root)
+    streams = [
+        stream_parquet(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
+        for path in (deliveries_path, snapshots_path)
+    ]
+    run_to_end(start_landing(*streams, root, lambda events, snapshots, batch_id: land(ledger, events, snapshots, batch_id)))
+    return ledger
 
-def latest_state_aggregate(deliveries_stream: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Streaming aggregate: per accepted run id, the coerced fields of its
-    highest-seq snapshot (a stream-static join looks runs up)."""
-    looked = looked_up_events(deliveries_stream, snapshots).where(F.col("reason") == REASON_ACCEPTED)
-    values = [c for c in field_columns(RUN_FIELDS) if c != "job_run_id"]
-    row = F.struct(*[F.col(f"cur_{c}").alias(c) for c in values], F.col("cur_seq").alias("seq"))
-    return (
-        looked.groupBy("job_run_id")
-        .agg(F.max_by(row, F.struct(F.col("cur_seq"), F.col("cur_snapshot_id"))).alias("r"))
-        .select("job_run_id", "r.*")
-    )
 
-
-def stream_latest_state(spark: SparkSession, deliveries_path: str, snapshots_path: str, root: str) -> DataFrame:
-    schema = spark.read.parquet(deliveries_path).schema
-    stream = stream_parquet(spark, deliveries_path, schema)
-    aggregate = latest_state_aggregate(stream, spark.read.parquet(snapshots_path))
-    run_to_end(_start(aggregate, root))
-    view_schema = T.StructType(
-        [T.StructField("job_run_id", T.StringType())]
-        + [T.StructField(f.column, f.dtype) for f in RUN_FIELDS if f.column != "job_run_id"]
-        + [T.StructField("seq", T.LongType())]
-    )
-    rows = read_batches(spark, f"{root}/batches", view_schema)
-    values = [f.name for f in view_schema.fields if f.name != "job_run_id"]
-    latest = (
-        rows.groupBy("job_run_id")
-        .agg(F.max_by(F.struct(*values), F.struct("seq", "batch_id")).alias("v"))
-        .select("job_run_id", *[F.col(f"v.{c}").alias(c) for c in values])
-    )
-    return latest.select(*LATEST_STATE_COLUMNS)
+def latest_state(ledger: Ledger) -> DataFrame:
+    """One row per run that events announce: the fields of its current version.
+    A run whose current version can't be stored is absent."""
+    named = ledger.rows("announced", ANNOUNCED_SCHEMA).select("job_run_id", "job_name").distinct()
+    found = looked_up(named, ledger.rows("versions", VERSION_SCHEMA))
+    return found.where(F.col("reason") == REASON_ACCEPTED).select(*field_columns(RUN_FIELDS), "seq")
 
 
-# --- hourly event outcome counts ---------------------------------------------------
-
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("events", T.LongType()),
-    ]
-)
+def event_counts(ledger: Ledger) -> DataFrame:
+    """Deliveries per hour of receipt and ingest outcome, as it stands now."""
+    found = looked_up(ledger.rows("announced", ANNOUNCED_SCHEMA).drop("batch_id"), ledger.rows("versions", VERSION_SCHEMA))
+    counts = found.select(*OUTCOME_SCHEMA.fieldNames()).unionByName(ledger.rows("outcomes", OUTCOME_SCHEMA).drop("batch_id"))
+    return counts.groupBy("window_start", "reason").agg(F.sum("events").alias("events"))
 
 
-def event_counts_aggregate(deliveries_stream: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Streaming aggregate: deliveries per hour of receipt and ingest outcome.
-    No watermark, so late rows update their own hour."""
-    looked = looked_up_events(deliveries_stream, snapshots)
-    return (
-        looked.groupBy(F.window("received_at", "1 hour").alias("w"), "reason")
-        .agg(F.count("*").alias("events"))
-        .select(F.col("w.start").alias("window_start"), "reason", "events")
-    )
+def stream_latest_state(
+    spark: SparkSession, deliveries_path: str, snapshots_path: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    return latest_state(_landed(spark, deliveries_path, snapshots_path, root, max_files_per_trigger))
 
 
-def stream_event_counts(spark: SparkSession, deliveries_path: str, snapshots_path: str, root: str) -> DataFrame:
-    schema = spark.read.parquet(deliveries_path).schema
-    stream = stream_parquet(spark, deliveries_path, schema)
-    run_to_end(_start(event_counts_aggregate(stream, spark.read.parquet(snapshots_path)), root))
-    return _latest_per_key(spark, root, COUNT_SCHEMA, ["window_start", "reason"])
+def stream_event_counts(
+    spark: SparkSession, deliveries_path: str, snapshots_path: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    return event_counts(_landed(spark, deliveries_path, snapshots_path, root, max_files_per_trigger))
