@@ -97,13 +97,15 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
 def write_version(runs: DataFrame, table_dir: str, version: int, fields: Sequence[Field] = RUN_FIELDS) -> str:
     """Write ``runs`` as version ``version`` of the table (overwriting only a
     partial or earlier attempt at that same version), partitioned by UTC
-    start date so window reports read only the recent date folders."""
+    start date so window reports read only the recent date folders.
+
+    Rows of a date are brought together first, and dates of much data split, so
+    that the number of files follows the data rather than tasks times dates."""
     from runledger.functions.format import utc_date
 
     path = f"{table_dir}/{VERSION_PREFIX}{version}"
-    conform(runs, fields).withColumn(START_DAY, utc_date(F.col("started_on"))).write.mode("overwrite").partitionBy(
-        START_DAY
-    ).parquet(path)
+    dated = conform(runs, fields).withColumn(START_DAY, utc_date(F.col("started_on")))
+    dated.hint("rebalance", START_DAY).write.mode("overwrite").partitionBy(START_DAY).parquet(path)
     return path
 
 

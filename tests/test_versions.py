@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from runledger.operators import versions
 from runledger.operators.runs import coerce_snapshots
 from runledger.schema import RUN_TABLE_SCHEMA
+from runledger.sources.runs import write_version
 
 
 def at(hour):
@@ -51,3 +54,21 @@ def test_reconcile_tells_what_differs(spark):
     assert got == {
         ("old", "outdated", ("job_state",)), ("new", "ahead", ()), ("other", "different", ("job_state",)), ("gone", "missing", ()),
     }
+
+
+def test_files_of_a_version_follow_the_data(spark, scratch_dir):
+    day = lambda n: F.timestamp_seconds(F.lit(1_709_251_200) + 86_400 * n)
+    busy = F.when(F.col("id") < 30_000, day(F.lit(3))).otherwise(day(F.col("id") % 10))
+    text = F.sha2(F.col("id").cast("string"), 256)
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in RUN_TABLE_SCHEMA.fields}
+    runs = spark.range(0, 40_000, 1, 40).select(*[c.alias(n) for n, c in (columns | {"job_run_id": text, "started_on": busy}).items()])
+    files = lambda path: len(spark.read.parquet(path).inputFiles())
+    assert files(write_version(runs, scratch_dir, 1)) == 10
+    small = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(small, "200k")
+    try:
+        path = write_version(runs, scratch_dir, 2)
+    finally:
+        spark.conf.unset(small)
+    assert 14 < files(path) < 60  # the busy day alone has ten times that size
+    assert spark.read.parquet(path).count() == 40_000
