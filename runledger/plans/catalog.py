@@ -23,7 +23,7 @@ from runledger.operators import concurrency as cc
 from runledger.operators import errors as er
 from runledger.operators import events as ev
 from runledger.operators import history as hs
-from runledger.operators import incidents
+from runledger.operators import incidents, limits
 from runledger.operators import merge
 from runledger.operators import metrics as m
 from runledger.operators import quantiles as qt
@@ -327,6 +327,10 @@ def duration_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.duration_shifts(_runs(spark, data_dir))
 
 
+def job_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return limits.job_sla_breaches(_runs(spark, data_dir), _snaps(spark, data_dir))
+
+
 def peak_concurrency_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.peak_concurrency_per_job(_runs(spark, data_dir), "2024-03-10 00:00:00")
 
