@@ -36,6 +36,14 @@ def rounded_mean(values: Column, scale: int = 2, precision: int = 12) -> Column:
     return F.round(F.avg(values.cast("decimal(26,12)")), scale).cast(f"decimal({precision},{scale})")
 
 
+def mean_of(total: Column, count: Column) -> Column:
+    """Exact mean of ``count`` amounts that sum up to ``total`` hundredths (a
+    whole number), rounded half away from zero to hundredths. NULL without amounts."""
+    twice = 2 * count
+    rounded = F.call_function("div", 2 * F.abs(total) + count, F.when(count > 0, twice))
+    return (F.signum(total).cast("long") * rounded).cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")
+
+
 def format_run_time(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS+00:00``, with ``.ffffff`` before the offset when
     the fraction of the second is nonzero. Rendered in UTC."""

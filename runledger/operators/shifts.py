@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.format import mean_of
 from runledger.operators.metrics import is_success
 from runledger.operators.sequences import hour_bucket
 
 
-def _half_away(total, count):
-    """Exact ``total / count`` for decimals with two places, rounded half away from zero."""
-    cents = (F.abs(total) * 100).cast("decimal(36,0)")
-    rounded = F.floor((cents * 2 + count) / (count * 2).cast("decimal(20,0)"))
-    return (F.signum(total).cast("int") * rounded / 100).cast("decimal(12,2)")
-
-
 def duration_shifts(runs: DataFrame) -> DataFrame:
     """Per job, the run from which its successful runs took longer or shorter.
 
@@ -57,12 +51,13 @@ def duration_shifts(runs: DataFrame) -> DataFrame:
     ).select("job_name", "s.*")
     spread = timed.groupBy("job_name").agg(F.stddev_pop(F.col("took").cast("double")).alias("spread"))
     after = F.col("runs") - F.col("before")
+    mean = lambda total, n: mean_of((total * 100).cast("decimal(30,0)"), n).cast("decimal(12,2)")
     return farthest.join(spread, "job_name").select(
         "job_name",
         F.col("started_on").alias("shifted_at"),
         F.col("before").alias("runs_before"),
         after.alias("runs_after"),
-        _half_away(F.col("sum_before"), F.col("before")).alias("avg_before"),
-        _half_away(F.col("total") - F.col("sum_before"), after).alias("avg_after"),
+        mean(F.col("sum_before"), F.col("before")).alias("avg_before"),
+        mean(F.col("total") - F.col("sum_before"), after).alias("avg_after"),
         (F.col("away").cast("double") / F.col("runs") / (F.col("spread") * F.sqrt("runs"))).alias("strength"),
     )

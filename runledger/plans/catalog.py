@@ -31,6 +31,7 @@ from runledger.operators import risk
 from runledger.operators import runs as rn
 from runledger.operators import sequences as sq
 from runledger.operators import shifts, versions
+from runledger.plans import hourly
 from runledger.plans import ingest as ing
 from runledger.plans import rebuild as rb
 from runledger.plans import replay as rpl
@@ -482,6 +483,12 @@ def daily_report_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly.incremental_job_metrics(
+        _runs(spark, data_dir), _bus(spark, data_dir), _snaps(spark, data_dir), fresh_dir(spark, "hourly-report")
+    )
+
+
 def replay_run_table_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpl.replay_run_table_daily(
         _runs(spark, data_dir), _bus(spark, data_dir), _snaps(spark, data_dir), "2024-03-10", "2024-03-31"

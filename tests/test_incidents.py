@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from runledger.functions.format import mean_of
 from runledger.operators import incidents, shifts
 from tests.test_sequences import T0, table
 
@@ -37,3 +38,12 @@ def test_shift_lies_where_durations_change(spark):
     (row,) = shifts.duration_shifts(runs.withColumn("execution_time_seconds", seconds.cast("decimal(12,2)"))).collect()
     assert (row["shifted_at"], row["runs_before"], row["runs_after"]) == (T0 + dt.timedelta(minutes=120), 3, 3)
     assert (row["avg_before"], row["avg_after"]) == (Decimal("10.33"), Decimal("30.67"))
+
+
+def test_means_of_many_amounts_round_once(spark):
+    # 3 million amounts that sum up to just less than 5.5 hundredths each.
+    rows = [(16_499_999, 3_000_000), (16_500_000, 3_000_000), (-16_500_000, 3_000_000), (0, 0), (7, 1)]
+    df = spark.createDataFrame(rows, "total long, n long")
+    for total in (F.col("total"), F.col("total").cast("decimal(30,0)")):
+        found = [r[0] for r in df.select(mean_of(total, F.col("n"))).collect()]
+        assert found == [Decimal("0.05"), Decimal("0.06"), Decimal("-0.06"), None, Decimal("0.07")]
