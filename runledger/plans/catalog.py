@@ -22,6 +22,7 @@ from runledger.operators import clusters
 from runledger.operators import concurrency as cc
 from runledger.operators import errors as er
 from runledger.operators import events as ev
+from runledger.operators import factors
 from runledger.operators import history as hs
 from runledger.operators import incidents, limits
 from runledger.operators import merge
@@ -30,7 +31,7 @@ from runledger.operators import quantiles as qt
 from runledger.operators import risk
 from runledger.operators import runs as rn
 from runledger.operators import sequences as sq
-from runledger.operators import shifts, versions
+from runledger.operators import schedule, shifts, versions
 from runledger.plans import hourly
 from runledger.plans import ingest as ing
 from runledger.plans import rebuild as rb
@@ -43,6 +44,7 @@ from runledger.sources import tables
 from runledger.sources.events import read_events as decode_events
 from runledger.sources.snapshots import read_run_snapshots as current_snapshots
 from runledger.streaming import ingest as sti
+from runledger.streaming import silence
 from runledger.streaming import views as stv
 
 # Report parameters used when a job is run without arguments.
@@ -332,6 +334,14 @@ def job_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.job_sla_breaches(_runs(spark, data_dir), _snaps(spark, data_dir))
 
 
+def missed_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.missed_starts(_runs(spark, data_dir), "2024-03-10 00:00:00")
+
+
+def failure_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factors.failure_factors(_snaps(spark, data_dir))
+
+
 def peak_concurrency_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.peak_concurrency_per_job(_runs(spark, data_dir), "2024-03-10 00:00:00")
 
@@ -446,6 +456,16 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_silent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return silence.stream_silent_runs(
+        spark,
+        tables.table_path(data_dir, "bus_events"),
+        tables.table_path(data_dir, "run_snapshots"),
+        fresh_dir(spark, "silent-runs"),
+    )
+
+
 def stream_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return stv.stream_snapshot_latest(
