@@ -40,8 +40,9 @@ _SPACES, _LETTER, _DIGIT, _OTHER, _WHOLE = range(5)
 _MERGED_TOGETHER = 24  # longer pieces that fail are few, and are merged one by one
 _END_MARK = 1 << 10
 _CACHED_PIECES, _CACHED_LETTERS = 400_000, 1000
-#: Texts that are encoded together.
-BATCH = 3000
+#: Texts that are handed over together, and characters up to which texts are
+#: encoded together: that takes some 50 bytes for each.
+BATCH, _TOGETHER = 1000, 2_000_000
 
 
 def _kinds() -> np.ndarray:
@@ -297,6 +298,16 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text, as little-endian unsigned 32-bit integers."""
+        out: list[bytes] = []
+        first = size = 0
+        for i, text in enumerate(texts):
+            if size and size + len(text or "") > _TOGETHER:
+                out += self._encode_together(texts[first:i])
+                first, size = i, 0
+            size += len(text or "")
+        return out + self._encode_together(texts[first:])
+
+    def _encode_together(self, texts: list[str | None]) -> list[bytes]:
         whole: list[str] = []
 
         def latin(text: str) -> str:
