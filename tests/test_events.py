@@ -57,22 +57,22 @@ def test_read_events_typing(spark):
 
 
 def test_event_validation(spark):
-    snaps = [snapshot("my-etl-job", "jr_abc123", "SUCCEEDED", sid=1), snapshot("other", "jr_f", "FAILED", sid=2)]
+    snaps = [snapshot("load_stock_levels", "jr_stock1", "SUCCEEDED", sid=1), snapshot("other", "jr_f", "FAILED", sid=2)]
     bodies = {
-        0: envelope({"jobName": "my-etl-job", "jobRunId": "jr_abc123", "state": "SUCCEEDED"}),
+        0: envelope({"jobName": "load_stock_levels", "jobRunId": "jr_stock1", "state": "SUCCEEDED"}),
         1: envelope({"jobName": "other", "jobRunId": "jr_f", "state": "RUNNING"}),
         2: envelope({"jobName": "other", "jobRunId": "jr_f"}),
-        3: envelope({"jobName": "my-etl-job", "jobRunId": "jr_abc123"}, source="other.source"),
-        4: envelope({"jobName": "my-etl-job", "jobRunId": "jr_abc123"}, detail_type="glue job state change"),
+        3: envelope({"jobName": "load_stock_levels", "jobRunId": "jr_stock1"}, source="other.source"),
+        4: envelope({"jobName": "load_stock_levels", "jobRunId": "jr_stock1"}, detail_type="glue job state change"),
         5: envelope(...),
         6: envelope(None),
         7: envelope({}),
-        8: envelope({"jobName": "", "jobRunId": "jr_abc123"}),
-        9: envelope({"jobName": "my-etl-job", "jobRunId": ""}),
-        10: envelope({"jobName": " ", "jobRunId": "jr_abc123"}),
-        11: envelope({"jobName": "my-etl-job", "jobRunId": "jr_f"}),
+        8: envelope({"jobName": "", "jobRunId": "jr_stock1"}),
+        9: envelope({"jobName": "load_stock_levels", "jobRunId": ""}),
+        10: envelope({"jobName": " ", "jobRunId": "jr_stock1"}),
+        11: envelope({"jobName": "load_stock_levels", "jobRunId": "jr_f"}),
         12: '{"source": "aws.glue", "detail-type": "Glue Job State Change", "detail": {"jobName": "x"',
-        13: envelope({"jobName": "my-etl-job", "jobRunId": "jr_unknown"}),
+        13: envelope({"jobName": "load_stock_levels", "jobRunId": "jr_unknown"}),
     }
     reasons, table = outcome(spark, [bodies[i] for i in range(len(bodies))], snaps)
     assert reasons == {
@@ -88,7 +88,7 @@ def test_event_validation(spark):
     }
     # Stored state comes from the snapshot, not from the event.
     assert table["jr_f"]["job_state"] == "FAILED"
-    assert table["jr_abc123"]["job_state"] == "SUCCEEDED"
+    assert table["jr_stock1"]["job_state"] == "SUCCEEDED"
 
 
 def test_constraint_rejects(spark):
