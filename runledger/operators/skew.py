@@ -9,7 +9,7 @@ SHARES = 16
 
 
 def join_one_per_key(rows: DataFrame, per_key: DataFrame, key: str, by: Column, how: str = "inner", shares: int = SHARES) -> DataFrame:
-    """``rows`` joined to ``per_key`` (at most one row per ``key``).
+    """``rows`` joined to ``per_key`` (one row per ``key``, or the few that each row shall meet).
 
     Rows of one key are dealt into ``shares`` by the hash of ``by``, and the
     other side comes once for each share, so no task gets a whole large key.

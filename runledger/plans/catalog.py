@@ -22,13 +22,13 @@ from runledger.operators import clusters
 from runledger.operators import concurrency as cc
 from runledger.operators import errors as er
 from runledger.operators import events as ev
-from runledger.operators import factors
+from runledger.operators import factors, followers
 from runledger.operators import history as hs
 from runledger.operators import incidents, limits
 from runledger.operators import merge
 from runledger.operators import metrics as m
 from runledger.operators import quantiles as qt
-from runledger.operators import risk
+from runledger.operators import remaining, risk
 from runledger.operators import runs as rn
 from runledger.operators import sequences as sq
 from runledger.operators import schedule, shifts, versions
@@ -342,6 +342,18 @@ def failure_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.failure_factors(_snaps(spark, data_dir))
 
 
+def run_time_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remaining.run_time_left(_runs(spark, data_dir), "2024-03-10 00:00:00")
+
+
+def job_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followers.job_followers(_runs(spark, data_dir), "2024-02-15", "2024-03-10")
+
+
+def failure_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followers.failure_cascades(_runs(spark, data_dir), "2024-02-15", "2024-03-10")
+
+
 def peak_concurrency_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.peak_concurrency_per_job(_runs(spark, data_dir), "2024-03-10 00:00:00")
 
