@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 
 from runledger.fields import RUN_FIELDS, field_columns
 from runledger.functions.format import utc_date
-from runledger.functions.time import day, instant
+from runledger.functions.time import day, instant, ts_lit
 from runledger.operators import metrics as m
 from runledger.operators.events import keys_present, matches_pattern
+from runledger.operators.merge import upsert_runs
 from runledger.operators.runs import coerce_snapshots
-from runledger.plans.report import write_report
+from runledger.plans.report import placed_by_day, write_placed_report
 from runledger.sources.events import read_events
+from runledger.sources.runs import conform
 
 VALUE_COLUMNS = [c for c in field_columns(RUN_FIELDS) if c != "job_run_id"]
 HOUR_US = 3_600_000_000
@@ -134,13 +136,17 @@ def tables_by_day(
     first_v = F.date_add(_shifted_date(F.col("applied_from"), at_us), 1)
     last_v = F.coalesce(_shifted_date(F.col("valid_to"), at_us), F.lit(day(end)))
     versions = applied.withColumn("report_date", F.explode(_day_span(first_v, limit(last_v), start, end)))
-    base_days = stored.withColumn(
-        "report_date", F.explode(_day_span(F.lit(day(start)), limit(F.lit(day(end))), start, end))
+    # At most one version of a run is in the table on a day, so a run has no more spans than there are days.
+    span = _day_span(first_v, last_v, start, end)
+    replaced = (
+        applied.select("job_run_id", F.get(span, F.lit(0)).alias("first"), F.try_element_at(span, F.lit(-1)).alias("last"))
+        .where("first IS NOT NULL")
+        .groupBy("job_run_id")
+        .agg(F.collect_list(F.struct("first", "last")).alias("hidden"))
     )
-    covered = applied.select(
-        "job_run_id", F.explode(_day_span(first_v, last_v, start, end)).alias("report_date")
-    )
-    kept = base_days.join(covered, ["job_run_id", "report_date"], "left_anti")
+    wanted = _day_span(F.lit(day(start)), limit(F.lit(day(end))), start, end)
+    visible = F.filter(wanted, lambda d: ~F.coalesce(F.exists("hidden", lambda s: d.between(s["first"], s["last"])), F.lit(False)))
+    kept = stored.join(replaced, "job_run_id", "left").withColumn("report_date", F.explode(visible))
     cols = ["report_date", "job_run_id", *VALUE_COLUMNS]
     return kept.select(*cols).unionByName(versions.select(*cols))
 
@@ -234,11 +240,18 @@ def replay_run_table_daily(
 
 def table_as_of(stored: DataFrame, applied: DataFrame, at) -> DataFrame:
     """The run table as known at instant ``at`` (time travel over the kept
-    timeline): stored rows not replaced then, plus the versions current then."""
-    t = F.lit(instant(at)).cast("timestamp")
+    timeline), with all its columns: what one ingest into ``stored`` of all that
+    was received before ``at`` gives, recorded at that instant."""
+    t = ts_lit(at)
     live = applied.where((F.col("applied_from") < t) & (F.col("valid_to").isNull() | (t <= F.col("valid_to"))))
-    kept = stored.join(live.select("job_run_id"), "job_run_id", "left_anti")
-    return kept.select("job_run_id", *VALUE_COLUMNS).unionByName(live.select("job_run_id", *VALUE_COLUMNS))
+    return upsert_runs(conform(stored), live.select("job_run_id", "seq", *VALUE_COLUMNS), at)
+
+
+def read_daily_table(stored: DataFrame, out_root: str, date, report_hour: int = 7) -> DataFrame:
+    """The table version that :func:`publish_backfill` kept for a day's report;
+    ``stored`` is the table that the backfill started from."""
+    history = stored.sparkSession.read.parquet(f"{out_root}/history")
+    return table_as_of(stored, history, instant(day(date)) + timedelta(hours=report_hour))
 
 
 def publish_backfill(
@@ -251,29 +264,30 @@ def publish_backfill(
     days: int = m.DEFAULT_DAYS,
     k: int = 5,
 ) -> DataFrame:
-    """Backfill the as-recorded daily reports and keep the table history.
+    """Backfill the as-recorded daily reports and keep each day's table version.
 
     Writes under ``out_root``: ``history`` (the applied snapshot versions with
-    their validity; with the stored table it gives the table of any instant,
-    see :func:`table_as_of`), ``metrics`` partitioned by date, and each day's
-    report where :func:`runledger.plans.report.publish_report` puts it. Reports
-    of other dates stay. Returns the metrics rows as written.
+    their validity, from which :func:`read_daily_table` gives any day's table),
+    ``metrics`` partitioned by date, and each day's report where
+    :func:`runledger.plans.report.publish_report` puts it. Reports of other dates
+    stay. Returns the metrics rows as written.
     """
     spark = stored.sparkSession
     applied_versions(stored, deliveries, snapshots).write.mode("overwrite").parquet(f"{out_root}/history")
     applied = spark.read.parquet(f"{out_root}/history")
     report = report_from_history(stored, applied, start_date, end_date, days)
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
+    # All days are ranked together; a day's report then only reads its rows.
+    placed_by_day(report).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
         f"{out_root}/metrics"
     )
     in_range = F.col("report_date").between(F.lit(day(start_date)), F.lit(day(end_date)))
-    metrics = spark.read.parquet(f"{out_root}/metrics").where(in_range).select("report_date", *m.METRICS_COLUMNS)
+    metrics = spark.read.parquet(f"{out_root}/metrics").where(in_range)
+    sizes = metrics.groupBy("report_date").count().collect()
 
     def publish(date) -> None:
-        write_report(metrics.where(F.col("report_date") == F.lit(date)).drop("report_date"), out_root, date, k)
+        write_placed_report(metrics.where(F.col("report_date") == F.lit(date)), out_root, date, k)
 
-    dates = [day(start_date) + timedelta(days=n) for n in range((day(end_date) - day(start_date)).days + 1)]
-    # A day's report is a few small jobs; several days run side by side.
+    # A day's report is three small files; several days are written side by side.
     with ThreadPoolExecutor(8) as pool:
-        list(pool.map(publish, dates))
-    return metrics
+        list(pool.map(publish, [r["report_date"] for r in sizes]))
+    return metrics.select("report_date", *m.METRICS_COLUMNS)

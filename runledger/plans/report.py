@@ -31,7 +31,12 @@ def csv_records(metrics: DataFrame) -> DataFrame:
     """The CSV document as rows ``(record_no, record)``: the header first, then
     one record per metrics row in report order. Fields are quoted only when
     they hold a comma, quote, CR or LF; NULL and empty text are empty."""
-    spark = metrics.sparkSession
+    return _placed_records(with_ordinal(metrics.select(*METRICS_COLUMNS), m.report_order(), "place"))
+
+
+def _placed_records(placed: DataFrame) -> DataFrame:
+    """:func:`csv_records` of metrics rows that have their ``place`` in the report."""
+    spark = placed.sparkSession
     record = F.concat_ws(
         ",",
         csv_field(F.col("job_name")),
@@ -43,9 +48,7 @@ def csv_records(metrics: DataFrame) -> DataFrame:
         F.coalesce(F.col("avg_execution_time_seconds").cast("string"), F.lit("")),
         csv_field(F.col("last_error_message")),
     )
-    body = with_ordinal(
-        metrics.select(*METRICS_COLUMNS), m.report_order(), "_pos"
-    ).select((F.col("_pos") + 1).cast("int").alias("record_no"), record.alias("record"))
+    body = placed.select((F.col("place") + 1).cast("int").alias("record_no"), record.alias("record"))
     header = spark.createDataFrame([(1, CSV_HEADER)], "record_no int, record string")
     return header.unionByName(body)
 
@@ -118,6 +121,24 @@ def write_report(metrics: DataFrame, out_root: str, as_of, k: int = 5) -> DataFr
     )
 
 
+def placed_by_day(metrics: DataFrame) -> DataFrame:
+    """Metrics rows of many dates with their 1-based ``place`` in the report of
+    their ``report_date``."""
+    numbered = reliable_checkpoint(with_ordinal(metrics, [F.col("report_date"), *m.report_order()], "_n"))
+    firsts = numbered.groupBy("report_date").agg(F.min("_n").alias("_first"))
+    # One row per date.
+    return numbered.join(F.broadcast(firsts), "report_date").withColumn("place", F.col("_n") - F.col("_first") + 1).drop("_n", "_first")
+
+
+def write_placed_report(placed: DataFrame, out_root: str, as_of, k: int = 5) -> None:
+    """Write one day's report as :func:`publish_report` does, from its rows of
+    :func:`placed_by_day`, of which there must be some."""
+    folder = f"{out_root.rstrip('/')}/report_date={day(instant(as_of)).isoformat()}"
+    write_single_text(_placed_records(placed), f"{folder}/metrics_csv", CSV_FILE)
+    m.fleet_summary(placed, as_of).write.mode("overwrite").parquet(f"{folder}/summary")
+    m.top_failed_jobs(placed.where(F.col("place") <= k), k).write.mode("overwrite").parquet(f"{folder}/top_jobs")
+
+
 def published_dates(spark: SparkSession, out_root: str) -> list[str]:
     if not path_exists(spark, out_root):
         return []

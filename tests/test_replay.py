@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from runledger.functions.time import ts_lit
 from runledger.operators import metrics as m
-from runledger.plans import ingest, rebuild, replay
+from runledger.plans import ingest, rebuild, replay, report
 from runledger.sources import tables
 from tests.conftest import data_dir
 
@@ -29,13 +30,30 @@ def known_at(inputs, at):
 
 @pytest.mark.parametrize("day", ["2024-03-11", "2024-03-19", "2024-03-31"])
 def test_report_as_recorded(spark, inputs, day):
-    report = replay.daily_report_as_recorded(*inputs, "2024-03-11", "2024-03-31")
-    got = {tuple(r)[1:] for r in report.where(F.col("report_date") == day).collect()}
+    reports = replay.daily_report_as_recorded(*inputs, "2024-03-11", "2024-03-31")
+    got = {tuple(r)[1:] for r in reports.where(F.col("report_date") == day).collect()}
     at = f"{day} 07:00:00"
     want = {tuple(r) for r in m.job_metrics(known_at(inputs, at), at).collect()}
     assert got == want
 
 
+def test_backfill_keeps_tables_and_reports(spark, inputs, scratch_dir):
+    runs = inputs[0]
+    replay.publish_backfill(*inputs, f"{scratch_dir}/all", "2024-03-18", "2024-03-20")
+    at = "2024-03-19 07:00:00"
+    table = known_at(inputs, at)
+    kept = replay.read_daily_table(runs, f"{scratch_dir}/all", "2024-03-19")
+    assert kept.columns == runs.columns and len(kept.columns) == 13
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, table.collect()))
+    report.publish_report(table, f"{scratch_dir}/one", at)
+    folders = [f"{scratch_dir}/{name}/report_date=2024-03-19" for name in ("all", "one")]
+    csv = [Path(f, "metrics_csv", report.CSV_FILE).read_text() for f in folders]
+    assert csv[0] == csv[1] and csv[0].count("\n") > 10
+    for part in ("summary", "top_jobs"):
+        found, expected = [sorted(map(tuple, spark.read.parquet(f"{f}/{part}").collect())) for f in folders]
+        assert found == expected
+
+
 @pytest.mark.parametrize("day", ["2024-03-10", "2024-03-24"])
 def test_state_counts_by_day(spark, inputs, day):
     counts = replay.replay_run_table_daily(*inputs, "2024-03-10", "2024-03-31")
