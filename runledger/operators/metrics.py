@@ -184,19 +184,15 @@ def summary_columns(totals: DataFrame, report_date: Column) -> DataFrame:
     )
 
 
+def top_columns(rank: Column) -> list[Column | str]:
+    return [rank.cast("int").alias("rank"), "job_name", "total_runs", "success_count", "failure_count", "last_run_state"]
+
+
 def top_failed_jobs(metrics: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` jobs in report order, with their 1-based rank."""
     top = metrics.orderBy(*report_order()).limit(k)
     # ``top`` holds at most k rows, so numbering it in one partition is cheap.
-    w = Window.orderBy(*report_order())
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "job_name",
-        "total_runs",
-        "success_count",
-        "failure_count",
-        "last_run_state",
-    )
+    return top.select(*top_columns(F.row_number().over(Window.orderBy(*report_order()))))
 
 
 def rank_jobs_by_failures(metrics: DataFrame) -> DataFrame:

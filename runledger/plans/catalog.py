@@ -22,7 +22,7 @@ from runledger.operators import clusters
 from runledger.operators import concurrency as cc
 from runledger.operators import errors as er
 from runledger.operators import events as ev
-from runledger.operators import factors, followers
+from runledger.operators import factors, followers, forecast
 from runledger.operators import history as hs
 from runledger.operators import incidents, limits
 from runledger.operators import merge
@@ -350,6 +350,10 @@ def job_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     return followers.job_followers(_runs(spark, data_dir), "2024-02-15", "2024-03-10")
 
 
+def forecast_job_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_job_load(_runs(spark, data_dir), "2024-03-03", 7)
+
+
 def failure_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     return followers.failure_cascades(_runs(spark, data_dir), "2024-02-15", "2024-03-10")
 

@@ -36,7 +36,6 @@ def csv_records(metrics: DataFrame) -> DataFrame:
 
 def _placed_records(placed: DataFrame) -> DataFrame:
     """:func:`csv_records` of metrics rows that have their ``place`` in the report."""
-    spark = placed.sparkSession
     record = F.concat_ws(
         ",",
         csv_field(F.col("job_name")),
@@ -49,7 +48,7 @@ def _placed_records(placed: DataFrame) -> DataFrame:
         csv_field(F.col("last_error_message")),
     )
     body = placed.select((F.col("place") + 1).cast("int").alias("record_no"), record.alias("record"))
-    header = spark.createDataFrame([(1, CSV_HEADER)], "record_no int, record string")
+    header = placed.sparkSession.range(0, 1, 1, 1).select(F.lit(1).alias("record_no"), F.lit(CSV_HEADER).alias("record"))
     return header.unionByName(body)
 
 
@@ -64,7 +63,7 @@ def write_single_text(records: DataFrame, folder: str, file_name: str) -> str:
     '\\n' after every record, named ``file_name`` inside ``folder``."""
     spark = records.sparkSession
     staging = f"{folder}/_staging"
-    records.orderBy("record_no").select("record").coalesce(1).write.mode("overwrite").option(
+    records.repartition(1).sortWithinPartitions("record_no").select("record").write.mode("overwrite").option(
         "lineSep", "\n"
     ).text(staging)
     fs, staging_path = _hadoop_fs(spark, staging)
@@ -136,7 +135,8 @@ def write_placed_report(placed: DataFrame, out_root: str, as_of, k: int = 5) ->
     folder = f"{out_root.rstrip('/')}/report_date={day(instant(as_of)).isoformat()}"
     write_single_text(_placed_records(placed), f"{folder}/metrics_csv", CSV_FILE)
     m.fleet_summary(placed, as_of).write.mode("overwrite").parquet(f"{folder}/summary")
-    m.top_failed_jobs(placed.where(F.col("place") <= k), k).write.mode("overwrite").parquet(f"{folder}/top_jobs")
+    top = placed.where(F.col("place") <= k).coalesce(1).sortWithinPartitions("place")
+    top.select(*m.top_columns(F.col("place"))).write.mode("overwrite").parquet(f"{folder}/top_jobs")
 
 
 def published_dates(spark: SparkSession, out_root: str) -> list[str]:
