@@ -2,7 +2,9 @@
 
 Time is cut into slices as long as the time in which a run may follow. What a
 run follows then ended in its own slice or in the one before, so each job is
-summed up in one row per slice, however many runs it has.
+summed up in one row per slice, however many runs it has. Blocks of jobs that start meet
+blocks of jobs that ended; each meeting counts its pairs and passes on only those
+that follow often enough, so the many that meet by chance are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,14 @@ from runledger.operators.skew import join_one_per_key
 from runledger.session import reliable_checkpoint
 
 
+#: Rows of a block on either side, and runs of one job that are counted in one place.
+_BLOCK, _WHOLE = 1_000_000, 100_000
+_LEAST_BLOCKS = 16
+#: Starts that are looked up together.
+_TOGETHER = 500
+_NEVER = 1 << 62
+
+
 def _slice(at: str | Column, width: int) -> Column:
     return F.floor((F.col(at) if isinstance(at, str) else at) / F.lit(width))
 
@@ -39,33 +51,74 @@ def job_followers(runs: DataFrame, start="2024-02-15", end="2024-03-10", minutes
     used = runs.where(between(F.col("started_on"), start, end)).select(
         "job_name", F.unix_micros("started_on").alias("started"), F.unix_micros("completed_on").alias("completed")
     )
-    jobs = reliable_checkpoint(used.groupBy("job_name").agg(F.count("*").alias("starts"), F.count("completed").alias("ends")))
+    jobs = used.groupBy("job_name").agg(F.count("*").alias("starts"), F.count("completed").alias("ends"))
+    jobs = reliable_checkpoint(jobs.withColumn("job", F.monotonically_increasing_id()))
     # No follower follows more often than it starts, so jobs that end all the time can't reach the lift.
-    leaders = jobs.where((F.col("ends") > 0) & (least * F.col("ends") <= per)).select("job_name", "ends")
-    followers = jobs.where(F.col("starts") >= min_follows).select(F.col("job_name").alias("follower"), "starts")
+    leaders = jobs.where((F.col("ends") > 0) & (least * F.col("ends") <= per)).select("job_name", "job", "ends")
+    followers = jobs.where(F.col("starts") >= min_follows).select(F.col("job_name").alias("follower"), F.col("job").alias("by"), "starts")
 
     ended = used.where("completed IS NOT NULL").groupBy("job_name", _slice("completed", width).alias("slice")).agg(
         F.min("completed").alias("first"), F.max("completed").alias("last")
-    ).join(leaders.select("job_name"), "job_name")
-    here = ended.select("job_name", "slice", "first", F.lit(None).cast("long").alias("before"))
-    after = ended.select("job_name", F.col("slice") + 1, F.lit(None).cast("long"), "last")
-    near = here.union(after).groupBy("job_name", "slice").agg(F.max("first").alias("first"), F.max("before").alias("before"))
-
-    begun = used.groupBy(F.col("job_name").alias("follower"), "started").agg(F.count("*").alias("n")).join(
-        followers.select("follower"), "follower"
-    ).withColumn("slice", _slice("started", width))
-    follows = (F.col("first") <= F.col("started")) | (F.col("before") >= F.col("started") - width)
-    met = join_one_per_key(begun, near, "slice", F.struct("follower", "started")).where(follows & (F.col("follower") != F.col("job_name")))
-    pairs = met.groupBy("job_name", "follower").agg(F.sum("n").alias("follows")).where(F.col("follows") >= min_follows)
+    ).join(leaders, "job_name")
+    here = ended.select("job", "ends", "slice", "first", F.lit(-_NEVER).alias("before"))
+    after = ended.select("job", "ends", F.col("slice") + 1, F.lit(_NEVER), "last")
+    near = here.union(after).groupBy("job", "ends", "slice").agg(F.min("first").alias("first"), F.max("before").alias("before"))
+    begun = used.select(F.col("job_name").alias("follower"), "started").join(followers, "follower").select("by", "starts", "started")
+    counted = _count_follows(begun, near, jobs, width, min_follows, float(bound))
+    pairs = counted.groupBy("job", "by").agg(F.sum("follows").alias("follows")).where((F.col("follows") >= min_follows) & (F.col("job") != F.col("by")))
     by_chance = F.col("ends").cast("double") * F.col("starts") * F.lit(width / span)
     return (
-        pairs.join(leaders, "job_name")
-        .join(followers, "follower")
+        pairs.join(leaders, "job")
+        .join(followers, "by")
         .where(F.col("follows") * per >= least * (F.col("ends") * F.col("starts")))
         .select("job_name", "follower", "follows", "ends", "starts", (F.col("follows") / by_chance).alias("lift"))
     )
 
 
+def _count_follows(begun: DataFrame, near: DataFrame, jobs: DataFrame, width: int, min_follows: int, bound: float) -> DataFrame:
+    """(job, by, follows): how many of the starts ``begun`` (by, starts, started)
+    follow each job of ``near`` (job, ends, slice, first, before).
+
+    Pairs that can't reach ``min_follows``, or ``bound`` times ends times starts,
+    are left out. Jobs with very many starts are counted in parts.
+    """
+    rows = jobs.agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")).first()
+    across, down = (max(_LEAST_BLOCKS, 1 + (rows["starts"] or 0) // _BLOCK), 1 + 2 * (rows["ends"] or 0) // _BLOCK)
+    part = F.pmod(F.xxhash64("started"), F.ceil(F.col("starts") / _WHOLE))
+    left = begun.withColumn("across", F.pmod(F.xxhash64("by", part), F.lit(across))).withColumn(
+        "down", F.explode(F.sequence(F.lit(0), F.lit(down - 1)).cast("array<bigint>"))
+    )
+    right = near.withColumn("down", F.pmod(F.xxhash64("job"), F.lit(down))).withColumn(
+        "across", F.explode(F.sequence(F.lit(0), F.lit(across - 1)).cast("array<bigint>"))
+    )
+
+    def count(begun: pa.Table, near: pa.Table) -> pa.Table:
+        near = near.sort_by("slice")
+        slices, first, before = (near[c].to_numpy() for c in ("slice", "first", "before"))
+        jobs, at, job = np.unique(near["job"].to_numpy(), return_index=True, return_inverse=True)
+        chance = bound * near["ends"].to_numpy()[at]
+        begun = begun.sort_by("by")
+        started, starts = begun["started"].to_numpy(), begun["starts"].to_numpy()
+        low, high = (np.searchsorted(slices, started // width, side) for side in ("left", "right"))
+        names, begins = np.unique(begun["by"].to_numpy(), return_index=True)
+        found = [(np.zeros(0, np.int64),) * 3]
+        for name, begin, end in zip(names, begins, [*begins[1:], len(started)]):
+            follows = np.zeros(len(jobs), np.int64)
+            for i in range(begin, end, _TOGETHER):
+                some = slice(i, min(i + _TOGETHER, end))
+                size = high[some] - low[some]
+                row = np.arange(size.sum()) + np.repeat(low[some] - np.cumsum(size) + size, size)
+                time = np.repeat(started[some], size)
+                follows += np.bincount(job[row[(first[row] <= time) | (before[row] >= time - width)]], minlength=len(jobs))
+            # The exact bound is checked on the few pairs that are left.
+            enough = follows >= (np.maximum(min_follows, chance * starts[begin] * (1 - 1e-9)) if starts[begin] <= _WHOLE else 1)
+            which = np.flatnonzero(enough & (follows > 0))
+            found.append((jobs[which], np.full(len(which), name), follows[which]))
+        return pa.table(dict(zip(("job", "by", "follows"), map(np.concatenate, zip(*found)))))
+
+    return left.groupBy("across", "down").cogroup(right.groupBy("across", "down")).applyInArrow(count, "job long, by long, follows long")
+
+
 def failure_causes(failed: DataFrame, followers: DataFrame, minutes: int = 10) -> DataFrame:
     """(run, cause): for each of the ``failed`` runs the last one to end, at most
     ``minutes`` before it started, among those of jobs that its job follows.

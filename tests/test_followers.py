@@ -75,6 +75,21 @@ def test_followers_and_cascades_equal_plain_loops(spark):
     assert {tuple(r) for r in followers.failure_cascades(runs, START, END).collect()} == expected
 
 
+def test_small_blocks_give_the_same_and_drop_chance_meetings(spark, monkeypatch):
+    rows = made_up_runs()
+    runs = spark.createDataFrame(rows, SCHEMA)
+    result = lambda: [{tuple(r) for r in f(runs, START, END).collect()} for f in (followers.job_followers, followers.failure_cascades)]
+    whole, counted = result(), []
+    count = followers._count_follows
+    monkeypatch.setattr(followers, "_count_follows", lambda *a: counted.append(count(*a)) or counted[-1])
+    for name, rows_each in (("_BLOCK", 50), ("_TOGETHER", 7)):
+        monkeypatch.setattr(followers, name, rows_each)
+    assert result() == whole
+    assert all(r.follows >= 5 for r in counted[0].collect())
+    monkeypatch.setattr(followers, "_WHOLE", 4)
+    assert result() == whole
+
+
 def test_time_left_of_a_curve_worked_by_hand(spark):
     at = START + dt.timedelta(hours=1)
     ago = lambda seconds: at - dt.timedelta(seconds=seconds)
