@@ -14,12 +14,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.time import between, instant
 from runledger.operators.metrics import is_failure
-from runledger.operators.skew import join_one_per_key
 from runledger.session import reliable_checkpoint
 
 
@@ -126,27 +126,47 @@ def failure_causes(failed: DataFrame, followers: DataFrame, minutes: int = 10) -
     Both are structs of job_run_id and job_name. Runs without a cause are left out.
     """
     width = minutes * 60_000_000
-    started, completed = F.unix_micros("started_on"), F.unix_micros("completed_on")
-    run = F.struct("job_run_id", "job_name")
-    # A cause started earlier, also where a run ended the moment it began.
-    known = F.greatest(completed, started + 1)
-    causes = failed.where(completed.isNotNull() & (known <= completed + width)).select(
-        "job_name", known.alias("at"), F.struct(completed.alias("completed"), "job_run_id", "job_name").alias("cause")
+    across, down = _LEAST_BLOCKS, 1 + followers.count() // (_LEAST_BLOCKS * _BLOCK)
+    dealt = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
+    runs = failed.select(
+        "job_run_id", "job_name", F.unix_micros("started_on").alias("started"), F.unix_micros("completed_on").alias("completed")
     )
-    marks = join_one_per_key(causes, followers.select("job_name", "follower"), "job_name", F.col("cause.job_run_id"))
-    effects = failed.select(F.col("job_name").alias("follower"), started.alias("at"), run.alias("run"))
-    points = marks.drop("job_name").unionByName(effects, allowMissingColumns=True).withColumn("slice", _slice("at", width))
-    points = reliable_checkpoint(points)
-    in_time = Window.partitionBy("follower", "slice").orderBy("at", F.col("run").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    before = points.groupBy("follower", (F.col("slice") + 1).alias("slice")).agg(F.max("cause").alias("before"))
-    last = (
-        points.withColumn("cause", F.max("cause").over(in_time))
-        .where("run IS NOT NULL")
-        .join(before, ["follower", "slice"], "left")
-        .withColumn("cause", F.greatest("cause", "before"))
-    )
-    return last.where(F.col("cause.completed") >= F.col("at") - width).select(
-        "run", F.struct("cause.job_run_id", "cause.job_name").alias("cause")
+    effects = runs.withColumn("row", F.monotonically_increasing_id()).withColumn("across", dealt("job_name", across))
+    causes = runs.where("completed IS NOT NULL").withColumn("row", F.lit(None).cast("long")).withColumn("across", every(across))
+    met = effects.withColumn("down", every(down)).unionByName(causes.withColumn("down", dealt("job_name", down)))
+    pairs = followers.select("job_name", "follower", dealt("follower", across).alias("across"), dealt("job_name", down).alias("down"))
+
+    def last_causes(runs: pa.Table, pairs: pa.Table) -> pa.Table:
+        effects = runs.filter(pc.is_valid(runs["row"])).sort_by("job_name")
+        causes = runs.filter(pc.is_null(runs["row"])).sort_by([("completed", "ascending"), ("job_run_id", "ascending")])
+        leaders, names = pc.unique(causes["job_name"]), pc.unique(effects["job_name"])
+        pairs = pa.table({"job": pc.index_in(pairs["job_name"], leaders), "by": pc.index_in(pairs["follower"], names)}).drop_null().sort_by("by")
+        leader, ends = pairs["job"].to_numpy(), np.searchsorted(pairs["by"].to_numpy(), np.arange(len(names) + 1))
+        job = pc.index_in(causes["job_name"], leaders).to_numpy()
+        begun, completed, started = causes["started"].to_numpy(), causes["completed"].to_numpy(), effects["started"].to_numpy()
+        low, high = np.searchsorted(completed, started - width, "left"), np.searchsorted(completed, started, "right")
+        effect, cause, of, led = [], [], None, np.zeros(len(leaders), bool)
+        for i, by in enumerate(pc.index_in(effects["job_name"], names).to_pylist()):
+            if by != of:
+                of, led = by, np.zeros(len(leaders), bool)
+                led[leader[ends[by] : ends[by + 1]]] = True
+            near = slice(low[i], high[i])
+            # A cause started earlier, also where a run ended the moment it began.
+            fitting = np.flatnonzero(led[job[near]] & (begun[near] < started[i]))
+            if len(fitting):
+                effect.append(i)
+                cause.append(low[i] + fitting[-1])
+        effects, causes = effects.take(pa.array(effect, pa.int64())), causes.take(pa.array(cause, pa.int64()))
+        found = [effects[c] for c in ("row", "job_run_id", "job_name")] + [causes[c] for c in ("completed", "job_run_id", "job_name")]
+        return pa.table(found, names=["row", "run_id", "run_job", "completed", "cause_id", "cause_job"])
+
+    schema = "row long, run_id string, run_job string, completed long, cause_id string, cause_job string"
+    found = met.groupBy("across", "down").cogroup(pairs.groupBy("across", "down")).applyInArrow(last_causes, schema)
+    last = found.groupBy("row", "run_id", "run_job").agg(F.max(F.struct("completed", "cause_id", "cause_job")).alias("last"))
+    return last.select(
+        F.struct(F.col("run_id").alias("job_run_id"), F.col("run_job").alias("job_name")).alias("run"),
+        F.struct(F.col("last.cause_id").alias("job_run_id"), F.col("last.cause_job").alias("job_name")).alias("cause"),
     )
 
 
