@@ -41,10 +41,13 @@ def run_state_history(coerced: DataFrame) -> DataFrame:
 def write_run_history(snapshots: DataFrame, history_path: str, refused_path: str) -> DataFrame:
     """Write the history and, apart from it, the refused versions with what is
     wrong with them; returns the history as written."""
-    coerced = coerce_snapshots(snapshots)
-    refused = coerced.where(F.size("violations") > 0).select("snapshot_id", "job_run_id", "seq", "captured_at", "violations")
-    refused.distinct().write.parquet(refused_path)
-    run_state_history(coerced).write.parquet(history_path)
+    coerced = coerce_snapshots(snapshots).persist()  # decoding is the costly part, and both tables need it
+    try:
+        refused = coerced.where(F.size("violations") > 0).select("snapshot_id", "job_run_id", "seq", "captured_at", "violations")
+        refused.distinct().write.parquet(refused_path)
+        run_state_history(coerced).write.parquet(history_path)
+    finally:
+        coerced.unpersist()
     return snapshots.sparkSession.read.parquet(history_path)
 
 

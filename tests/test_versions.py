@@ -72,3 +72,22 @@ def test_files_of_a_version_follow_the_data(spark, scratch_dir):
         spark.conf.unset(small)
     assert 14 < files(path) < 60  # the busy day alone has ten times that size
     assert spark.read.parquet(path).count() == 40_000
+
+
+def test_history_decodes_each_snapshot_once(spark, tmp_path):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def seen(payload):
+        decoded.add(1)
+        return payload
+
+    # Payloads made up for the test; the second lacks a state, so it is refused.
+    payloads = ['{"Id": "a", "JobName": "j", "JobRunState": "FAILED"}', '{"Id": "b", "JobName": "j"}']
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, at, 1, p) for i, p in enumerate(payloads)]
+    snapshots = spark.createDataFrame(rows, "snapshot_id long, captured_at timestamp, seq long, payload string")
+    watched = snapshots.withColumn("payload", F.udf(seen, "string")("payload"))
+    history = versions.write_run_history(watched, f"{tmp_path}/history", f"{tmp_path}/refused")
+    assert [r.job_run_id for r in history.collect()] == ["a"]
+    assert [r.job_run_id for r in spark.read.parquet(f"{tmp_path}/refused").collect()] == ["b"]
+    assert decoded.value == 2
