@@ -40,12 +40,10 @@ def coerce_text(value: J.JsonValue) -> tuple[Column, Column]:
 def parse_utc_timestamp(text: Column) -> Column:
     """ISO date-time text to a timestamp instant, independent of the session
     time zone: naive text is taken as UTC, an offset keeps its instant."""
-    date_part = F.regexp_extract(text, ISO_DATETIME, 1)
-    time_part = F.regexp_extract(text, ISO_DATETIME, 2)
-    zone = F.regexp_extract(text, ISO_DATETIME, 5)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    normalised = F.concat(date_part, F.lit(" "), time_part, offset)
-    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(normalised))
+    # The pattern is the costly part, so it runs once; a final line end passes it.
+    ended = F.rtrim(text, F.lit("\r\n\u0085\u2028\u2029"))
+    zoned = F.substring(ended, 17, 24).rlike("[Z+-]")
+    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(F.when(zoned, ended).otherwise(F.concat(ended, F.lit("+00:00")))))
 
 
 def coerce_timestamp(value: J.JsonValue) -> tuple[Column, Column]:

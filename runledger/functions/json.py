@@ -17,7 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END = "end of the parsed object"
-_NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+#: How the type names of numbers begin; short texts compare faster than a pattern matches.
+_NUMBER_KINDS = ["BIG", "INT", "SMA", "TIN", "DOU", "FLO", "DEC"]
 
 
 def parse_object(text: Column) -> Column:
@@ -74,7 +75,7 @@ def is_text(j: JsonValue) -> Column:
 
 
 def is_number(j: JsonValue) -> Column:
-    return F.coalesce(j.kind.rlike(_NUMBER_KINDS), F.lit(False))
+    return F.coalesce(F.substring(j.kind, 1, 3).isin(_NUMBER_KINDS), F.lit(False))
 
 
 def is_present(j: JsonValue) -> Column:

@@ -7,8 +7,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runledger.functions import coerce as C
 from runledger.operators.runs import coerce_snapshots
 
 BASE = {"JobName": "job_a", "Id": "jr_1", "JobRunState": "SUCCEEDED"}
@@ -161,3 +163,10 @@ def test_python_coercion_field(spark):
     got = {r["snapshot_id"]: (r["timeout_minutes"], r["worker"]) for r in coerce_snapshots(df, fields).collect()}
     # int("soon") raises ValueError and str.lower(7) raises TypeError: both give NULL.
     assert got == {1: (45, "g.1x"), 2: (None, None), 3: (None, None)}
+
+
+def test_times_with_any_offset_and_a_final_line_end(spark):
+    texts = ["2024-03-01 10:00:00", "2024-03-01T10:00:00Z", "2024-03-01T12:00:00.5+0200\n", "2024-03-01 09:30:00-00:30", "2024-03-01T11:00:00+01", "2024-03-01", "2024-13-01 10:00"]
+    at = F.unix_micros(C.parse_utc_timestamp(F.col("t"))) - 1709287200_000_000
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(at.alias("late")).collect()
+    assert [r.late for r in found] == [0, 0, 500_000, 0, 0, None, None]
