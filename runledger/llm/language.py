@@ -29,7 +29,7 @@ _LETTERS = regex.compile(r"\p{L}+")
 _START = "▁"  # marks a word's first piece in the vocabulary
 #: Letters after which the sums of a long word are rescaled, so that they stay normal numbers.
 _RESCALED = 8
-_BATCH, _CACHED = 1000, 400_000
+_BATCH, _CACHED = 250, 100_000
 
 
 def vocabulary_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> list[str]:
