@@ -214,26 +214,26 @@ def apply_batch(
     announced = ledger.rows("announced", ANNOUNCED_SCHEMA, before=batch_id + 1)
     versions = ledger.rows("versions", VERSION_SCHEMA, before=batch_id + 1)
     new = F.col("batch_id") == batch_id
-    touched = announced.where(new).select("job_run_id").union(versions.where(new).select("run_key")).distinct()
-    found = looked_up(
-        announced.join(touched, "job_run_id", "left_semi").select("job_run_id", "job_name").distinct(),
-        versions.join(touched, F.col("run_key") == touched["job_run_id"], "left_semi"),
-    )
+    if batch_id > 0:  # the first batch brings all runs that there are
+        touched = announced.where(new).select("job_run_id").union(versions.where(new).select("run_key")).distinct()
+        announced = announced.join(touched, "job_run_id", "left_semi")
+        versions = versions.join(touched, F.col("run_key") == touched["job_run_id"], "left_semi")
+    found = looked_up(announced.select("job_run_id", "job_name").distinct(), versions)
     # A run may be announced under several names, of which its current version has one at most.
     best = F.max_by(F.struct(*[c for c in field_columns(RUN_FIELDS) if c != "job_run_id"], "seq"), F.col("reason") == REASON_ACCEPTED)
     accepted = F.max(F.col("reason") == REASON_ACCEPTED).alias("accepted")
     decided = found.groupBy(F.col("named_run").alias("job_run_id")).agg(accepted, best.alias("v")).select("job_run_id", "accepted", "v.*").persist()
+    earlier = ledger.rows("changes", CHANGE_SCHEMA, before=batch_id)
+    known = (
+        ledger.base()
+        .select("job_run_id", "id", "seq", "applied")
+        .unionByName(earlier.select("job_run_id", "id", "seq", (~F.col("withdrawn")).alias("applied")))
+        .join(decided.select("job_run_id"), "job_run_id", "left_semi")
+        .groupBy("job_run_id")
+        .agg(F.max("id").alias("id"), F.max(F.when(F.col("id").isNotNull(), F.col("seq"))).alias("prior_seq"), F.max("applied").alias("applied"))
+    )
+    judged = decided.join(known, "job_run_id", "left").persist()
     try:
-        earlier = ledger.rows("changes", CHANGE_SCHEMA, before=batch_id)
-        known = (
-            ledger.base()
-            .select("job_run_id", "id", "seq", "applied")
-            .unionByName(earlier.select("job_run_id", "id", "seq", (~F.col("withdrawn")).alias("applied")))
-            .join(decided.select("job_run_id"), "job_run_id", "left_semi")
-            .groupBy("job_run_id")
-            .agg(F.max("id").alias("id"), F.max(F.when(F.col("id").isNotNull(), F.col("seq"))).alias("prior_seq"), F.max("applied").alias("applied"))
-        )
-        judged = decided.join(known, "job_run_id", "left")
         applied = judged.where("accepted AND (prior_seq IS NULL OR seq >= prior_seq)")
         last_id = ledger.last_id(batch_id)
         fresh = with_ordinal(applied.where(F.col("id").isNull()), [F.col("job_run_id").asc()], "_n")
@@ -244,6 +244,7 @@ def apply_batch(
             changes.withColumn("withdrawn", F.lit(False)).unionByName(gone, allowMissingColumns=True), f"{root}/changes", batch_id
         )
     finally:
+        judged.unpersist()
         decided.unpersist()
     written = ledger.rows("changes", CHANGE_SCHEMA).where(new)
     given = written.agg(F.greatest(F.max("id"), F.lit(int(last_id))).alias("last_id"))

@@ -202,3 +202,22 @@ def test_views_follow_snapshots_that_land_after_a_restart(spark, scratch_dir):
     looked = ev.looked_up_events(tables.bus_events(spark, FOLDER), snaps)
     updates = ingest.accepted_updates(looked).drop("snapshot_id").distinct()
     assert rows_without(view) == rows_without(updates.select(*view.columns))
+
+
+def test_a_batch_looks_stored_runs_up_once(spark, scratch_dir, monkeypatch):
+    read, base = spark.sparkContext.accumulator(0), sti.Ledger.base
+
+    def counted(ledger):
+        def run(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        stored = base(ledger)
+        return stored.mapInArrow(run, stored.schema)
+
+    monkeypatch.setattr(sti.Ledger, "base", counted)
+    base_path = tables.table_path(FOLDER, "job_runs")
+    deliveries, snaps = tables.bus_events(spark, FOLDER), tables.run_snapshots(spark, FOLDER)
+    sti.apply_batch(deliveries, snaps, 0, base_path, os.path.join(scratch_dir, "ledger"))
+    assert read.value == tables.job_runs(spark, FOLDER).count()
