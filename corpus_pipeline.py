@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm import bpe, exact, language, packing, simhash, substrings
-from runledger.llm.tables import broadcast_if_small, saved
+from runledger.llm.tables import broadcast_if_small, rows_at_once, saved
 from runledger.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -50,7 +50,9 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 4096."""
     pieces = packing.token_pieces(docs, bpe.tokenizer_file(), 4096)
-    return packing.pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), 4096)
+    with rows_at_once(spark, bpe.BATCH):
+        checked = saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(checked, 4096)
 
 
 STAGES = [

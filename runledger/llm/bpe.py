@@ -39,9 +39,9 @@ _STAND_IN = "\u0180"
 _SPACES, _LETTER, _DIGIT, _OTHER, _WHOLE = range(5)
 _MERGED_TOGETHER = 24  # longer pieces that fail are few, and are merged one by one
 _END_MARK = 1 << 10
-_CACHED_PIECES, _CACHED_LETTERS = 400_000, 1000
+_CACHED_PIECES, _CACHED_LETTERS = 100_000, 1000
 #: Texts that are handed over together, and characters up to which texts are
-#: encoded together: that takes some 50 bytes for each.
+#: encoded together: that takes some 35 bytes for each.
 BATCH, _TOGETHER = 1000, 2_000_000
 
 
@@ -244,8 +244,9 @@ class Encoder:
                 out[i] = ids[ids >= 0].astype("<u4").tobytes()
         return out
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        """Token ids of different pieces, foreign words and special tokens."""
+    def _ids(self, pieces: list[str], repeated: np.ndarray) -> list[bytes]:
+        """Token ids of different pieces, foreign words and special tokens; those
+        that are ``repeated`` are kept, as they are likely to come again."""
         recent, older = self._recent, self._older
         out = [recent.get(p) or older.get(p) for p in pieces]
         new = [i for i, ids in enumerate(out) if ids is None]
@@ -263,7 +264,7 @@ class Encoder:
             out[i] = b""
         for i, ids in zip(latin, self._encode_pieces(spelled)):
             out[i] = (out[i] or b"") + ids
-        recent.update((p, ids) for p, ids in zip(pieces, out) if len(p) <= _CACHED_LETTERS)
+        recent.update((pieces[i], out[i]) for i in np.flatnonzero(repeated).tolist() if len(pieces[i]) <= _CACHED_LETTERS)
         if len(recent) > _CACHED_PIECES:
             self._recent, self._older = {}, recent
         return out
@@ -283,7 +284,9 @@ class Encoder:
             starts[after[after < len(codes)]] = True
         space = kind == _SPACES
         at = np.flatnonzero(starts & ~space)
-        place = np.cumsum(np.where(space, 0, 1 + (codes >= 0x80)))
+        size = (codes >= 0x80).view(np.uint8) + np.uint8(1)
+        size[space] = 0
+        place = np.cumsum(size, dtype=np.int64)
         offsets = np.append(place[at] - 1 - (codes[at] >= 0x80), place[-1:])
         data = codes[~space].tobytes().decode("utf-32-le").encode()
         buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
@@ -328,7 +331,7 @@ class Encoder:
             order = order.copy()
             order[order == names.index(_STAND_IN)] = [number[w] for w in whole]
             names += number
-        encoded = self._ids(names)
+        encoded = self._ids(names, np.bincount(order, minlength=len(names)) > 1)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         ids, sizes = _joined(np.frombuffer(b"".join(encoded), "<u4"), sizes, order)
         ends = np.searchsorted(at, np.cumsum([len(text) + 1 for text in plain]))

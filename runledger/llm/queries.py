@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm import bpe, exact, language, licenses, packing, quality, simhash, substrings, urls
-from runledger.llm.tables import saved
+from runledger.llm.tables import rows_at_once, saved
 from runledger.sources.tables import read_table, table_path
 
 #: Hosts and path starts of the site policy, with the verdict for what they cover.
@@ -52,8 +52,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), bpe.tokenizer_file(), 4096)
-    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(saved(checked), 4096)
+    with rows_at_once(spark, bpe.BATCH):
+        checked = saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.pack(checked, 4096)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

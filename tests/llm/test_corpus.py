@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from runledger.llm import bpe, chat, exact, fingerprints, language, packing, quality, simhash, substrings, urls
+from runledger.llm.tables import rows_at_once
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, place string"
 
@@ -404,3 +406,18 @@ def test_chats_read_back(spark):
 def test_adjacent_turns_of_a_role_share_a_message(spark):
     df = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c")], "conv_id long, turn long, role string, text string")
     assert chat.format_chats(df).first()["formatted"] == "<|im_start|>user\na<|im_sep|>b<|im_end|>\n<|im_start|>assistant\nc<|im_end|>\n"
+
+
+def test_encoder_keeps_only_pieces_that_come_again():
+    encoder = bpe.Encoder(bpe.tokenizer_file())
+    once, twice = encoder.encode(["rare common", "common"])
+    assert once.endswith(twice) and set(encoder._recent) == {"common"}
+
+
+def test_rows_at_once_limits_what_workers_get(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = spark.range(0, 10, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long")
+    with rows_at_once(spark, 4):
+        assert [r["n"] for r in sizes.collect()] == [4, 4, 2]
+    assert spark.conf.get(name) == before
